@@ -38,7 +38,10 @@ def start_incident_dedup_stream(
 ):
     """Stream landed collision pages into the deduplicated incidents dataset at ``out_dir``."""
     stream = (
-        spark.readStream.schema(schemas.COLLISIONS).option("maxFilesPerTrigger", pages_per_batch).parquet(pages)
+        spark.readStream.schema(schemas.COLLISIONS)
+        .option("maxFilesPerTrigger", pages_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(pages)
     )
     writer = (
         clean_incident_stream(stream, period)

@@ -42,6 +42,7 @@ def start_hourly_traffic_stream(
     stream = (
         spark.readStream.schema(schemas.LANE_COUNTS)
         .option("maxFilesPerTrigger", pages_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(pages)
     )
     writer = stream.writeStream.foreachBatch(_write_partials(out_dir, state_cd)).option(
