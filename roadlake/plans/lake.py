@@ -17,7 +17,6 @@ import json
 import os
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +63,42 @@ class LakeParams:
         }
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path`` as configured for the session (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file (a marker) in one call, without a Spark job."""
+    fs, hpath = _filesystem(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """Text of a small file, or None when it does not exist."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def delete_small_file(spark: SparkSession, path: str) -> None:
+    """Remove a marker file this build wrote earlier, if present."""
+    fs, hpath = _filesystem(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+
+
 def null_cells_expr(df: DataFrame):
     nulls = [F.col(f"`{c}`").isNull().cast("long") for c in df.columns]
     return sum(nulls[1:], nulls[0]) if nulls else F.lit(0)
@@ -95,24 +130,24 @@ class Lake:
         return self.spark.read.parquet(self.path(name))
 
     def _marker(self, name: str) -> str:
-        return os.path.join(self.root, "_state", name.replace("/", "__"))
+        return os.path.join(self.root, "_state", name.replace("/", "__") + ".json")
 
     def marker(self, name: str) -> dict | None:
         """The completion record of a dataset, or None when missing or not of this build."""
-        try:
-            rows = self.spark.read.schema("build_key string, status string, row_count long, null_cells long").json(
-                self._marker(name)
-            ).collect()
-        except AnalysisException:
+        text = read_small_file(self.spark, self._marker(name))
+        if text is None:
             return None
-        if len(rows) != 1 or rows[0]["status"] != "complete" or rows[0]["build_key"] != self.build_key:
+        record = json.loads(text)
+        if record.get("status") != "complete" or record.get("build_key") != self.build_key:
             return None
-        return rows[0].asDict()
+        return record
 
     def _set_marker(self, name: str, status: str, stats: dict) -> None:
-        row = [(self.build_key, status, stats.get("row_count"), stats.get("null_cells"))]
-        schema = "build_key string, status string, row_count long, null_cells long"
-        self.spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").json(self._marker(name))
+        record = {"build_key": self.build_key, "status": status, **stats}
+        write_small_file(self.spark, self._marker(name), json.dumps(record))
+
+    def _clear_marker(self, name: str) -> None:
+        delete_small_file(self.spark, self._marker(name))
 
     def publish(self, name: str, df: DataFrame, resume: bool = False) -> dict:
         """Write one dataset unless a resumed build finds it complete; return its counts."""
@@ -122,7 +157,7 @@ class Lake:
                 stats = {"row_count": done["row_count"], "null_cells": done["null_cells"]}
                 self.results[name] = stats
                 return stats
-        self._set_marker(name, "writing", {})
+        self._clear_marker(name)
         stats = write_observed(df, self.path(name))
         self._set_marker(name, "complete", stats)
         self.results[name] = stats
@@ -259,7 +294,7 @@ def fact_csv_order() -> list:
 def _export_once(lake: Lake, name: str, df: DataFrame, path: str, order, resume: bool) -> None:
     if resume and lake.marker(name) is not None:
         return
-    lake._set_marker(name, "writing", {})
+    lake._clear_marker(name)
     export_csv(df, path, order_by=order)
     lake._set_marker(name, "complete", {})
 
