@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+from roadlake import __version__
 from roadlake.operators import approx, features, geo, incidents, measures, models, quality, stations
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
@@ -56,7 +57,7 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
 def workspace(spark: SparkSession, folder: str, job: str) -> str:
     """The lake sub-folder where ``job`` publishes for the feeds of ``folder``."""
     tag = hashlib.sha256(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(lk.lake_root(spark), tag, job)
+    return os.path.join(lk.lake_root(spark), f"v{__version__}", tag, job)
 
 
 def _publish(spark: SparkSession, folder: str, job: str, dataset: str, df: DataFrame, profiles: dict) -> DataFrame:
@@ -204,8 +205,9 @@ def build_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_lake_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Finish the lake of :func:`build_lake`, rebuilding only missing or incomplete datasets."""
-    return lk.build_lake(spark, folder, workspace(spark, folder, "build_lake"), resume=True)
+    """Finish the lake left by an earlier run in this job's folder, rebuilding only missing or
+    incomplete datasets; with nothing left over it builds the whole lake."""
+    return lk.build_lake(spark, folder, workspace(spark, folder, "resume_lake_build"), resume=True)
 
 
 def refresh_traffic_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,21 +230,24 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return stra.current_hourly_traffic(spark, os.path.join(root, "out"))
 
 
-def stream_incident_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned crash points maintained by a stream over the landed collision pages."""
-    root = workspace(spark, folder, "stream_incidents")
-    paths = sinc.stream_paths(root)
+def _dedup_stream(spark: SparkSession, folder: str, job: str) -> dict:
+    paths = sinc.stream_paths(workspace(spark, folder, job))
     q = sinc.start_incident_dedup_stream(
         spark, feed_stream_path(folder, "collisions"), paths["incidents"], paths["incidents_checkpoint"]
     )
     q.awaitTermination()
+    return paths
+
+
+def stream_incident_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned crash points maintained by a stream over the landed collision pages."""
+    paths = _dedup_stream(spark, folder, "stream_incident_dedup")
     return sinc.current_incidents(spark, paths["incidents"])
 
 
 def stream_daily_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily crash totals maintained by a stream following the deduplicated incidents."""
-    stream_incident_dedup(spark, folder)
-    paths = sinc.stream_paths(workspace(spark, folder, "stream_incidents"))
+    """Daily crash totals maintained by streams: crash deduplication, then totals of the touched dates."""
+    paths = _dedup_stream(spark, folder, "stream_daily_incidents")
     q = sinc.start_daily_incidents_stream(spark, paths["incidents"], paths["daily"], paths["daily_checkpoint"])
     q.awaitTermination()
     return sinc.current_daily_incidents(spark, paths["daily"])

@@ -137,9 +137,11 @@ def incident_rate_by_weather(incidents_daily: DataFrame, weather: DataFrame, per
 
 
 def hourly_incident_ratio(by_hour_incidents: DataFrame, by_hour_volume: DataFrame) -> DataFrame:
-    """Crashes per hour of the day against counted volume in that hour, per million vehicles."""
-    inc = by_hour_incidents.where(F.col("hour").isNotNull()).select(F.col("hour").cast("int").alias("hour"), "crashes")
-    vol = by_hour_volume.where(F.col("hours").isNotNull()).select(
+    """Crashes per hour of the day (0..23) against counted volume in that hour, per million vehicles."""
+    inc = by_hour_incidents.where(F.col("hour").between(0, 23)).select(
+        F.col("hour").cast("int").alias("hour"), "crashes"
+    )
+    vol = by_hour_volume.where(F.col("hours").between(0, 23)).select(
         F.col("hours").cast("int").alias("hour"), "total_volume"
     )
     both = inc.join(vol, "hour", "full_outer")
