@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,28 @@ def _publish(spark: SparkSession, folder: str, job: str, dataset: str, df: DataF
     return spark.read.parquet(path)
 
 
+def _profiled(df: DataFrame):
+    """``df`` with its NULL profile and integrity gathered by whatever action runs it next."""
+    obs = Observation()
+    return df.observe(obs, *quality.profile_metrics(df)), obs
+
+
+def _write_profiles(spark: SparkSession, root: str, columns: list, obs: Observation) -> None:
+    nulls, summary = quality.profiles_from_metrics(spark, columns, obs.get)
+    nulls.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "null_profile"))
+    summary.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "integrity"))
+
+
+def _publish_profiled(spark: SparkSession, folder: str, job: str, dataset: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` with its NULL profile and integrity taken during the same write."""
+    root = workspace(spark, folder, job)
+    observed, obs = _profiled(df)
+    path = os.path.join(root, dataset)
+    lk.write_observed(observed, path)
+    _write_profiles(spark, root, df.columns, obs)
+    return spark.read.parquet(path)
+
+
 # --- landing -------------------------------------------------------------------------
 
 
@@ -100,17 +122,21 @@ def extract_weather_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed hourly traffic, with the NULL profile and integrity of the narrowed feed and its repeated rows."""
+    """Processed hourly traffic, with the NULL profile and integrity of the narrowed feed and its repeated rows.
+
+    The profile of the narrowed feed is observed while the aggregate is
+    written, so the feed is scanned once for both; the report of repeated raw
+    rows is its own aggregate.
+    """
     raw = read_feed_table(spark, folder, "lane_counts")
-    narrowed = ds.filter_state_code(raw).drop(
-        "unnamed_column", "state_cd", "record_type", "fsystem_cd", "direction", "lane", "restrictions"
-    )
-    profiles = {
-        "null_profile": quality.null_profile(narrowed),
-        "integrity": quality.integrity_summary(narrowed),
-        "repeated_rows": quality.duplicate_report(raw),
-    }
-    return _publish(spark, folder, "clean_traffic", "processed/traffic", ds.hourly_traffic(raw), profiles)
+    narrowed = ds.narrow_lane_counts(raw)
+    observed, obs = _profiled(narrowed)
+    root = workspace(spark, folder, "clean_traffic")
+    quality.duplicate_report(raw).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
+    path = os.path.join(root, "processed", "traffic")
+    lk.write_observed(ds.sum_partial_counts(observed), path)
+    _write_profiles(spark, root, narrowed.columns, obs)
+    return spark.read.parquet(path)
 
 
 def clean_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,12 +151,9 @@ def clean_stations(spark: SparkSession, folder: str) -> DataFrame:
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Processed weather, unchanged, with NULL profile, integrity and repeated rows."""
     wx = weather(spark, folder)
-    profiles = {
-        "null_profile": quality.null_profile(wx),
-        "integrity": quality.integrity_summary(wx),
-        "repeated_rows": quality.duplicate_report(wx),
-    }
-    return _publish(spark, folder, "clean_weather", "processed/weather", wx, profiles)
+    root = workspace(spark, folder, "clean_weather")
+    quality.duplicate_report(wx).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
+    return _publish_profiled(spark, folder, "clean_weather", "processed/weather", wx)
 
 
 def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,27 +193,16 @@ def join_traffic_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_traffic_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated traffic_weather_enriched, with its NULL profile and integrity."""
+    """Curated traffic_weather_enriched, with its NULL profile and integrity taken during the write."""
     joined = ds.traffic_with_weather(ds.geolocated_traffic(traffic(spark, folder), registry(spark, folder)),
                                      weather(spark, folder))
-    root = workspace(spark, folder, "join_traffic_weather")
-    path = os.path.join(root, "curated", "traffic_weather_enriched")
-    lk.write_observed(joined, path)
-    out = spark.read.parquet(path)
-    quality.null_profile(out).write.mode("overwrite").parquet(os.path.join(root, "quality", "null_profile"))
-    quality.integrity_summary(out).write.mode("overwrite").parquet(os.path.join(root, "quality", "integrity"))
-    return out
+    return _publish_profiled(spark, folder, "join_traffic_weather", "curated/traffic_weather_enriched", joined)
 
 
 def build_mobility_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated fact, with its NULL profile and integrity."""
-    root = workspace(spark, folder, "build_mobility_fact")
-    path = os.path.join(root, "curated", "traffic_weather_incidents")
-    lk.write_observed(fact(spark, folder), path)
-    out = spark.read.parquet(path)
-    quality.null_profile(out).write.mode("overwrite").parquet(os.path.join(root, "quality", "null_profile"))
-    quality.integrity_summary(out).write.mode("overwrite").parquet(os.path.join(root, "quality", "integrity"))
-    return out
+    """The curated fact, with its NULL profile and integrity taken during the write."""
+    return _publish_profiled(spark, folder, "build_mobility_fact", "curated/traffic_weather_incidents",
+                             fact(spark, folder))
 
 
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:

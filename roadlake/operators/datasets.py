@@ -61,7 +61,20 @@ def hourly_traffic(lane_counts: DataFrame, state_cd: int = 36) -> DataFrame:
     The aggregate is partial per task before one shuffle on the eight keys, so
     a hot station spreads over its many station-hours.
     """
-    src = filter_state_code(lane_counts, state_cd).select(
+    return sum_partial_counts(filter_state_code(lane_counts, state_cd))
+
+
+TRAFFIC_DROP = ("unnamed_column", "state_cd", "record_type", "fsystem_cd", "direction", "lane", "restrictions")
+
+
+def narrow_lane_counts(lane_counts: DataFrame, state_cd: int = 36) -> DataFrame:
+    """One state's lane counts without the feed columns the processed traffic never uses."""
+    return filter_state_code(lane_counts, state_cd).drop(*TRAFFIC_DROP)
+
+
+def sum_partial_counts(lanes: DataFrame) -> DataFrame:
+    """Station-hour volumes from lane rows of one state (see :func:`hourly_traffic`)."""
+    src = lanes.select(
         "station_id",
         "rural_urban",
         expand_year("year").alias("year"),

@@ -148,12 +148,30 @@ def snow_comparison(fact: DataFrame) -> DataFrame:
 
 
 def volume_by_area_class(fact: DataFrame) -> DataFrame:
-    """Traffic measures for urban, rural and unknown stations."""
+    """Traffic measures for urban, rural and unknown stations.
+
+    One pass over the fact: it is first reduced to station-days per class,
+    and the distinct stations and dates are counted over those rows.
+    """
     classed = fact.withColumn("area_class", area_class("rural_urban"))
-    out = measures(classed, ["area_class"], with_incidents=False)
-    stations = classed.groupBy("area_class").agg(F.count_distinct("station_id").alias("stations"))
-    return out.join(stations, "area_class").select(
-        "area_class", "stations", "station_hours", "total_volume", "days", "avg_hourly_volume", "avg_daily_volume"
+    station_days = classed.groupBy("area_class", "station_id", "date").agg(
+        F.sum("veh_count").alias("v"), F.count(F.lit(1)).alias("n"), F.count("veh_count").alias("nc")
+    )
+    out = station_days.groupBy("area_class").agg(
+        F.count_distinct("station_id").alias("stations"),
+        F.sum("n").cast("long").alias("station_hours"),
+        F.sum("v").alias("total_volume"),
+        F.count_distinct("date").alias("days"),
+        F.sum("nc").alias("counted_rows"),
+    )
+    return out.select(
+        "area_class",
+        "stations",
+        "station_hours",
+        "total_volume",
+        "days",
+        _ratio(F.col("total_volume"), F.col("counted_rows")).alias("avg_hourly_volume"),
+        _ratio(F.col("total_volume"), F.col("days")).alias("avg_daily_volume"),
     )
 
 

@@ -62,6 +62,36 @@ def integrity_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_metrics(df: DataFrame) -> list:
+    """Aggregates that give a table's NULL profile and integrity summary in one pass.
+
+    Suited to ``DataFrame.observe``: attached to a dataset that is being
+    written, they are computed while the rows stream to the sink.
+    """
+    nulls = [F.col(f"`{c}`").isNull().cast("long") for c in df.columns]
+    cells = sum(nulls[1:], nulls[0]) if nulls else F.lit(0)
+    return [
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(cells == 0).alias("__complete_rows"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null_{i}") for i, c in enumerate(df.columns)],
+    ]
+
+
+def profiles_from_metrics(spark, columns: list[str], metrics: dict) -> tuple[DataFrame, DataFrame]:
+    """The NULL profile and the integrity summary built from :func:`profile_metrics` values."""
+    rows = int(metrics.get("__rows") or 0)
+    counts = [int(metrics.get(f"__null_{i}") or 0) for i in range(len(columns))]
+    nulls = spark.createDataFrame(list(zip(columns, counts)), "column_name string, null_count bigint")
+    cells = sum(counts)
+    integrity = None if rows == 0 else 100.0 - cells * 100.0 / rows
+    complete = None if rows == 0 else int(metrics.get("__complete_rows") or 0) * 100.0 / rows
+    summary = spark.createDataFrame(
+        [(rows, cells, integrity, complete, cells > 0)],
+        "row_count bigint, null_cells bigint, integrity_pct double, complete_row_pct double, needs_treatment boolean",
+    )
+    return nulls, summary
+
+
 def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal."""
     keys = list(keys or df.columns)

@@ -281,3 +281,18 @@ def test_partition_refresh_replaces_only_touched_months(spark, small_folder, scr
     doubled = back.where("month = 3 AND year = 2020").agg(F.sum("veh_count")).first()[0]
     original = before.where("month = 3 AND year = 2020").agg(F.sum("veh_count")).first()[0]
     assert doubled == 2 * original
+
+
+def test_profiles_observed_during_writes_equal_standalone_profiles(spark, odd_folder):
+    from roadlake.operators import datasets as ds
+    from roadlake.operators import quality
+    from roadlake.sources.feeds import read_feed_table
+
+    jobs.clean_traffic(spark, odd_folder)
+    root = jobs.workspace(spark, odd_folder, "clean_traffic")
+    narrowed = ds.narrow_lane_counts(read_feed_table(spark, odd_folder, "lane_counts"))
+    got = spark.read.parquet(os.path.join(root, "quality", "null_profile"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, quality.null_profile(narrowed).collect()))
+    got = spark.read.parquet(os.path.join(root, "quality", "integrity")).first()
+    want = quality.integrity_summary(narrowed).first()
+    assert tuple(got) == pytest.approx(tuple(want))
