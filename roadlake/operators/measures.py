@@ -48,8 +48,7 @@ def measures(fact: DataFrame, by: list | tuple = (), with_incidents: bool = True
     total counts as 0; divisions by zero give NULL.
     """
     by = list(by)
-    named = [b if isinstance(b, str) else b for b in by]
-    daily = daily_rollup(fact, named)
+    daily = daily_rollup(fact, by)
     group_names = [c for c in daily.columns if c not in {
         "date", "day_volume", "day_rows", "day_counted_rows", "day_incidents", "day_injured", "day_killed"}]
     aggs = [

@@ -106,30 +106,28 @@ def daily_crash_features(incidents_daily: DataFrame, weather: DataFrame, calenda
     )
 
 
-def incident_risk_model(features: DataFrame, holdout_fraction: float = 0.2, risk_ratio: float = 1.2) -> DataFrame:
-    """Poisson regression of daily crashes on weather and calendar; flags days predicted risky.
-
-    Training uses the earlier days of the period and is scored on the later
-    ``holdout_fraction`` of days, so ``split`` tells which predictions are
-    held out.  A day is risky when its predicted crashes exceed ``risk_ratio``
-    times the mean daily crashes of the training days.
+def incident_risk_model(features: DataFrame, holdout_from_day: int = 25, risk_ratio: float = 1.2) -> DataFrame:
+    """Poisson regression of daily crashes on weather, weekday and month; flags days predicted risky.
+
+    Validation is blocked in time: the days from ``holdout_from_day`` to the
+    end of every month are held out and the model learns from the rest, so
+    every month is seen in training and ``split`` tells which predictions are
+    out of sample.  A day is risky when its predicted crashes exceed
+    ``risk_ratio`` times the mean daily crashes of the training days.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
 
-    ordered = features.withColumn("day_index", F.datediff("date", F.lit("1970-01-01")))
-    bounds = ordered.agg(F.min("day_index").alias("lo"), F.max("day_index").alias("hi")).first()
-    if bounds["lo"] is None:
-        raise ValueError("incident_risk_model: no days to learn from")
-    cut = bounds["hi"] - int((bounds["hi"] - bounds["lo"] + 1) * holdout_fraction)
-    data = ordered.withColumn("split", F.when(F.col("day_index") <= cut, "train").otherwise("holdout"))
+    data = features.withColumn(
+        "split", F.when(F.dayofmonth("date") >= holdout_from_day, "holdout").otherwise("train")
+    )
     numeric = ["temperature", "precipitation", "snowfall", "wind"]
     imputed = [f"{c}_f" for c in numeric]
     stages = [
         Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
-        OneHotEncoder(inputCols=["dow"], outputCols=["dow_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + ["dow_v"], outputCol="features"),
+        OneHotEncoder(inputCols=["dow", "month"], outputCols=["dow_v", "month_v"], handleInvalid="keep"),
+        VectorAssembler(inputCols=imputed + ["dow_v", "month_v"], outputCol="features"),
         GeneralizedLinearRegression(family="poisson", link="log", labelCol="crashes", regParam=0.01, maxIter=50),
     ]
     train = data.where(F.col("split") == "train")

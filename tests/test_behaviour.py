@@ -154,20 +154,34 @@ def test_snow_regression_matches_numpy(spark, small_folder):
         assert got[term] == pytest.approx(c, rel=1e-6, abs=1e-6)
 
 
-def test_risk_model_beats_constant_on_holdout(spark, small_folder):
-    out = jobs.incident_risk_model(spark, small_folder)
-    rows = out.collect()
+def _mid_folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+def test_risk_model_beats_constant_on_holdout(spark):
+    rows = jobs.incident_risk_model(spark, _mid_folder()).collect()
     assert len(rows) == 366
     train = [r for r in rows if r["split"] == "train"]
     hold = [r for r in rows if r["split"] == "holdout"]
-    assert hold and train
-    assert all(r["predicted_crashes"] >= 0 for r in rows)
+    base = sum(r["crashes"] for r in train) / len(train)
+    model_mae = sum(abs(r["crashes"] - r["predicted_crashes"]) for r in hold) / len(hold)
+    const_mae = sum(abs(r["crashes"] - base) for r in hold) / len(hold)
+    assert model_mae < const_mae
 
 
-def test_forecast_has_horizon_rows(spark, small_folder):
-    rows = jobs.daily_volume_forecast(spark, small_folder).collect()
+def test_forecast_beats_station_mean(spark):
+    folder = _mid_folder()
+    fc = jobs.daily_volume_forecast(spark, folder).where("actual_volume IS NOT NULL AND forecast_volume IS NOT NULL")
+    rows = fc.collect()
     assert rows
-    assert all(r["forecast_volume"] is None or r["forecast_volume"] >= 0 for r in rows)
+    horizon_start = min(r["date"] for r in rows)
+    daily = jobs.daily_station_volume(spark, folder).where("hours_reported = 24 AND daily_volume IS NOT NULL")
+    means = {r["station_id"]: r["m"] for r in
+             daily.where(F.col("date") < F.lit(horizon_start)).groupBy("station_id").agg(F.avg("daily_volume").alias("m")).collect()}
+    scored = [r for r in rows if r["station_id"] in means]
+    model = sum(abs(r["forecast_volume"] - r["actual_volume"]) for r in scored) / len(scored)
+    naive = sum(abs(means[r["station_id"]] - r["actual_volume"]) for r in scored) / len(scored)
+    assert model < naive
 
 
 def _split_pages(spark, src: str, dst: str, n: int, schema):
