@@ -103,15 +103,20 @@ def rolling_incidents_7d(incidents_daily: DataFrame, period=PERIOD_2020, window_
         "date", "total_incidents", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("k")
     )
     spread = offsets.select(
-        F.date_add("date", F.col("k")).alias("date"), F.col("total_incidents").alias("contrib")
+        F.date_add("date", F.col("k")).alias("date"), "k", F.col("total_incidents").alias("contrib")
     ).where(F.col("date") <= F.lit(end))
-    sums = spread.groupBy("date").agg(F.sum("contrib").alias("window_sum"), F.count(F.lit(1)).alias("n"))
-    return totals.join(sums, "date").select(
+    # The day's own total is its offset 0, so no join back to the daily rows is needed.
+    sums = spread.groupBy("date").agg(
+        F.sum(F.when(F.col("k") == 0, F.col("contrib"))).alias("total_incidents"),
+        F.sum("contrib").alias("window_sum"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return sums.where(F.col("date") >= F.lit(start)).select(
         "date",
-        "total_incidents",
+        F.col("total_incidents").cast("long").alias("total_incidents"),
         (F.col("window_sum").cast("double") / F.col("n").cast("double")).alias("avg_7d"),
         F.col("n").cast("int").alias("days_in_window"),
-    ).where(F.col("date") >= F.lit(start))
+    )
 
 
 def incident_rate_by_weather(incidents_daily: DataFrame, weather: DataFrame, period=PERIOD_2020) -> DataFrame:

@@ -62,18 +62,28 @@ def snow_effect_regression(fact: DataFrame) -> DataFrame:
 
 def volume_anomalies(daily_station_volume: DataFrame, z_threshold: float = 3.0, min_days: int = 4) -> DataFrame:
     """Complete station-days whose volume departs more than ``z_threshold`` sample deviations
-    from the same station's mean on that weekday (groups of at least ``min_days`` days)."""
+    from the same station's mean on that weekday (groups of at least ``min_days`` days).
+
+    The statistics come from a window per (station, weekday), whose rows are
+    that station's days of one weekday (about 53 a year), so no join back is
+    needed and no partition grows with the number of stations.
+    """
+    from pyspark.sql import Window
+
     full = daily_station_volume.where(
         (F.col("hours_reported") == 24) & F.col("daily_volume").isNotNull()
     ).withColumn("dow", day_of_week("date"))
-    stats = full.groupBy("station_id", "dow").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("daily_volume").alias("mean_volume"),
-        F.stddev_samp("daily_volume").alias("sd_volume"),
+    w = Window.partitionBy("station_id", "dow")
+    stats = full.select(
+        "station_id",
+        "date",
+        "daily_volume",
+        F.count(F.lit(1)).over(w).alias("n"),
+        F.avg("daily_volume").over(w).alias("mean_volume"),
+        F.stddev_samp("daily_volume").over(w).alias("sd_volume"),
     ).where((F.col("n") >= min_days) & (F.col("sd_volume") > 0))
-    joined = full.join(stats, ["station_id", "dow"])
     z = (F.col("daily_volume") - F.col("mean_volume")) / F.col("sd_volume")
-    return joined.withColumn("z", z).where(F.abs(F.col("z")) > z_threshold).select(
+    return stats.withColumn("z", z).where(F.abs(F.col("z")) > z_threshold).select(
         "station_id", "date", "daily_volume", "mean_volume", "sd_volume", "z"
     )
 

@@ -201,12 +201,14 @@ def join_key_fanout(stations: DataFrame, weather: DataFrame, traffic: DataFrame)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-    st_rows = traffic.groupBy("station_id").agg(F.count(F.lit(1)).alias("affected_rows"))
+    # One station-day count feeds both sides; its exchange is shared by the two branches.
+    per_key = traffic.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    st_rows = per_key.groupBy("station_id").agg(F.sum("n").alias("affected_rows"))
     st_out = st.join(st_rows, "station_id", "left").select(
         F.lit("stations").alias("side"),
         F.col("station_id").cast("string").alias("key_value"),
         "copies",
-        F.coalesce("affected_rows", F.lit(0)).alias("affected_rows"),
+        F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows"),
     )
     wx = (
         weather.where(F.col("date").isNotNull())
@@ -214,12 +216,12 @@ def join_key_fanout(stations: DataFrame, weather: DataFrame, traffic: DataFrame)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-    wx_rows = traffic.groupBy("date").agg(F.count(F.lit(1)).alias("affected_rows"))
+    wx_rows = per_key.groupBy("date").agg(F.sum("n").alias("affected_rows"))
     wx_out = wx.join(wx_rows, "date", "left").select(
         F.lit("weather").alias("side"),
         F.date_format("date", "yyyy-MM-dd").alias("key_value"),
         "copies",
-        F.coalesce("affected_rows", F.lit(0)).alias("affected_rows"),
+        F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows"),
     )
     return st_out.unionByName(wx_out)
 
