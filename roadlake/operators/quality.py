@@ -194,36 +194,42 @@ def station_position_conflicts(stations: DataFrame) -> DataFrame:
 
 
 def join_key_fanout(stations: DataFrame, weather: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Lookup keys that repeat and so multiply fact rows, with how many traffic rows carry them."""
+    """Lookup keys that repeat and so multiply fact rows, with how many traffic rows carry them.
+
+    Traffic is scanned once: its station-day counts are emitted once per side
+    (the station id and the date as text) and summed per key, then matched to
+    the repeated keys of both lookups.
+    """
     st = (
         stations.where(is_geolocated() & F.col("station_id").isNotNull())
         .groupBy("station_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-    )
-    # One station-day count feeds both sides; its exchange is shared by the two branches.
-    per_key = traffic.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"))
-    st_rows = per_key.groupBy("station_id").agg(F.sum("n").alias("affected_rows"))
-    st_out = st.join(st_rows, "station_id", "left").select(
-        F.lit("stations").alias("side"),
-        F.col("station_id").cast("string").alias("key_value"),
-        "copies",
-        F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows"),
+        .select(F.lit("stations").alias("side"), F.col("station_id").cast("string").alias("key_value"), "copies")
     )
     wx = (
         weather.where(F.col("date").isNotNull())
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
+        .select(F.lit("weather").alias("side"), F.date_format("date", "yyyy-MM-dd").alias("key_value"), "copies")
+    )
+    per_key = traffic.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("stations").alias("side"), F.col("station_id").cast("string").alias("key_value")),
+            F.struct(F.lit("weather").alias("side"), F.date_format("date", "yyyy-MM-dd").alias("key_value")),
+        )
+    )
+    carried = (
+        per_key.select(sides.alias("k"), "n")
+        .where(F.col("k.key_value").isNotNull())
+        .groupBy(F.col("k.side").alias("side"), F.col("k.key_value").alias("key_value"))
+        .agg(F.sum("n").alias("affected_rows"))
     )
-    wx_rows = per_key.groupBy("date").agg(F.sum("n").alias("affected_rows"))
-    wx_out = wx.join(wx_rows, "date", "left").select(
-        F.lit("weather").alias("side"),
-        F.date_format("date", "yyyy-MM-dd").alias("key_value"),
-        "copies",
-        F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows"),
+    return st.unionByName(wx).join(carried, ["side", "key_value"], "left").select(
+        "side", "key_value", "copies", F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows")
     )
-    return st_out.unionByName(wx_out)
 
 
 def unmatched_traffic_stations(traffic: DataFrame, stations: DataFrame) -> DataFrame:
