@@ -56,7 +56,7 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def workspace(spark: SparkSession, folder: str, job: str) -> str:
     """The lake sub-folder where ``job`` publishes for the feeds of ``folder``."""
-    tag = hashlib.sha256(os.path.abspath(folder).encode()).hexdigest()[:12]
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(lk.lake_root(spark), f"v{__version__}", tag, job)
 
 

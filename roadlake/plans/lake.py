@@ -64,7 +64,11 @@ class LakeParams:
 
 
 def _filesystem(spark: SparkSession, path: str):
-    """The Hadoop FileSystem of ``path`` as configured for the session (local, HDFS or object store)."""
+    """The Hadoop FileSystem of ``path`` as configured for the session (local, HDFS or object store).
+
+    Markers are a few bytes each; writing them through the session's file
+    system takes milliseconds, where a Spark write job takes a second.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -92,13 +96,6 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_small_file(spark: SparkSession, path: str) -> None:
-    """Remove a marker file this build wrote earlier, if present."""
-    fs, hpath = _filesystem(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-
-
 def null_cells_expr(df: DataFrame):
     nulls = [F.col(f"`{c}`").isNull().cast("long") for c in df.columns]
     return sum(nulls[1:], nulls[0]) if nulls else F.lit(0)
@@ -147,7 +144,8 @@ class Lake:
         write_small_file(self.spark, self._marker(name), json.dumps(record))
 
     def _clear_marker(self, name: str) -> None:
-        delete_small_file(self.spark, self._marker(name))
+        """Mark a dataset as being written, so a stop before its completion is detected."""
+        self._set_marker(name, "writing", {})
 
     def publish(self, name: str, df: DataFrame, resume: bool = False) -> dict:
         """Write one dataset unless a resumed build finds it complete; return its counts."""
