@@ -100,6 +100,11 @@ def sum_partial_counts(lanes: DataFrame) -> DataFrame:
     )
 
 
+def sort_traffic(traffic: DataFrame) -> DataFrame:
+    """Chronological station order (station, date, hour; NULLs first), for sinks and previews only."""
+    return traffic.orderBy(*[F.col(c).asc_nulls_first() for c in ("station_id", "date", "hours")])
+
+
 # --- stations --------------------------------------------------------------
 
 STATION_DROP = ("OBJECTID", "state_fips", "functional_class", "x", "y")
@@ -156,6 +161,13 @@ def incident_points(collisions: DataFrame, period=PERIOD_2020) -> DataFrame:
     return incidents_in_period(collisions, period).where(is_geolocated()).distinct()
 
 
+def sort_incidents(incidents: DataFrame) -> DataFrame:
+    """Chronological crash order: date, then the clock time (``9:05`` before ``10:00``)."""
+    from roadlake.functions.columns import crash_time_order
+
+    return incidents.orderBy(F.col("date").asc_nulls_first(), crash_time_order("crash_time").asc_nulls_first())
+
+
 def daily_incidents(incidents: DataFrame) -> DataFrame:
     """City-wide crash, injured and killed totals per day of the cleaned incidents."""
     return incidents.groupBy("date").agg(

@@ -68,6 +68,21 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
+def union_pages(frames: list[DataFrame], schema: T.StructType | None = None) -> DataFrame:
+    """UNION ALL of page batches aligned by column name; a column missing from a page is NULL.
+
+    With a schema every page is bound to it first, so pages landed with
+    different layouts or types still line up.
+    """
+    if not frames:
+        raise ValueError("union_pages needs at least one page")
+    pages = [bind_by_name(f, schema) for f in frames] if schema is not None else frames
+    out = pages[0]
+    for page in pages[1:]:
+        out = out.unionByName(page, allowMissingColumns=True)
+    return out
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The four raw feeds of one landing folder, as lazy typed DataFrames."""

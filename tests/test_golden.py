@@ -194,3 +194,20 @@ def test_unused_columns_do_not_break_binding(spark):
     out = bind_by_name(df, schemas.LANE_COUNTS)
     assert out.columns == schemas.LANE_COUNTS.fieldNames() and out.first()["state_cd"] == 1
     assert out.select(F.col("veh_count")).first()[0] is None
+
+
+def test_union_pages_aligns_by_name(spark):
+    from roadlake.sources.feeds import union_pages
+
+    a = spark.createDataFrame([(1, "x")], "station_id long, week_day string")
+    b = spark.createDataFrame([("y", 2, 5)], "week_day string, station_id long, hours long")
+    out = union_pages([a, b], schemas.LANE_COUNTS)
+    assert out.columns == schemas.LANE_COUNTS.fieldNames()
+    assert sorted((r["station_id"], r["week_day"], r["hours"]) for r in out.collect()) == [(1, "x", None), (2, "y", 5)]
+
+
+def test_sorts_are_chronological(spark, golden):
+    t = [(r["station_id"], r["date"], r["hours"]) for r in ds.sort_traffic(ds.hourly_traffic(golden.lane_counts)).collect()]
+    assert t == sorted(t)
+    times = [r["crash_time"] for r in ds.sort_incidents(ds.incident_points(golden.collisions)).collect()]
+    assert times == ["9:05", "10:00", "0:15"]
