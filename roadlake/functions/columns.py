@@ -118,6 +118,15 @@ def precipitation_intensity(precip: ColumnLike, bounds: tuple[float, float] = PR
     )
 
 
+def temperature_band(temp: ColumnLike, width: int = 5) -> Column:
+    """Lower bound (°C) of the ``width``-degree band holding a mean temperature; NULL without a value.
+
+    The value is taken as an exact decimal, so 5.0 opens the 5 band and -0.5 falls in -5.
+    """
+    t = _col(temp).cast("decimal(20,6)")
+    return (F.floor(t / F.lit(width)) * F.lit(width)).cast("int")
+
+
 def area_class(rural_urban: ColumnLike) -> Column:
     """``urban`` for code U, ``rural`` for R, ``unknown`` otherwise (exact match)."""
     c = _col(rural_urban)

@@ -416,6 +416,11 @@ def snow_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return measures.snow_comparison(fact(spark, folder))
 
 
+def volume_by_temperature_band(spark, folder):
+    """Traffic and incident measures per 5 °C band of the day's mean temperature."""
+    return measures.volume_by_temperature_band(fact(spark, folder))
+
+
 def volume_by_area_class(spark, folder):
     return measures.volume_by_area_class(fact(spark, folder))
 
@@ -475,6 +480,11 @@ def incident_rate_by_weather(spark, folder):
     return incidents.incident_rate_by_weather(daily_totals(spark, folder), weather(spark, folder))
 
 
+def incidents_by_weekday(spark, folder):
+    """Average crashes per day for each weekday of 2020, days without crashes counted."""
+    return incidents.incidents_by_weekday(daily_totals(spark, folder))
+
+
 def hourly_incident_ratio(spark, folder):
     return incidents.hourly_incident_ratio(incidents_by_hour(spark, folder), volume_by_hour(spark, folder))
 

@@ -141,6 +141,38 @@ def incident_rate_by_weather(incidents_daily: DataFrame, weather: DataFrame, per
     )
 
 
+def incidents_by_weekday(incidents_daily: DataFrame, period=PERIOD_2020) -> DataFrame:
+    """Average city-wide crashes per day for each weekday over every day of the period.
+
+    Days without crashes count as 0, so a weekday's average is not inflated by
+    days that simply have no rows.  dow is 1 = Sunday .. 7 = Saturday.
+    """
+    from roadlake.functions.columns import day_of_week, weekday_name
+
+    days = calendar(incidents_daily.sparkSession, period)
+    totals = days.join(incidents_daily, "date", "left").select(
+        day_of_week("date").alias("dow"),
+        F.coalesce("total_incidents", F.lit(0)).alias("crashes"),
+        F.coalesce("total_injured", F.lit(0)).alias("injured"),
+        F.coalesce("total_killed", F.lit(0)).alias("killed"),
+    )
+    out = totals.groupBy("dow").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("crashes").cast("long").alias("incidents"),
+        F.sum("injured").cast("long").alias("injured"),
+        F.sum("killed").cast("long").alias("killed"),
+    )
+    return out.select(
+        "dow",
+        weekday_name("dow").alias("dow_name"),
+        "days",
+        "incidents",
+        "injured",
+        "killed",
+        (F.col("incidents").cast("double") / F.col("days").cast("double")).alias("avg_incidents_per_day"),
+    )
+
+
 def hourly_incident_ratio(by_hour_incidents: DataFrame, by_hour_volume: DataFrame) -> DataFrame:
     """Crashes per hour of the day (0..23) against counted volume in that hour, per million vehicles."""
     inc = by_hour_incidents.where(F.col("hour").between(0, 23)).select(

@@ -19,6 +19,7 @@ from roadlake.functions.columns import (
     month_label,
     precipitation_intensity,
     snow_class,
+    temperature_band,
 )
 
 
@@ -146,6 +147,16 @@ def snow_comparison(fact: DataFrame) -> DataFrame:
     )
 
 
+def volume_by_temperature_band(fact: DataFrame, width: int = 5) -> DataFrame:
+    """Traffic and incident measures per band of the day's mean temperature (``width`` °C).
+
+    band_low is the band's lower bound; NULL collects station-hours without
+    weather.  Each date's incidents count once per band it appears in.
+    """
+    out = measures(fact.withColumn("band_low", temperature_band("temperature_2m_mean", width)), ["band_low"])
+    return out.select("band_low", "station_hours", *HEADLINE)
+
+
 def volume_by_area_class(fact: DataFrame) -> DataFrame:
     """Traffic measures for urban, rural and unknown stations.
 

@@ -162,6 +162,15 @@ class Lake:
         return stats
 
 
+def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A dataset of a built lake, e.g. ``curated/traffic_weather_incidents`` (the fact).
+
+    Measures and analyses accept it in place of a fact derived from the raw
+    feeds, so dashboards read the published table instead of rebuilding it.
+    """
+    return Lake(spark, root).read(name)
+
+
 def build_key(feeds_folder: str, spark: SparkSession, params: LakeParams) -> str:
     """Fingerprint of the landed feed files and the parameters of a build."""
     files = []

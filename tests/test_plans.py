@@ -27,7 +27,8 @@ LAZY_JOBS = [
     "integrity_summary", "duplicate_report", "null_profile_before_after", "station_coverage", "feed_summary",
     "preview_hourly_traffic", "station_position_conflicts", "join_key_fanout", "unmatched_traffic_stations",
     "weather_gap_report", "station_day_completeness", "station_registry_summary", "approx_distinct_stations_per_day",
-    "approx_volume_quantiles", "unpack_weather_series", "volume_anomalies",
+    "approx_volume_quantiles", "unpack_weather_series", "volume_anomalies", "volume_by_temperature_band",
+    "incidents_by_weekday",
 ]
 
 
