@@ -10,6 +10,7 @@ its profiles, under the lake folder of :func:`roadlake.plans.lake.lake_root`
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,8 +56,14 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workspace(spark: SparkSession, folder: str, job: str) -> str:
-    """The lake sub-folder where ``job`` publishes for the feeds of ``folder``."""
-    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    """The lake sub-folder where ``job`` publishes for the feeds of ``folder``.
+
+    It is keyed by the feed files' names, sizes and times, so re-landed feeds
+    get a fresh folder (and fresh stream checkpoints) instead of being taken
+    as already processed.
+    """
+    listing = json.dumps([folder.rstrip("/"), lk.feed_files(spark, folder)])
+    tag = hashlib.sha256(listing.encode()).hexdigest()[:16]
     return os.path.join(lk.lake_root(spark), f"v{__version__}", tag, job)
 
 

@@ -171,12 +171,26 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return Lake(spark, root).read(name)
 
 
+FEED_NAMES = ("lane_counts", "count_stations", "weather_days", "weather_payloads", "collisions")
+
+
+def feed_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of every file of the landed feeds, from the file system listing."""
+    out = []
+    for name in FEED_NAMES:
+        fs, hpath = _filesystem(spark, os.path.join(folder, f"{name}.parquet"))
+        if not fs.exists(hpath):
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
 def build_key(feeds_folder: str, spark: SparkSession, params: LakeParams) -> str:
-    """Fingerprint of the landed feed files and the parameters of a build."""
-    files = []
-    for name in ("lane_counts", "count_stations", "weather_days", "weather_payloads", "collisions"):
-        files.extend(sorted(spark.read.parquet(os.path.join(feeds_folder, f"{name}.parquet")).inputFiles()))
-    blob = json.dumps({"files": files, "params": params.as_dict()}, sort_keys=True)
+    """Fingerprint of the landed feed files (names, sizes, times) and the parameters of a build."""
+    blob = json.dumps({"files": feed_files(spark, feeds_folder), "params": params.as_dict()}, sort_keys=True)
     return hashlib.sha256(blob.encode()).hexdigest()
 
 

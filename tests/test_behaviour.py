@@ -310,3 +310,25 @@ def test_profiles_observed_during_writes_equal_standalone_profiles(spark, odd_fo
     got = spark.read.parquet(os.path.join(root, "quality", "integrity")).first()
     want = quality.integrity_summary(narrowed).first()
     assert tuple(got) == pytest.approx(tuple(want))
+
+
+def test_lake_build_twice_leaves_the_same_datasets(spark, small_folder, scratch_dir):
+    root = os.path.join(scratch_dir, "twice")
+    first = sorted(map(tuple, lk.build_lake(spark, small_folder, root).collect()))
+    snapshot = {n: spark.read.parquet(lk.Lake(spark, root).path(n)).collect() for n in lk.DATASET_ORDER}
+    second = sorted(map(tuple, lk.build_lake(spark, small_folder, root).collect()))
+    assert first == second
+    for name, rows in snapshot.items():
+        again = spark.read.parquet(lk.Lake(spark, root).path(name)).collect()
+        assert sorted(map(str, again)) == sorted(map(str, rows))
+
+
+def test_workspace_changes_when_feeds_change(spark, small_folder, scratch_dir):
+    copy = os.path.join(scratch_dir, "feeds")
+    os.makedirs(copy)
+    for name in lk.FEED_NAMES:
+        shutil.copy(os.path.join(small_folder, f"{name}.parquet"), copy)
+    before = jobs.workspace(spark, copy, "x")
+    with open(os.path.join(copy, "weather_days.parquet"), "ab") as fh:
+        fh.write(b"\0")
+    assert jobs.workspace(spark, copy, "x") != before
