@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_max_rows: int | None = None) -> DataFrame:
+def broadcast_small(df: DataFrame, max_rows: int | None = None, known_max_rows: int | None = None) -> DataFrame:
     """Mark a lookup side for broadcast only when its size is proven small.
 
     ``known_max_rows`` is a bound that holds by construction (e.g. one row per
@@ -18,8 +18,9 @@ def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_max
     returned unmarked, so the join falls back to a shuffle join, which
     adaptive execution may still turn into a broadcast or split when skewed.
     """
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     rows = known_max_rows if known_max_rows is not None else df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if rows <= limit else df
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: list[str] | str, how: str = "left", **size) -> DataFrame:

@@ -332,3 +332,28 @@ def test_workspace_changes_when_feeds_change(spark, small_folder, scratch_dir):
     with open(os.path.join(copy, "weather_days.parquet"), "ab") as fh:
         fh.write(b"\0")
     assert jobs.workspace(spark, copy, "x") != before
+
+
+def test_fact_without_broadcasts_equals_broadcast_plan(spark, odd_folder, monkeypatch):
+    from roadlake.operators import joins
+    from tests.test_plans import count_nodes, plan_of
+
+    expected = sorted(map(str, jobs.fact(spark, odd_folder).collect()))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = jobs.fact(spark, odd_folder)
+        plan = plan_of(fact)
+        assert count_nodes(plan, "SortMergeJoin") >= 2
+        assert sorted(map(str, fact.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_nearest_location_grid_path_equals_inline_path(spark, odd_folder, monkeypatch):
+    inline = sorted(map(tuple, jobs.nearest_weather_location(spark, odd_folder).collect()))
+    monkeypatch.setattr(geo, "MAX_INLINE_LOCATIONS", 0)
+    grid = sorted(map(tuple, jobs.nearest_weather_location(spark, odd_folder).collect()))
+    assert [r[:4] for r in grid] == [r[:4] for r in inline]
+    assert all(abs(a[4] - b[4]) < 1e-6 for a, b in zip(grid, inline))
