@@ -24,7 +24,7 @@ from roadlake.functions.columns import (
     is_geolocated,
     normalize_station_id,
 )
-from roadlake.operators.joins import broadcast_small
+from roadlake.operators.joins import broadcast_small, lookup_join
 
 PERIOD_2020 = (dt.date(2020, 1, 1), dt.date(2020, 12, 31))
 
@@ -182,8 +182,8 @@ def daily_incidents(incidents: DataFrame) -> DataFrame:
 
 def stations_with_traffic(traffic: DataFrame, stations: DataFrame) -> DataFrame:
     """Hourly traffic left-joined to the registry, before the coordinate filter."""
-    lookup = broadcast_small(stations.select("station_id", "latitude", "longitude"))
-    joined = traffic.join(lookup, on="station_id", how="left")
+    lookup = stations.select("station_id", "latitude", "longitude")
+    joined = lookup_join(traffic, lookup, "station_id", how="left")
     return joined.select(*schemas.ENRICHED_COLUMNS)
 
 

@@ -357,3 +357,18 @@ def test_nearest_location_grid_path_equals_inline_path(spark, odd_folder, monkey
     grid = sorted(map(tuple, jobs.nearest_weather_location(spark, odd_folder).collect()))
     assert [r[:4] for r in grid] == [r[:4] for r in inline]
     assert all(abs(a[4] - b[4]) < 1e-6 for a, b in zip(grid, inline))
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark, odd_folder, monkeypatch):
+    from roadlake.operators import joins
+
+    expected = sorted(map(str, jobs.fact(spark, odd_folder).collect()))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    old = spark.conf.get("spark.sql.adaptive.skewJoin.enabled")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        traffic = jobs.traffic(spark, odd_folder)
+        assert joins.hot_keys(traffic, "station_id"), "the feed has a hot station"
+        assert sorted(map(str, jobs.fact(spark, odd_folder).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", old)
