@@ -164,22 +164,30 @@ def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed incidents plus the curated geospatial copy, its CSV export and the daily totals."""
+    """Processed incidents plus the curated geospatial copy, its CSV export and the daily totals.
+
+    The incidents are computed once: the processed dataset is written and the
+    curated copy, the chronological CSV and the daily totals are fed from it.
+    """
+    from roadlake.functions.columns import crash_time_order
+    from roadlake.sources.sinks import publish
+
     raw = read_feed_table(spark, folder, "collisions")
     before = ds.incidents_in_period(raw)
-    profiles = {
-        "null_profile_before_after": quality.null_profile_before_after(before),
-        "repeated_rows": quality.duplicate_report(before.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())),
-    }
-    out = _publish(spark, folder, "clean_incidents", "processed/incidents", ds.incident_points(raw), profiles)
     root = workspace(spark, folder, "clean_incidents")
-    lk.write_observed(out, os.path.join(root, "curated", "incidents_geospatial"))
-    from roadlake.functions.columns import crash_time_order
-    from roadlake.sources.sinks import export_csv
-
+    quality.null_profile_before_after(before).write.mode("overwrite").parquet(
+        os.path.join(root, "quality", "null_profile_before_after")
+    )
+    geolocated = before.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    quality.duplicate_report(geolocated).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
     order = [F.col("date").asc_nulls_first(), crash_time_order("crash_time").asc_nulls_first()]
-    export_csv(out, os.path.join(root, "exports", "incidents_geospatial_csv"), order_by=order)
-    lk.write_observed(ds.daily_incidents(out), os.path.join(root, "processed", "incidents_daily"))
+    out = publish(
+        ds.incident_points(raw),
+        [os.path.join(root, "processed", "incidents"), os.path.join(root, "curated", "incidents_geospatial")],
+        csv_path=os.path.join(root, "exports", "incidents_geospatial_csv"),
+        order_by=order,
+    )
+    ds.daily_incidents(out).write.mode("overwrite").parquet(os.path.join(root, "processed", "incidents_daily"))
     return out
 
 

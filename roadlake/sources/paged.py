@@ -129,3 +129,25 @@ def read_paged_feed(spark, url: str, schema: T.StructType, rows: int, order: str
         .option("page_size", str(page_size))
         .load()
     )
+
+
+def read_traffic_pages(spark, url: str, rows: int, state_cd: int = 36, page_size: int = DEFAULT_PAGE_SIZE,
+                       order: str = "station_id,year,month,day,hours,direction,lane"):
+    """One state's lane-count pages; the state filter is applied by the feed's server."""
+    from roadlake.schemas import LANE_COUNTS
+
+    return read_paged_feed(spark, url, LANE_COUNTS, rows, order, where=f"state_cd={int(state_cd)}",
+                           page_size=page_size)
+
+
+def read_incident_pages(spark, url: str, rows: int, start: str = "2020-01-01", end: str = "2020-12-31",
+                        page_size: int = DEFAULT_PAGE_SIZE, order: str = "crash_date,collision_id"):
+    """Collision pages of an inclusive date range; the whole last day is kept."""
+    import datetime as dt
+
+    from roadlake.schemas import COLLISIONS
+
+    first = dt.date.fromisoformat(str(start)).isoformat()
+    last = dt.date.fromisoformat(str(end)).isoformat()
+    where = f"crash_date between '{first}T00:00:00.000' and '{last}T23:59:59.999'"
+    return read_paged_feed(spark, url, COLLISIONS, rows, order, where=where, page_size=page_size)

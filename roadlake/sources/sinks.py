@@ -73,3 +73,23 @@ def write_partitioned(
         .partitionBy(*by)
         .parquet(path)
     )
+
+
+def publish(df: DataFrame, parquet_paths: list[str], csv_path: str | None = None,
+            order_by: list[Column] | None = None) -> DataFrame:
+    """Write one result to several targets, computing it once.
+
+    The first Parquet path is written from ``df``; the other copies and the
+    CSV export are fed from that written dataset, so the upstream plan never
+    runs twice.  Returns the written dataset.
+    """
+    if not parquet_paths:
+        raise ValueError("publish needs at least one Parquet target")
+    spark = df.sparkSession
+    write_parquet(df, parquet_paths[0])
+    written = spark.read.parquet(parquet_paths[0])
+    for path in parquet_paths[1:]:
+        write_parquet(written, path)
+    if csv_path is not None:
+        export_csv(written, csv_path, order_by=order_by)
+    return written

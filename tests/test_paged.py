@@ -54,3 +54,18 @@ def test_missing_middle_page_fails(spark, lanes, scratch_dir):
 def test_empty_feed_is_an_empty_typed_table(spark, scratch_dir):
     df = read_paged_feed(spark, "file:///nonexistent/page-{offset}.csv", schemas.LANE_COUNTS, rows=0, order="x")
     assert df.count() == 0 and df.schema == schemas.LANE_COUNTS
+
+
+def test_incident_pages_pass_the_date_range_to_the_server(spark, scratch_dir):
+    from roadlake.sources.paged import read_incident_pages
+
+    folder = os.path.join(scratch_dir, "c")
+    os.makedirs(folder)
+    # Made-up single-page feed; the page file name carries the predicate the reader sends.
+    with open(os.path.join(folder, "page-0.csv"), "w") as fh:
+        fh.write("collision_id,crash_date,crash_time\n1,2020-12-31T23:10:00.000,23:10\n")
+    where = "crash_date between '2020-01-01T00:00:00.000' and '2020-12-31T23:59:59.999'"
+    os.rename(os.path.join(folder, "page-0.csv"), os.path.join(folder, f"page-0-{where}.csv"))
+    url = "file://" + folder + "/page-{offset}-{where}.csv"
+    rows = read_incident_pages(spark, url, rows=1).collect()
+    assert [(r["collision_id"], r["crash_time"]) for r in rows] == [(1, "23:10")]
