@@ -372,3 +372,38 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark, odd_folder, monkeyp
         assert sorted(map(str, jobs.fact(spark, odd_folder).collect())) == expected
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", old)
+
+
+@pytest.mark.parametrize("min_crashes", [2, 5, 20])
+def test_hotspot_components_on_feed_cells_match_union_find(spark, odd_folder, min_crashes):
+    dens = jobs.incident_density(spark, odd_folder)
+    cells = [(r["cell_lat"], r["cell_lon"], r["crashes"]) for r in dens.collect()]
+    busy = {(a, b): c for a, b, c in cells if c >= min_crashes}
+    parent = {k: k for k in busy}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in busy:
+        for dy in (-1, 0, 1):
+            for dx in (-1, 0, 1):
+                n = (a + dy, b + dx)
+                if n in busy:
+                    ra, rb = find((a, b)), find(n)
+                    if ra != rb:
+                        parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for k in busy:
+        groups.setdefault(find(k), []).append(k)
+    want = {}
+    for members in groups.values():
+        name = min(members)
+        total = sum(busy[m] for m in members)
+        for m in members:
+            want[m] = (busy[m], name[0], name[1], total)
+    got = {(r["cell_lat"], r["cell_lon"]): (r["crashes"], r["area_lat"], r["area_lon"], r["area_crashes"])
+           for r in geo.hotspot_components(dens, min_crashes).collect()}
+    assert got == want
