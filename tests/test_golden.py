@@ -211,3 +211,11 @@ def test_sorts_are_chronological(spark, golden):
     assert t == sorted(t)
     times = [r["crash_time"] for r in ds.sort_incidents(ds.incident_points(golden.collisions)).collect()]
     assert times == ["9:05", "10:00", "0:15"]
+
+
+def test_recommended_conf_sizes_partitions():
+    from roadlake.session import PARTITION_BYTES, recommended_conf
+
+    conf = recommended_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // PARTITION_BYTES
+    assert recommended_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
