@@ -26,7 +26,7 @@ from roadlake.functions.columns import crash_time_order
 from roadlake.operators import datasets as ds
 from roadlake.operators import quality as qa
 from roadlake.sources.feeds import Feeds, bind_by_name
-from roadlake.sources.sinks import dataset_path, export_csv
+from roadlake.sources.sinks import dataset_path, export_csv, partitioned_writer
 from roadlake.sources.weather import location_weather
 
 LAKE_ROOT_CONF = "spark.roadlake.lake.root"
@@ -101,15 +101,30 @@ def null_cells_expr(df: DataFrame):
     return sum(nulls[1:], nulls[0]) if nulls else F.lit(0)
 
 
-def write_observed(df: DataFrame, path: str) -> dict:
-    """Write ``df`` as Parquet and return its row and NULL-cell counts, measured during the write."""
+def write_observed(df: DataFrame, path: str, partition_by: tuple = ()) -> dict:
+    """Write ``df`` as Parquet and return its row and NULL-cell counts, measured during the write.
+
+    With ``partition_by`` the dataset is laid out in folders by those columns.
+    """
     obs = Observation()
     measured = df.observe(obs, F.count(F.lit(1)).alias("row_count"), F.sum(null_cells_expr(df)).alias("null_cells"))
-    measured.write.mode("overwrite").parquet(path)
+    if partition_by:
+        partitioned_writer(measured, list(partition_by)).mode("overwrite").parquet(path)
+    else:
+        measured.write.mode("overwrite").parquet(path)
     got = obs.get
     return {"row_count": int(got.get("row_count") or 0), "null_cells": int(got.get("null_cells") or 0)}
 
 
+# Station-hour datasets are laid out by month, so time slicers read only the months they need.
+PARTITIONED_BY = {
+    "processed/traffic": ("year", "month"),
+    "curated/traffic_enriched": ("year", "month"),
+    "curated/traffic_weather_enriched": ("year", "month"),
+    "curated/traffic_weather_incidents": ("year", "month"),
+}
+
+
 @dataclass
 class Lake:
     """A lake folder and the build key of the feeds and parameters that fill it."""
@@ -124,7 +139,19 @@ class Lake:
         return dataset_path(self.root, layer, dataset)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A dataset with the column order and types it was written with.
+
+        Partition columns come back last and as integers from the folder
+        names, so the schema recorded in the dataset's marker is reapplied.
+        """
+        path = self.path(name)
+        df = self.spark.read.option("basePath", path).parquet(path)
+        text = read_small_file(self.spark, self._marker(name))
+        record = json.loads(text) if text else {}
+        if "schema" not in record:
+            return df
+        schema = T.StructType.fromJson(json.loads(record["schema"]))
+        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _marker(self, name: str) -> str:
         return os.path.join(self.root, "_state", name.replace("/", "__") + ".json")
@@ -139,8 +166,10 @@ class Lake:
             return None
         return record
 
-    def _set_marker(self, name: str, status: str, stats: dict) -> None:
+    def _set_marker(self, name: str, status: str, stats: dict, schema: T.StructType | None = None) -> None:
         record = {"build_key": self.build_key, "status": status, **stats}
+        if schema is not None:
+            record["schema"] = schema.json()
         write_small_file(self.spark, self._marker(name), json.dumps(record))
 
     def _clear_marker(self, name: str) -> None:
@@ -156,8 +185,8 @@ class Lake:
                 self.results[name] = stats
                 return stats
         self._clear_marker(name)
-        stats = write_observed(df, self.path(name))
-        self._set_marker(name, "complete", stats)
+        stats = write_observed(df, self.path(name), PARTITIONED_BY.get(name, ()))
+        self._set_marker(name, "complete", stats, df.schema)
         self.results[name] = stats
         return stats
 

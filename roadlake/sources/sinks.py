@@ -50,29 +50,38 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return scan_csv(spark, path, schema)
 
 
+def writers_per_partition(spark: SparkSession, expected_partitions: int = 12) -> int:
+    """Tasks per partition value: the session's shuffle partitions spread over the expected values."""
+    total = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, total // max(1, expected_partitions))
+
+
+def partitioned_writer(df: DataFrame, by: list[str], writers: int | None = None):
+    """A writer that lays ``df`` out in folders by ``by``, each value written by ``writers`` tasks.
+
+    Rows are spread over the writers of their partition value by a row hash,
+    so one large month (or a hot station inside it) never lands on a single
+    task, and each task writes files of one partition value only.
+    """
+    n = writers or writers_per_partition(df.sparkSession)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
+    return df.repartition(*[F.col(c) for c in by], spread).write.partitionBy(*by)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     by: list[str],
     replace_touched_only: bool = True,
-    writers_per_partition: int = 8,
+    writers: int | None = None,
 ) -> None:
     """Write Parquet partitioned by ``by``.
 
     With ``replace_touched_only`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite); the others stay untouched.  Rows
-    are spread over ``writers_per_partition`` tasks per partition value by a
-    row hash, so one large month never lands on a single task.
+    replaced (dynamic partition overwrite); the others stay untouched.
     """
     mode = "dynamic" if replace_touched_only else "static"
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_partition))
-    (
-        df.repartition(*[F.col(c) for c in by], spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    partitioned_writer(df, by, writers).mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
 
 
 def publish(df: DataFrame, parquet_paths: list[str], csv_path: str | None = None,

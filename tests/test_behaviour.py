@@ -228,7 +228,8 @@ def test_incident_streams_restart_and_dedup_across_batches(spark, odd_folder, sc
                      con.execute(compose("daily_incidents")).fetchall())
 
 
-def test_lake_resume_after_a_stop_equals_a_clean_run(spark, small_folder, scratch_dir):
+@pytest.mark.parametrize("stop_at", [4, 6, 12])
+def test_lake_resume_after_a_stop_equals_a_clean_run(spark, small_folder, scratch_dir, stop_at):
     clean_root = os.path.join(scratch_dir, "clean")
     clean = {r["dataset"]: tuple(r) for r in lk.build_lake(spark, small_folder, clean_root).collect()}
     assert list(clean) == list(lk.DATASET_ORDER)
@@ -240,13 +241,13 @@ def test_lake_resume_after_a_stop_equals_a_clean_run(spark, small_folder, scratc
     original = lk.write_observed
     calls = {"n": 0}
 
-    def failing(df, path):
+    def failing(df, path, *args):
         calls["n"] += 1
-        if calls["n"] == 6:
-            # Half-write the sixth dataset, then stop the run.
+        if calls["n"] == stop_at:
+            # Half-write this dataset, then stop the run.
             df.limit(3).write.mode("overwrite").parquet(path)
             raise Stop()
-        return original(df, path)
+        return original(df, path, *args)
 
     lk.write_observed = failing
     try:
@@ -407,3 +408,17 @@ def test_hotspot_components_on_feed_cells_match_union_find(spark, odd_folder, mi
     got = {(r["cell_lat"], r["cell_lon"]): (r["crashes"], r["area_lat"], r["area_lon"], r["area_crashes"])
            for r in geo.hotspot_components(dens, min_crashes).collect()}
     assert got == want
+
+
+def test_lake_fact_keeps_its_schema_and_prunes_months(spark, small_folder, scratch_dir):
+    from tests.test_plans import plan_of
+
+    root = os.path.join(scratch_dir, "lake")
+    lk.build_lake(spark, small_folder, root)
+    fact = lk.read_dataset(spark, root, "curated/traffic_weather_incidents")
+    assert fact.schema == lk.FACT_SCHEMA.__class__(
+        [f.__class__(f.name, f.dataType, True) for f in jobs.fact(spark, small_folder).schema.fields]
+    )
+    assert sorted(map(str, fact.collect())) == sorted(map(str, jobs.fact(spark, small_folder).collect()))
+    march = fact.where("year = 2020 AND month = 3")
+    assert "PartitionFilters: [isnotnull(year" in plan_of(march) or "PartitionFilters: [isnotnull(month" in plan_of(march)
