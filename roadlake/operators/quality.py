@@ -358,9 +358,17 @@ def with_rule_names(df: DataFrame, flags: dict) -> DataFrame:
 
 
 def quarantine_rows(df: DataFrame, flags: dict) -> DataFrame:
-    """Rows breaking at least one rule, with their rule names."""
-    tagged = with_rule_names(df, flags)
-    return tagged.where(F.size("failed_rules") > 0).drop(*[c for c in tagged.columns if c.startswith("__")])
+    """Rows breaking at least one rule, with their rule names.
+
+    Rows are kept by the OR of the rule conditions (plain generated code) and
+    only the kept rows get their list of rule names.
+    """
+    conds = [F.coalesce(c, F.lit(False)) for c in flags.values()]
+    any_failed = conds[0]
+    for c in conds[1:]:
+        any_failed = any_failed | c
+    tagged = with_rule_names(df.where(any_failed), flags)
+    return tagged.drop(*[c for c in tagged.columns if c.startswith("__")])
 
 
 def rule_counts(df: DataFrame, flags: dict) -> DataFrame:
