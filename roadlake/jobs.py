@@ -9,9 +9,11 @@ its profiles, under the lake folder of :func:`roadlake.plans.lake.lake_root`
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +57,28 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
     return ds.build_fact(load_feeds(spark, folder))
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's source files, so checkpoints of other code versions are never reused."""
+    base = Path(__file__).parent
+    digest = hashlib.sha256()
+    for path in sorted(base.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(base).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, folder: str, job: str) -> str:
     """The lake sub-folder where ``job`` publishes for the feeds of ``folder``.
 
     It is keyed by the feed files' names, sizes and times, so re-landed feeds
     get a fresh folder (and fresh stream checkpoints) instead of being taken
-    as already processed.
+    as already processed, and by the library's code fingerprint.
     """
     listing = json.dumps([folder.rstrip("/"), lk.feed_files(spark, folder)])
     tag = hashlib.sha256(listing.encode()).hexdigest()[:16]
-    return os.path.join(lk.lake_root(spark), f"v{__version__}", tag, job)
+    return os.path.join(lk.lake_root(spark), f"v{__version__}-{code_fingerprint()}", tag, job)
 
 
 def _publish(spark: SparkSession, folder: str, job: str, dataset: str, df: DataFrame, profiles: dict) -> DataFrame:

@@ -4,8 +4,9 @@ Copies are suppressed across batches with a streaming ``dropDuplicates`` on
 the seven kept columns: its state (in the checkpoint; a RocksDB state store
 suits large histories) remembers every crash seen, however far apart copies
 arrive.  New crashes go to a file sink, whose log makes each batch's output
-visible exactly once, so a restart neither repeats nor loses a row.  Daily
-totals are recomputed per batch for the dates that batch touched and written
+visible exactly once, so a restart neither repeats nor loses a row.  The
+crashes are laid out by date.  Daily totals are recomputed per batch for the
+dates that batch touched, reading only those dates' partitions, and written
 per date partition, replacing those dates only.
 """
 
@@ -15,12 +16,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlake import schemas
 from roadlake.functions.columns import is_geolocated
 from roadlake.operators.datasets import PERIOD_2020, daily_incidents, incidents_in_period
 
 
+INCIDENT_SCHEMA = T.StructType(
+    [
+        T.StructField("crash_time", T.StringType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("persons_injured", T.LongType()),
+        T.StructField("persons_killed", T.LongType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
 def clean_incident_stream(collisions_stream: DataFrame, period=PERIOD_2020) -> DataFrame:
     """Streaming form of the incident cleaning: period, geolocated, deduplicated."""
     rows = incidents_in_period(collisions_stream, period).where(is_geolocated())
@@ -46,6 +61,7 @@ def start_incident_dedup_stream(
     writer = (
         clean_incident_stream(stream, period)
         .writeStream.format("parquet")
+        .partitionBy("date")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -55,14 +71,18 @@ def start_incident_dedup_stream(
 
 def current_incidents(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained incidents, read through the file sink's log (only committed batches)."""
-    return spark.read.parquet(out_dir).select(*schemas.INCIDENT_COLUMNS)
+    df = spark.read.parquet(out_dir)
+    types = {f.name: f.dataType for f in INCIDENT_SCHEMA.fields}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.INCIDENT_COLUMNS])
 
 
 def _update_daily(incidents_dir: str, daily_dir: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = batch.select("date").distinct()
-        all_rows = spark.read.parquet(incidents_dir)
+        # A batch touches at most the days of the period, so its dates are broadcast and
+        # prune the date-partitioned incidents to those days.
+        touched = F.broadcast(batch.select("date").distinct())
+        all_rows = current_incidents(spark, incidents_dir)
         fresh = daily_incidents(all_rows.join(touched, "date", "left_semi"))
         (
             fresh.write.mode("overwrite")
@@ -86,10 +106,7 @@ def start_daily_incidents_stream(
     Each batch recomputes the totals of exactly the dates it touched from the
     whole incidents dataset, so replays and late crashes give the same totals.
     """
-    stream = spark.readStream.schema(
-        "crash_time string, borough string, latitude double, longitude double, "
-        "persons_injured bigint, persons_killed bigint, date date"
-    ).parquet(incidents_dir)
+    stream = spark.readStream.schema(INCIDENT_SCHEMA).parquet(incidents_dir)
     writer = stream.writeStream.foreachBatch(_update_daily(incidents_dir, daily_dir)).option(
         "checkpointLocation", checkpoint
     )
