@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is ever shipped whole to every task.
+# Largest lookup side that is ever shipped whole to every task, in rows and in estimated bytes.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+# Estimated in-memory bytes per value of a type (strings and nested values are guesses).
+_TYPE_BYTES = {"long": 8, "double": 8, "timestamp": 8, "int": 4, "float": 4, "date": 4, "boolean": 1}
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row of ``df`` from its schema."""
+    return sum(_TYPE_BYTES.get(f.dataType.simpleString(), 32) for f in df.schema.fields) + 16
 
 # A key holding at least this share of the large side's rows is hot and gets salted.
 HOT_KEY_SHARE = 0.01
@@ -18,11 +27,12 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None, known_max_rows: i
 
     ``known_max_rows`` is a bound that holds by construction (e.g. one row per
     day of a period) and costs nothing to check; without it the rows are
-    counted, one small job on the lookup side.
+    counted, one small job on the lookup side.  Both the rows and their
+    estimated bytes must stay within the bounds.
     """
     limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     rows = known_max_rows if known_max_rows is not None else df.count()
-    return rows <= limit
+    return rows <= limit and rows * row_bytes(df) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_small(df: DataFrame, max_rows: int | None = None, known_max_rows: int | None = None) -> DataFrame:

@@ -121,6 +121,7 @@ def test_nearby_incidents_match_brute_force(spark, odd_folder):
 
 
 def test_rolling_window_edges(spark):
+    # Made-up daily totals at the edges of the period.
     daily = spark.createDataFrame(
         [(dt.date(2020, 1, 1), 7), (dt.date(2020, 1, 3), 14), (dt.date(2020, 12, 31), 1)],
         "date date, total_incidents long",
@@ -194,6 +195,14 @@ def _split_pages(spark, src: str, dst: str, n: int, schema):
     return pages
 
 
+def test_broadcast_bound_counts_bytes(spark):
+    from roadlake.operators import joins
+
+    wide = spark.createDataFrame([("x" * 10,)], "s string")
+    assert joins.fits_broadcast(wide, known_max_rows=1000)
+    assert not joins.fits_broadcast(wide, known_max_rows=joins.MAX_BROADCAST_BYTES // 40)
+
+
 def test_hourly_stream_restart_counts_each_row_once(spark, odd_folder, scratch_dir):
     pages_all = os.path.join(scratch_dir, "all")
     pages = _split_pages(spark, os.path.join(odd_folder, "lane_counts.parquet"), pages_all, 4, LANE_COUNTS)

@@ -1,4 +1,7 @@
-"""A golden example small enough to check by hand, and one test per semantic trap."""
+"""A golden example small enough to check by hand, and one test per semantic trap.
+
+Every input row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
