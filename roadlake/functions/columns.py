@@ -45,6 +45,23 @@ def crash_day(c: ColumnLike) -> Column:
     return F.when(head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def crash_date_text_range(c: ColumnLike, start, end) -> Column:
+    """A plain string range on the raw crash date text that every crash day in [start, end] satisfies.
+
+    ISO date text sorts like the dates, so the range is implied by the exact
+    crash-day test; as a simple comparison on a stored column it reaches the
+    Parquet scan and skips row groups of other periods.
+    """
+    import datetime as dt
+
+    c = _col(c)
+    cond = c >= F.lit(start.isoformat())
+    if end < dt.date.max:
+        # Any text starting with the last day sorts before the next day's text, whatever follows.
+        cond = cond & (c < F.lit((end + dt.timedelta(days=1)).isoformat()))
+    return cond
+
+
 def crash_hour(c: ColumnLike) -> Column:
     """Hour of an ``H:MM`` or ``HH:MM`` time text (hour 0..23, minute 0..59), else NULL."""
     c = _col(c)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadlake import schemas
 from roadlake.functions.columns import (
+    crash_date_text_range,
     crash_day,
     date_from_parts,
     expand_year,
@@ -141,6 +142,7 @@ def incidents_in_period(collisions: DataFrame, period=PERIOD_2020) -> DataFrame:
     """Crash reports of the period, projected and renamed, before any filter on position."""
     start, end = normalize_period(period)
     day = crash_day("crash_date")
+    collisions = collisions.where(crash_date_text_range("crash_date", start, end))
     return collisions.select(
         "crash_time",
         "borough",

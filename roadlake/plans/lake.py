@@ -233,11 +233,13 @@ def extract_traffic_feed(lane_counts: DataFrame, state_cd: int = 36) -> DataFram
 
 def extract_collision_feed(collisions: DataFrame, period=ds.PERIOD_2020) -> DataFrame:
     """Raw incidents: collision rows whose crash day lies in the period, unchanged."""
-    from roadlake.functions.columns import crash_day
+    from roadlake.functions.columns import crash_date_text_range, crash_day
 
     start, end = ds.normalize_period(period)
     rows = bind_by_name(collisions, schemas.COLLISIONS)
-    return rows.where(crash_day("crash_date").between(F.lit(start), F.lit(end)))
+    return rows.where(
+        crash_date_text_range("crash_date", start, end) & crash_day("crash_date").between(F.lit(start), F.lit(end))
+    )
 
 
 def extract_weather_feed(payloads: DataFrame, location_id: int = 1) -> DataFrame:

@@ -222,3 +222,17 @@ def test_recommended_conf_sizes_partitions():
     conf = recommended_conf(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // PARTITION_BYTES
     assert recommended_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_crash_text_range_keeps_every_day_of_the_period(spark):
+    from roadlake.functions.columns import crash_date_text_range
+
+    # Made-up crash date texts around the period's edges.
+    texts = ["2019-12-31T23:59:59.000", "2020-01-01", "2020-01-01T00:00:00.000", "2020-12-31T23:59:59.999",
+             "2020-12-31\U0001F600", "2021-01-01T00:00:00.000", "junk"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    start, end = dt.date(2020, 1, 1), dt.date(2020, 12, 31)
+    kept = [r[0] for r in df.where(crash_date_text_range("s", start, end)).collect()]
+    assert kept == texts[1:5]
+    exact = [r[0] for r in df.where(crash_day("s").between(start, end)).collect()]
+    assert set(exact) <= set(kept)

@@ -77,3 +77,8 @@ def test_slicers_reach_the_scan(spark, small_folder):
 def test_top_k_is_one_ordered_take(spark, small_folder):
     plan = plan_of(jobs.incident_hotspots(spark, small_folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_collision_period_reaches_the_scan(spark, small_folder):
+    plan = plan_of(jobs.clean_incident_rows(spark, small_folder))
+    assert "GreaterThanOrEqual(crash_date,2020-01-01)" in plan
