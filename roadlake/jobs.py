@@ -33,22 +33,27 @@ from roadlake.streaming import traffic as stra
 
 
 def traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed hourly traffic of the feeds in ``folder``."""
     return ds.hourly_traffic(read_feed_table(spark, folder, "lane_counts"))
 
 
 def registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed station registry (NY) of the feeds in ``folder``."""
     return ds.station_registry(read_feed_table(spark, folder, "count_stations"))
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed daily weather of the feeds in ``folder``."""
     return ds.daily_weather(read_feed_table(spark, folder, "weather_days"))
 
 
 def clean_incident_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, geolocated, deduplicated 2020 crashes of the feeds in ``folder``."""
     return ds.incident_points(read_feed_table(spark, folder, "collisions"))
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """City-wide daily crash totals of the feeds in ``folder``."""
     return ds.daily_incidents(clean_incident_rows(spark, folder))
 
 
@@ -98,6 +103,7 @@ def _profiled(df: DataFrame):
 
 
 def _write_profiles(spark: SparkSession, root: str, columns: list, obs: Observation) -> None:
+    """Write the NULL profile and integrity summary gathered by ``obs``."""
     nulls, summary = quality.profiles_from_metrics(spark, columns, obs.get)
     nulls.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "null_profile"))
     summary.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "integrity"))
@@ -272,6 +278,7 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dedup_stream(spark: SparkSession, folder: str, job: str) -> dict:
+    """Run the crash deduplication stream of ``job`` until the landed pages are consumed."""
     paths = sinc.stream_paths(workspace(spark, folder, job))
     q = sinc.start_incident_dedup_stream(
         spark, feed_stream_path(folder, "collisions"), paths["incidents"], paths["incidents_checkpoint"]
@@ -386,18 +393,22 @@ def validate_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic with the weekday (1 = Sunday) and its name derived from the date."""
     return features.calendar_features(traffic(spark, folder))
 
 
 def snow_day_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weather day marked as a snow day when snowfall exceeds 0 cm."""
     return features.snow_day_flag(weather(spark, folder))
 
 
 def precipitation_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weather day with its precipitation class (none, light, moderate, heavy, unknown)."""
     return features.precipitation_classes(weather(spark, folder))
 
 
 def daily_station_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume and reported hours per station."""
     return features.daily_station_volume(traffic(spark, folder))
 
 
@@ -405,38 +416,47 @@ def daily_station_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_volume(spark, folder):
+    """Total vehicle volume counted in the fact."""
     return measures.total_volume(fact(spark, folder))
 
 
 def days_analyzed(spark, folder):
+    """Number of distinct days in the fact."""
     return measures.days_analyzed(fact(spark, folder))
 
 
 def avg_daily_volume(spark, folder):
+    """Average volume per day and per station-day."""
     return measures.avg_daily_volume(fact(spark, folder))
 
 
 def avg_hourly_volume(spark, folder):
+    """Average volume per reported station-hour."""
     return measures.avg_hourly_volume(fact(spark, folder))
 
 
 def avg_incidents_per_day(spark, folder):
+    """Average city-wide crashes per analysed day, each day's total counted once."""
     return measures.avg_incidents_per_day(fact(spark, folder))
 
 
 def headline_measures(spark, folder):
+    """The dashboard's five headline measures in one row."""
     return measures.headline_measures(fact(spark, folder))
 
 
 def volume_by_hour(spark, folder):
+    """Traffic measures per hour of the day."""
     return measures.volume_by_hour(fact(spark, folder))
 
 
 def volume_by_weekday(spark, folder):
+    """Traffic and crash measures per weekday derived from the date."""
     return measures.volume_by_weekday(fact(spark, folder))
 
 
 def volume_by_weather(spark, folder):
+    """Traffic and crash measures per precipitation class of the day."""
     return measures.volume_by_weather(fact(spark, folder))
 
 
@@ -451,26 +471,32 @@ def volume_by_temperature_band(spark, folder):
 
 
 def volume_by_area_class(spark, folder):
+    """Traffic measures for urban, rural and unknown stations."""
     return measures.volume_by_area_class(fact(spark, folder))
 
 
 def station_volume_map(spark, folder):
+    """Traffic measures per station position, behind the volume map."""
     return measures.station_volume_map(fact(spark, folder))
 
 
 def volume_by_month(spark, folder):
+    """Traffic and crash measures per calendar month."""
     return measures.volume_by_month(fact(spark, folder))
 
 
 def weekday_hour_heatmap(spark, folder):
+    """Volume per weekday and hour of the day."""
     return measures.weekday_hour_heatmap(fact(spark, folder))
 
 
 def slice_fact(spark, folder):
+    """Headline measures of the default dashboard slice (spring mornings, dry days, the city box)."""
     return measures.slice_fact(fact(spark, folder))
 
 
 def segment_measures(spark, folder):
+    """Headline measures per area and weather class with subtotals and a grand total."""
     return measures.segment_measures(fact(spark, folder))
 
 
@@ -478,34 +504,42 @@ def segment_measures(spark, folder):
 
 
 def incident_density(spark, folder):
+    """Crashes, injured and killed per grid cell of 0.01 degree."""
     return incidents.incident_density(clean_incident_rows(spark, folder))
 
 
 def incident_hotspots(spark, folder):
+    """The ten grid cells with most crashes."""
     return incidents.incident_hotspots(incident_density(spark, folder), 10)
 
 
 def borough_hotspots(spark, folder):
+    """The ten grid cells with most crashes in each borough."""
     return incidents.borough_hotspots(clean_incident_rows(spark, folder), 10)
 
 
 def incidents_by_hour(spark, folder):
+    """Crashes and casualties per hour of the crash time."""
     return incidents.incidents_by_hour(clean_incident_rows(spark, folder))
 
 
 def incidents_by_borough_month(spark, folder):
+    """Crashes and casualties per borough and month."""
     return incidents.incidents_by_borough_month(clean_incident_rows(spark, folder))
 
 
 def casualty_summary(spark, folder):
+    """Crashes, casualties and injured per crash for each borough."""
     return incidents.casualty_summary(clean_incident_rows(spark, folder))
 
 
 def rolling_incidents_7d(spark, folder):
+    """Seven-day trailing mean of daily crashes over 2020."""
     return incidents.rolling_incidents_7d(daily_totals(spark, folder))
 
 
 def incident_rate_by_weather(spark, folder):
+    """Average crashes per day for each precipitation class over every day of 2020."""
     return incidents.incident_rate_by_weather(daily_totals(spark, folder), weather(spark, folder))
 
 
@@ -515,6 +549,7 @@ def incidents_by_weekday(spark, folder):
 
 
 def hourly_incident_ratio(spark, folder):
+    """Crashes per million counted vehicles for each hour of the day."""
     return incidents.hourly_incident_ratio(incidents_by_hour(spark, folder), volume_by_hour(spark, folder))
 
 
@@ -522,34 +557,42 @@ def hourly_incident_ratio(spark, folder):
 
 
 def congestion_index(spark, folder):
+    """Each station's mean hourly volume over its overall mean, per hour of the day."""
     return stations.congestion_index(fact(spark, folder))
 
 
 def peak_hour_per_station(spark, folder):
+    """Each station's busiest hour of the day by mean volume."""
     return stations.peak_hour_per_station(congestion_index(spark, folder))
 
 
 def top_stations_by_volume(spark, folder):
+    """The twenty stations with most counted volume."""
     return stations.top_stations_by_volume(fact(spark, folder), 20)
 
 
 def weekly_volume_change(spark, folder):
+    """Weekly volume per station and its change against the previous reported week."""
     return stations.weekly_volume_change(daily_station_volume(spark, folder))
 
 
 def station_hour_profile(spark, folder):
+    """Mean volume per station and hour, separately for weekdays and weekends."""
     return stations.station_hour_profile(fact(spark, folder))
 
 
 def snow_day_station_change(spark, folder):
+    """Per station, mean daily volume on snow days against days without snow."""
     return stations.snow_day_station_change(fact(spark, folder))
 
 
 def incident_impact(spark, folder):
+    """Per day: counted traffic, crash totals and crashes per million vehicles."""
     return stations.incident_impact(fact(spark, folder))
 
 
 def weather_traffic_daily(spark, folder):
+    """Per day: counted volume beside that day's weather values."""
     return stations.weather_traffic_daily(fact(spark, folder))
 
 
@@ -557,6 +600,7 @@ def weather_traffic_daily(spark, folder):
 
 
 def nearest_weather_location(spark, folder):
+    """Each geolocated station position's nearest weather location."""
     positions = geo.station_positions(registry(spark, folder))
     return geo.nearest_weather_location(positions, read_feed_table(spark, folder, "weather_payloads"))
 
@@ -572,11 +616,13 @@ def build_regional_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_nearby_incidents(spark, folder):
+    """Crashes within 1 km of each geolocated station position."""
     positions = geo.station_positions(registry(spark, folder))
     return geo.station_nearby_incidents(positions, clean_incident_rows(spark, folder), 1000.0)
 
 
 def hotspot_components(spark, folder):
+    """Connected areas of busy crash cells (at least 20 crashes)."""
     return geo.hotspot_components(incident_density(spark, folder), 20)
 
 
@@ -584,14 +630,17 @@ def hotspot_components(spark, folder):
 
 
 def approx_distinct_stations_per_day(spark, folder):
+    """Approximate number of reporting stations per day."""
     return approx.approx_distinct_stations_per_day(traffic(spark, folder))
 
 
 def approx_volume_quantiles(spark, folder):
+    """Approximate median, 90th and 99th percentile of station-hour volume per hour."""
     return approx.approx_volume_quantiles(traffic(spark, folder))
 
 
 def approx_hotspot_heavy_hitters(spark, folder):
+    """Grid cells holding at least one percent of all crashes."""
     return approx.approx_hotspot_heavy_hitters(incident_density(spark, folder))
 
 
@@ -599,19 +648,23 @@ def approx_hotspot_heavy_hitters(spark, folder):
 
 
 def snow_effect_regression(spark, folder):
+    """Least-squares snow-day effect on citywide daily volume, controlling for weekday."""
     return models.snow_effect_regression(fact(spark, folder))
 
 
 def volume_anomalies(spark, folder):
+    """Complete station-days more than three deviations from the station's weekday mean."""
     return models.volume_anomalies(daily_station_volume(spark, folder))
 
 
 def incident_risk_model(spark, folder):
+    """Crash-count model of 2020 days from weather and calendar, flagging risky days."""
     feats = models.daily_crash_features(daily_totals(spark, folder), weather(spark, folder), quality.calendar(spark))
     return models.incident_risk_model(feats)
 
 
 def daily_volume_forecast(spark, folder):
+    """Forecast of each station's daily volume for the last two weeks from the earlier days."""
     return models.daily_volume_forecast(daily_station_volume(spark, folder), weather(spark, folder))
 
 
