@@ -34,13 +34,11 @@ def daily_rollup(fact: DataFrame, by: list) -> DataFrame:
         F.count(F.lit(1)).alias("day_rows"),
         F.count("veh_count").alias("day_counted_rows"),
         F.max("total_incidents").alias("day_incidents"),
-        F.max("total_injured").alias("day_injured"),
-        F.max("total_killed").alias("day_killed"),
     )
 
 
 def measures(fact: DataFrame, by: list | tuple = (), with_incidents: bool = True) -> DataFrame:
-    """Headline measures per group ``by`` (column names or expressions).
+    """Headline measures per group ``by`` (column names of ``fact``).
 
     Output: the group columns, station_hours, total_volume, days,
     avg_daily_volume, avg_hourly_volume and, with incidents, incidents and
@@ -50,8 +48,6 @@ def measures(fact: DataFrame, by: list | tuple = (), with_incidents: bool = True
     """
     by = list(by)
     daily = daily_rollup(fact, by)
-    group_names = [c for c in daily.columns if c not in {
-        "date", "day_volume", "day_rows", "day_counted_rows", "day_incidents", "day_injured", "day_killed"}]
     aggs = [
         F.sum("day_rows").alias("station_hours"),
         F.sum("day_volume").alias("total_volume"),
@@ -60,7 +56,7 @@ def measures(fact: DataFrame, by: list | tuple = (), with_incidents: bool = True
     ]
     if with_incidents:
         aggs.append(F.sum(F.when(F.col("date").isNotNull(), F.coalesce("day_incidents", F.lit(0)))).alias("incidents"))
-    out = daily.groupBy(*group_names).agg(*aggs)
+    out = daily.groupBy(*by).agg(*aggs)
     out = out.withColumn("avg_daily_volume", _ratio(F.col("total_volume"), F.col("days"))).withColumn(
         "avg_hourly_volume", _ratio(F.col("total_volume"), F.col("counted_rows"))
     )
