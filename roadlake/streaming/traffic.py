@@ -52,10 +52,7 @@ def start_hourly_traffic_stream(
     return writer.start()
 
 
-def current_hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained hourly traffic: all partial sums added per station-hour, with the date."""
-    partials = spark.read.parquet(os.path.join(out_dir, "partials")).drop("batch_id")
-    summed = partials.groupBy(*schemas.TRAFFIC_KEYS).agg(F.sum("veh_count").alias("veh_count"))
+def _with_date(summed: DataFrame) -> DataFrame:
     return summed.select(
         "station_id",
         "rural_urban",
@@ -70,7 +67,52 @@ def current_hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def compact_hourly_traffic(spark: SparkSession, out_dir: str, compacted_dir: str) -> DataFrame:
-    """Fold all partials into one dataset (run while the stream is stopped)."""
-    current_hourly_traffic(spark, out_dir).write.mode("overwrite").parquet(compacted_dir)
-    return spark.read.parquet(compacted_dir)
+def _base_pointer(out_dir: str) -> str:
+    return os.path.join(out_dir, "_base.json")
+
+
+def _partial_sums(spark: SparkSession, out_dir: str, through: int | None = None) -> DataFrame:
+    """The base plus the partial sums of later batches (up to batch ``through`` when given)."""
+    import json
+
+    from roadlake.plans.lake import read_small_file
+
+    partials = spark.read.parquet(os.path.join(out_dir, "partials"))
+    if through is not None:
+        partials = partials.where(F.col("batch_id") <= F.lit(through))
+    text = read_small_file(spark, _base_pointer(out_dir))
+    if not text:
+        return partials.drop("batch_id")
+    upto = json.loads(text)["upto"]
+    recent = partials.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    base = spark.read.parquet(os.path.join(out_dir, "base", f"upto={upto}"))
+    return base.unionByName(recent)
+
+
+def current_hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained hourly traffic: base and newer partial sums added per station-hour, with the date."""
+    summed = _partial_sums(spark, out_dir).groupBy(*schemas.TRAFFIC_KEYS).agg(F.sum("veh_count").alias("veh_count"))
+    return _with_date(summed)
+
+
+def compact_hourly_traffic(spark: SparkSession, out_dir: str) -> int:
+    """Fold every committed partial into a new base, so later reads skip the folded batches.
+
+    The base is written to a new folder named after the last folded batch and
+    only then published by the pointer file, so a reader sees either the old
+    or the new base, never a half-written one.  Nothing is deleted.  Returns
+    the last folded batch id.
+    """
+    import json
+
+    from roadlake.plans.lake import write_small_file
+
+    partials = spark.read.parquet(os.path.join(out_dir, "partials"))
+    upto = partials.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    # Only batches committed before this point are folded; later ones stay partials.
+    folded = _partial_sums(spark, out_dir, through=upto).groupBy(*schemas.TRAFFIC_KEYS).agg(F.sum("veh_count").alias("veh_count"))
+    folded.write.mode("overwrite").parquet(os.path.join(out_dir, "base", f"upto={upto}"))
+    write_small_file(spark, _base_pointer(out_dir), json.dumps({"upto": int(upto)}))
+    return int(upto)

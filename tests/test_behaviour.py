@@ -212,12 +212,15 @@ def test_hourly_stream_restart_counts_each_row_once(spark, odd_folder, scratch_d
     for p in pages[:2]:
         shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
     stra.start_hourly_traffic_stream(spark, landing, out, cp).awaitTermination()
+    assert stra.compact_hourly_traffic(spark, out) >= 0
     for p in pages[2:]:
         shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
     stra.start_hourly_traffic_stream(spark, landing, out, cp).awaitTermination()
     stra.start_hourly_traffic_stream(spark, landing, out, cp).awaitTermination()
     expected = duck(odd_folder).execute(compose("clean_traffic")).fetchall()
     assert_same_rows(rows_of_spark(stra.current_hourly_traffic(spark, out)), expected)
+    stra.compact_hourly_traffic(spark, out)
+    assert_same_rows(rows_of_spark(stra.current_hourly_traffic(spark, out)), expected)
 
 
 def test_incident_streams_restart_and_dedup_across_batches(spark, odd_folder, scratch_dir):
