@@ -96,6 +96,12 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the session's file system."""
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def null_cells_expr(df: DataFrame):
     nulls = [F.col(f"`{c}`").isNull().cast("long") for c in df.columns]
     return sum(nulls[1:], nulls[0]) if nulls else F.lit(0)

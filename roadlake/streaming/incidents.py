@@ -42,6 +42,38 @@ def clean_incident_stream(collisions_stream: DataFrame, period=PERIOD_2020) -> D
     return rows.dropDuplicates(list(schemas.INCIDENT_COLUMNS))
 
 
+def _append_unseen(out_dir: str):
+    """foreachBatch writer that keeps only crashes absent from earlier batches."""
+    key = list(schemas.INCIDENT_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from roadlake.plans.lake import path_exists
+
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(key).withColumn("__h", F.xxhash64(*key))
+        if path_exists(spark, out_dir):
+            dates = F.broadcast(fresh.select("date").distinct())
+            earlier = (
+                spark.read.parquet(out_dir)
+                .where(F.col("batch_id") < F.lit(batch_id))
+                .join(dates, "date", "left_semi")
+                .select(*[F.col(c).alias(f"h_{c}") for c in key])
+                .withColumn("h___h", F.xxhash64(*[F.col(f"h_{c}") for c in key]))
+            )
+            same = [F.col("date") == F.col("h_date"), F.col("__h") == F.col("h___h")] + [
+                F.col(c).eqNullSafe(F.col(f"h_{c}")) for c in key if c != "date"
+            ]
+            fresh = fresh.join(earlier, same, "left_anti")
+        (
+            fresh.drop("__h")
+            .write.mode("overwrite")
+            .partitionBy("date")
+            .parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        )
+
+    return write
+
+
 def start_incident_dedup_stream(
     spark: SparkSession,
     pages: str,
@@ -50,8 +82,30 @@ def start_incident_dedup_stream(
     period=PERIOD_2020,
     pages_per_batch: int = 1,
     trigger: dict | None = None,
+    dedup: str = "state",
 ):
-    """Stream landed collision pages into the deduplicated incidents dataset at ``out_dir``."""
+    """Stream landed collision pages into the deduplicated incidents dataset at ``out_dir``.
+
+    ``dedup="state"`` suppresses copies with a streaming ``dropDuplicates``
+    (state grows with the distinct crashes).  ``dedup="table"`` keeps no
+    state: each batch drops the crashes already written by earlier batches,
+    found by an anti-join against the date-partitioned dataset pruned to the
+    batch's dates (equi-joined on a row hash, confirmed column by column with
+    NULLs equal), and writes its new crashes to its own ``batch_id`` folder,
+    replacing it on a replay, so a restart neither repeats nor loses a row.
+    """
+    if dedup == "table":
+        stream = (
+            spark.readStream.schema(schemas.COLLISIONS)
+            .option("maxFilesPerTrigger", pages_per_batch)
+            .option("recursiveFileLookup", "true")
+            .parquet(pages)
+        )
+        rows = incidents_in_period(stream, period).where(is_geolocated())
+        writer = rows.writeStream.foreachBatch(_append_unseen(out_dir)).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    if dedup != "state":
+        raise ValueError(f"unknown dedup mode {dedup!r}")
     stream = (
         spark.readStream.schema(schemas.COLLISIONS)
         .option("maxFilesPerTrigger", pages_per_batch)
@@ -70,7 +124,8 @@ def start_incident_dedup_stream(
 
 
 def current_incidents(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained incidents, read through the file sink's log (only committed batches)."""
+    """The maintained incidents, read through the file sink's log (only committed batches);
+    batch folders of the table mode are read whole."""
     df = spark.read.parquet(out_dir)
     types = {f.name: f.dataType for f in INCIDENT_SCHEMA.fields}
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.INCIDENT_COLUMNS])

@@ -223,7 +223,8 @@ def test_hourly_stream_restart_counts_each_row_once(spark, odd_folder, scratch_d
     assert_same_rows(rows_of_spark(stra.current_hourly_traffic(spark, out)), expected)
 
 
-def test_incident_streams_restart_and_dedup_across_batches(spark, odd_folder, scratch_dir):
+@pytest.mark.parametrize("dedup", ["state", "table"])
+def test_incident_streams_restart_and_dedup_across_batches(spark, odd_folder, scratch_dir, dedup):
     pages = _split_pages(spark, os.path.join(odd_folder, "collisions.parquet"), os.path.join(scratch_dir, "all"), 3,
                          COLLISIONS)
     landing = os.path.join(scratch_dir, "landing")
@@ -231,13 +232,17 @@ def test_incident_streams_restart_and_dedup_across_batches(spark, odd_folder, sc
     paths = sinc.stream_paths(os.path.join(scratch_dir, "s"))
     for i, p in enumerate(pages):
         shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
-        sinc.start_incident_dedup_stream(spark, landing, paths["incidents"], paths["incidents_checkpoint"]).awaitTermination()
-        sinc.start_daily_incidents_stream(spark, paths["incidents"], paths["daily"], paths["daily_checkpoint"]).awaitTermination()
+        sinc.start_incident_dedup_stream(spark, landing, paths["incidents"], paths["incidents_checkpoint"],
+                                         dedup=dedup).awaitTermination()
+        if dedup == "state":
+            sinc.start_daily_incidents_stream(spark, paths["incidents"], paths["daily"],
+                                              paths["daily_checkpoint"]).awaitTermination()
     con = duck(odd_folder)
     assert_same_rows(rows_of_spark(sinc.current_incidents(spark, paths["incidents"])),
                      con.execute(compose("clean_incidents")).fetchall())
-    assert_same_rows(rows_of_spark(sinc.current_daily_incidents(spark, paths["daily"])),
-                     con.execute(compose("daily_incidents")).fetchall())
+    if dedup == "state":
+        assert_same_rows(rows_of_spark(sinc.current_daily_incidents(spark, paths["daily"])),
+                         con.execute(compose("daily_incidents")).fetchall())
 
 
 @pytest.mark.parametrize("stop_at", [4, 6, 12])
@@ -434,3 +439,27 @@ def test_lake_fact_keeps_its_schema_and_prunes_months(spark, small_folder, scrat
     assert sorted(map(str, fact.collect())) == sorted(map(str, jobs.fact(spark, small_folder).collect()))
     march = fact.where("year = 2020 AND month = 3")
     assert "PartitionFilters: [isnotnull(year" in plan_of(march) or "PartitionFilters: [isnotnull(month" in plan_of(march)
+
+
+def test_table_dedup_batch_replay_is_idempotent(spark, scratch_dir):
+    import datetime as dt
+
+    from roadlake.streaming.incidents import INCIDENT_SCHEMA, _append_unseen
+
+    out = os.path.join(scratch_dir, "inc")
+    write = _append_unseen(out)
+    # Made-up crash points; the second batch repeats one of the first, NULL borough included.
+    first = spark.createDataFrame(
+        [("9:05", None, 40.7, -73.9, 1, 0, dt.date(2020, 1, 2)), ("9:05", "QUEENS", 40.7, -73.9, 1, 0, dt.date(2020, 1, 2))],
+        INCIDENT_SCHEMA,
+    )
+    second = spark.createDataFrame(
+        [("9:05", None, 40.7, -73.9, 1, 0, dt.date(2020, 1, 2)), ("10:00", None, 40.7, -73.9, None, 0, dt.date(2020, 1, 3))],
+        INCIDENT_SCHEMA,
+    )
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    write(first, 0)
+    rows = sorted(map(str, sinc.current_incidents(spark, out).collect()))
+    assert len(rows) == 3
