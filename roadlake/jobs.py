@@ -123,15 +123,23 @@ def _publish_profiled(spark: SparkSession, folder: str, job: str, dataset: str,
 
 
 def extract_traffic_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Land one state's lane counts unchanged as the raw traffic dataset, with a feed summary."""
+    """Land one state's lane counts unchanged as the raw traffic dataset, with its rows, states and years."""
     raw = lk.extract_traffic_feed(read_feed_table(spark, folder, "lane_counts"))
-    return _publish(spark, folder, "extract_traffic_feed", "raw/traffic", raw, {})
+    landed = _publish(spark, folder, "extract_traffic_feed", "raw/traffic", raw, {})
+    root = workspace(spark, folder, "extract_traffic_feed")
+    quality.feed_summary(landed).write.mode("overwrite").parquet(os.path.join(root, "quality", "feed_summary"))
+    return landed
 
 
 def extract_collision_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the period's collisions unchanged as the raw incidents dataset."""
+    """Land the period's collisions unchanged as the raw incidents dataset, with its rows and years."""
     raw = lk.extract_collision_feed(read_feed_table(spark, folder, "collisions"))
-    return _publish(spark, folder, "extract_collision_feed", "raw/incidents", raw, {})
+    landed = _publish(spark, folder, "extract_collision_feed", "raw/incidents", raw, {})
+    root = workspace(spark, folder, "extract_collision_feed")
+    quality.collision_feed_summary(landed).write.mode("overwrite").parquet(
+        os.path.join(root, "quality", "feed_summary")
+    )
+    return landed
 
 
 def unpack_weather_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,6 +173,17 @@ def feed_summary(lane_counts: DataFrame) -> DataFrame:
     )
 
 
+def collision_feed_summary(collisions: DataFrame) -> DataFrame:
+    """Row count and the distinct crash-day years of a landed collision feed, as a comma list."""
+    keyed = collisions.groupBy(F.year(crash_day("crash_date")).alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    return keyed.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+        F.array_join(F.transform(F.array_sort(F.collect_set("year")), lambda x: x.cast("string")), ",").alias(
+            "years"
+        ),
+    )
+
+
 def preview(traffic: DataFrame, n: int = 5) -> DataFrame:
     """The first n processed traffic rows in chronological station order, with rank 1..n."""
     order = [F.col(c).asc_nulls_first() for c in ("station_id", "date", "hours", "rural_urban", "year", "month", "day")]

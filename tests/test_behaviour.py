@@ -463,3 +463,13 @@ def test_table_dedup_batch_replay_is_idempotent(spark, scratch_dir):
     write(first, 0)
     rows = sorted(map(str, sinc.current_incidents(spark, out).collect()))
     assert len(rows) == 3
+
+
+def test_extract_jobs_report_their_feeds(spark, small_folder):
+    landed = jobs.extract_traffic_feed(spark, small_folder)
+    root = jobs.workspace(spark, small_folder, "extract_traffic_feed")
+    summary = spark.read.parquet(os.path.join(root, "quality", "feed_summary")).first()
+    assert summary["row_count"] == landed.count() and summary["states"] == "36"
+    jobs.extract_collision_feed(spark, small_folder)
+    root = jobs.workspace(spark, small_folder, "extract_collision_feed")
+    assert spark.read.parquet(os.path.join(root, "quality", "feed_summary")).first()["years"] == "2020"
