@@ -92,10 +92,23 @@ def profiles_from_metrics(spark, columns: list[str], metrics: dict) -> tuple[Dat
     return nulls, summary
 
 
-def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal."""
+def duplicate_report(df: DataFrame, keys: list[str] | None = None, hash_first: bool = True) -> DataFrame:
+    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal.
+
+    With ``hash_first`` the rows are first counted by a 64-bit hash of the
+    keys, which shuffles 8 bytes per row instead of the whole row; only rows
+    whose hash repeats are then grouped exactly.  Equal rows always share a
+    hash, and hash collisions are removed by the exact grouping, so the
+    report is the same.
+    """
     keys = list(keys or df.columns)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+    exact = lambda rows: rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+    if not hash_first:
+        return exact(df)
+    h = F.xxhash64(*[F.col(f"`{k}`") for k in keys])
+    repeated = df.select(h.alias("__h")).groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    candidates = df.withColumn("__h", h).join(repeated.select("__h"), "__h", "left_semi").drop("__h")
+    return exact(candidates)
 
 
 def null_profile_before_after(rows: DataFrame, keep=None) -> DataFrame:
