@@ -20,3 +20,18 @@ def test_job_matches_sql(spark, request, name, which):
     cols = [d[0] for d in duck(folder).execute(compose(name)).description]
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
+
+
+@pytest.mark.parametrize("name", ["clean_traffic", "clean_incidents", "unpack_weather_series", "snow_comparison",
+                                  "validate_collisions", "validate_lane_counts", "incidents_by_hour",
+                                  "weekly_volume_change", "rolling_incidents_7d", "volume_by_month"])
+def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, odd_folder, name):
+    expected = duck(odd_folder).execute(compose(name)).fetchall()
+    old = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, odd_folder)), expected)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
