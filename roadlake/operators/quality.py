@@ -199,7 +199,9 @@ def collision_feed_summary(collisions: DataFrame) -> DataFrame:
 
 def preview(traffic: DataFrame, n: int = 5) -> DataFrame:
     """The first n processed traffic rows in chronological station order, with rank 1..n."""
-    order = [F.col(c).asc_nulls_first() for c in ("station_id", "date", "hours", "rural_urban", "year", "month", "day")]
+    # The feed's weekday columns complete the key, so ranks never depend on task order.
+    keys = ("station_id", "date", "hours", "rural_urban", "year", "month", "day", "day_of_week", "week_day")
+    order = [F.col(c).asc_nulls_first() for c in keys]
     top = traffic.orderBy(*order).limit(n)
     # The window runs over at most n rows, after the limit.
     w = Window.orderBy(*order)
