@@ -77,7 +77,8 @@ def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, sim
             linked = other != nodes
             yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(other[linked])], ["a", "b"])
 
-    ordered = together.repartition("bucket").sortWithinPartitions("bucket")
+    # In order of the nodes, a group's links lead to its smallest ones in every bucket, so few of them differ.
+    ordered = together.repartition("bucket").sortWithinPartitions("bucket", "node")
     return map_batches(ordered, compare, "a long, b long").distinct()
 
 
@@ -117,7 +118,7 @@ def _compare_groups(members: DataFrame, prepare: Prepare, similar: Similar, bloc
                 [pa.array(nodes), pa.array(nodes[roots]), pa.array(linked)], ["node", "root", "linked"]
             )
 
-    ordered = placed.repartition("cell").sortWithinPartitions("cell")
+    ordered = placed.repartition("cell").sortWithinPartitions("cell", "node")
     return map_batches(ordered, compare, "node long, root long, linked long")
 
 
