@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 END = np.array([1], "<u4").tobytes()
 # Words remembered by one Python process, about 200 bytes each.
 REMEMBERED = 1_000_000
+# Texts that are split into words at once; the words take far more memory than the texts.
+TOGETHER = 256
 
 
 class WordTokenizer:
@@ -65,6 +67,9 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a NULL text has none."""
+        return [ids for i in range(0, len(texts), TOGETHER) for ids in self._encode(texts[i : i + TOGETHER])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [((text or "").replace("\n", " \n" if self.spaced else " ")).split(" ") for text in texts]
         if len(self._known) > REMEMBERED:
             self._known = {}
