@@ -38,6 +38,11 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def batch_limit(pages_per_batch: int | None) -> dict[str, int]:
+    """Stream reader options for at most so many page files in a batch; None takes all that have landed."""
+    return {} if pages_per_batch is None else {"maxFilesPerTrigger": pages_per_batch}
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder; with a schema, bind its columns by name."""
     reader = spark.read.options(**STRICT_READ)

@@ -132,7 +132,7 @@ def read_paged_feed(spark, url: str, schema: T.StructType, rows: int, order: str
 
 
 def read_traffic_pages(spark, url: str, rows: int, state_cd: int = 36, page_size: int = DEFAULT_PAGE_SIZE,
-                       order: str = "station_id,year,month,day,hours,direction,lane"):
+                       order: str = "station_id,year,month,day,hours,direction,lane,:id"):
     """One state's lane-count pages; the state filter is applied by the feed's server."""
     from roadlake.schemas import LANE_COUNTS
 
@@ -141,7 +141,7 @@ def read_traffic_pages(spark, url: str, rows: int, state_cd: int = 36, page_size
 
 
 def read_incident_pages(spark, url: str, rows: int, start: str = "2020-01-01", end: str = "2020-12-31",
-                        page_size: int = DEFAULT_PAGE_SIZE, order: str = "crash_date,collision_id"):
+                        page_size: int = DEFAULT_PAGE_SIZE, order: str = "crash_date,collision_id,:id"):
     """Collision pages of an inclusive date range; the whole last day is kept."""
     import datetime as dt
 

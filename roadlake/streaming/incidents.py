@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from roadlake import schemas
 from roadlake.functions.columns import is_geolocated
 from roadlake.operators.datasets import PERIOD_2020, daily_incidents, incidents_in_period
+from roadlake.sources.feeds import batch_limit
 
 
 INCIDENT_SCHEMA = T.StructType(
@@ -80,7 +81,7 @@ def start_incident_dedup_stream(
     out_dir: str,
     checkpoint: str,
     period=PERIOD_2020,
-    pages_per_batch: int = 1,
+    pages_per_batch: int | None = None,
     trigger: dict | None = None,
     dedup: str = "state",
 ):
@@ -97,7 +98,7 @@ def start_incident_dedup_stream(
     if dedup == "table":
         stream = (
             spark.readStream.schema(schemas.COLLISIONS)
-            .option("maxFilesPerTrigger", pages_per_batch)
+            .options(**batch_limit(pages_per_batch))
             .option("recursiveFileLookup", "true")
             .parquet(pages)
         )
@@ -108,7 +109,7 @@ def start_incident_dedup_stream(
         raise ValueError(f"unknown dedup mode {dedup!r}")
     stream = (
         spark.readStream.schema(schemas.COLLISIONS)
-        .option("maxFilesPerTrigger", pages_per_batch)
+        .options(**batch_limit(pages_per_batch))
         .option("recursiveFileLookup", "true")
         .parquet(pages)
     )

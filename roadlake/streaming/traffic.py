@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roadlake import schemas
 from roadlake.functions.columns import date_from_parts
 from roadlake.operators.datasets import hourly_traffic
+from roadlake.sources.feeds import batch_limit
 
 
 def _write_partials(out_dir: str, state_cd: int):
@@ -35,13 +36,13 @@ def start_hourly_traffic_stream(
     out_dir: str,
     checkpoint: str,
     state_cd: int = 36,
-    pages_per_batch: int = 1,
+    pages_per_batch: int | None = None,
     trigger: dict | None = None,
 ):
     """Start the stream over landed Parquet pages in ``pages``; returns the StreamingQuery."""
     stream = (
         spark.readStream.schema(schemas.LANE_COUNTS)
-        .option("maxFilesPerTrigger", pages_per_batch)
+        .options(**batch_limit(pages_per_batch))
         .option("recursiveFileLookup", "true")
         .parquet(pages)
     )

@@ -293,7 +293,6 @@ def test_fact_export_is_one_ordered_csv_file(spark, small_folder, scratch_dir):
             keys.append(tuple((0, "") if parts[i] == "" else (1, parts[i]) for i in (1, 0, 10)))
     assert header == list(lk.FACT_SCHEMA.fieldNames())
     num = [(k[0], (k[0][0], int(k[0][1]) if k[0][1] else 0), k[1], (k[2][0], int(k[2][1]) if k[2][1] else 0)) for k in keys]
-    assert [(a[1], b, c) for a, b, c in [(n[0], n[2], n[3]) for n in num]] or True
     ordered = [(n[1], n[2], n[3]) for n in num]
     assert ordered == sorted(ordered)
     fact = jobs.fact(spark, small_folder)
@@ -345,7 +344,7 @@ def test_workspace_changes_when_feeds_change(spark, small_folder, scratch_dir):
     copy = os.path.join(scratch_dir, "feeds")
     os.makedirs(copy)
     for name in lk.FEED_NAMES:
-        shutil.copy(os.path.join(small_folder, f"{name}.parquet"), copy)
+        shutil.copyfile(os.path.join(small_folder, f"{name}.parquet"), os.path.join(copy, f"{name}.parquet"))
     before = jobs.workspace(spark, copy, "x")
     with open(os.path.join(copy, "weather_days.parquet"), "ab") as fh:
         fh.write(b"\0")
