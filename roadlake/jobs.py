@@ -86,6 +86,16 @@ def workspace(spark: SparkSession, folder: str, job: str) -> str:
     return os.path.join(lk.lake_root(spark), f"v{__version__}-{code_fingerprint()}", tag, job)
 
 
+def ongoing_workspace(spark: SparkSession, folder: str, job: str) -> str:
+    """The lake sub-folder of a job that goes on from where its last run ended.
+
+    It depends on the place of the feeds alone, so a run after new pages have
+    landed meets the progress and the datasets of the runs before.
+    """
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(lk.lake_root(spark), f"v{__version__}", tag, job)
+
+
 def _publish(spark: SparkSession, folder: str, job: str, dataset: str, df: DataFrame, profiles: dict) -> DataFrame:
     """Write ``df`` and its profiles under the job's workspace; return the dataset read back."""
     root = workspace(spark, folder, job)
@@ -262,12 +272,12 @@ def build_lake(spark: SparkSession, folder: str) -> DataFrame:
 def resume_lake_build(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the lake left by an earlier run in this job's folder, rebuilding only missing or
     incomplete datasets; with nothing left over it builds the whole lake."""
-    return lk.build_lake(spark, folder, workspace(spark, folder, "resume_lake_build"), resume=True)
+    return lk.build_lake(spark, folder, workspace(spark, folder, "build_lake"), resume=True)
 
 
 def refresh_traffic_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly traffic partitioned by year and month, the whole feed as one batch over an empty dataset."""
-    root = workspace(spark, folder, "refresh_traffic_partitions")
+    """Hourly traffic partitioned by year and month, the whole feed as one batch over the months already there."""
+    root = ongoing_workspace(spark, folder, "refresh_traffic_partitions")
     path = os.path.join(root, "processed", "traffic_by_month")
     return lk.refresh_traffic_partitions(read_feed_table(spark, folder, "lane_counts"), path)
 
@@ -277,7 +287,7 @@ def refresh_traffic_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly station volumes maintained by a stream over the landed lane-count pages."""
-    root = workspace(spark, folder, "stream_hourly_traffic")
+    root = ongoing_workspace(spark, folder, "stream_hourly_traffic")
     q = stra.start_hourly_traffic_stream(
         spark, feed_stream_path(folder, "lane_counts"), os.path.join(root, "out"), os.path.join(root, "checkpoint")
     )
@@ -287,7 +297,7 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dedup_stream(spark: SparkSession, folder: str, job: str) -> dict:
     """Run the crash deduplication stream of ``job`` until the landed pages are consumed."""
-    paths = sinc.stream_paths(workspace(spark, folder, job))
+    paths = sinc.stream_paths(ongoing_workspace(spark, folder, job))
     q = sinc.start_incident_dedup_stream(
         spark, feed_stream_path(folder, "collisions"), paths["incidents"], paths["incidents_checkpoint"]
     )
@@ -314,14 +324,14 @@ def stream_daily_incidents(spark: SparkSession, folder: str) -> DataFrame:
 PROFILED_TABLE = "lane_counts"
 
 
-def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """NULLs per column of the raw lane-count feed, in one pass."""
-    return quality.null_profile(read_feed_table(spark, folder, PROFILED_TABLE))
+def null_profile(spark: SparkSession, folder: str, table: str = PROFILED_TABLE) -> DataFrame:
+    """NULLs per column of one raw feed, in one pass."""
+    return quality.null_profile(read_feed_table(spark, folder, table))
 
 
-def integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Data-quality summary row of the raw lane-count feed."""
-    return quality.integrity_summary(read_feed_table(spark, folder, PROFILED_TABLE))
+def integrity_summary(spark: SparkSession, folder: str, table: str = PROFILED_TABLE) -> DataFrame:
+    """Data-quality summary row of one raw feed."""
+    return quality.integrity_summary(read_feed_table(spark, folder, table))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
