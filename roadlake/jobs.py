@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-from roadlake import __version__
-from roadlake.operators import approx, features, geo, incidents, measures, models, quality, stations
+from roadlake import __version__, schemas
+from roadlake.operators import approx, features, geo, incidents, measures, models, quality, stations, trends
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
-from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed_table
+from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed, read_feed_table
+from roadlake.sources.sinks import write_layer
 from roadlake.sources.weather import unpack_daily_series
 from roadlake.streaming import incidents as sinc
 from roadlake.streaming import traffic as stra
@@ -141,6 +142,13 @@ def extract_traffic_feed(spark: SparkSession, folder: str) -> DataFrame:
     return landed
 
 
+def extract_station_registry(spark: SparkSession, delivery: str) -> DataFrame:
+    """Land the station registry, delivered as CSV files in the folder ``delivery``, as the raw stations dataset."""
+    registry_rows = read_feed(spark, delivery, schemas.COUNT_STATIONS, "csv")
+    root = ongoing_workspace(spark, delivery, "extract_station_registry")
+    return spark.read.parquet(write_layer(registry_rows, root, "raw", "stations"))
+
+
 def extract_collision_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the period's collisions unchanged as the raw incidents dataset, with its rows and years."""
     raw = lk.extract_collision_feed(read_feed_table(spark, folder, "collisions"))
@@ -551,6 +559,11 @@ def casualty_summary(spark, folder):
     return incidents.casualty_summary(clean_incident_rows(spark, folder))
 
 
+def crash_causes(spark, folder):
+    """Crashes and casualties for each reported contributing factor."""
+    return incidents.crash_causes(read_feed_table(spark, folder, "collisions"))
+
+
 def rolling_incidents_7d(spark, folder):
     """Seven-day trailing mean of daily crashes over 2020."""
     return incidents.rolling_incidents_7d(daily_totals(spark, folder))
@@ -604,6 +617,26 @@ def snow_day_station_change(spark, folder):
     return stations.snow_day_station_change(fact(spark, folder))
 
 
+def annual_average_daily_traffic(spark, folder):
+    """Each station's average daily traffic of 2020, every month and weekday weighing the same."""
+    return trends.annual_average_daily_traffic(daily_station_volume(spark, folder))
+
+
+def station_volume_trend(spark, folder):
+    """Linear trend of each station's daily volume over 2020."""
+    return trends.station_volume_trend(daily_station_volume(spark, folder))
+
+
+def stuck_counter_runs(spark, folder):
+    """Lanes that report the same count for four or more hours in a row."""
+    return trends.stuck_counter_runs(read_feed_table(spark, folder, "lane_counts"))
+
+
+def station_pattern_groups(spark, folder):
+    """Stations in four groups by how their traffic spreads over the day."""
+    return trends.station_pattern_groups(traffic(spark, folder))
+
+
 def incident_impact(spark, folder):
     """Per day: counted traffic, crash totals and crashes per million vehicles."""
     return stations.incident_impact(fact(spark, folder))
@@ -639,6 +672,23 @@ def station_nearby_incidents(spark, folder):
     return geo.station_nearby_incidents(positions, clean_incident_rows(spark, folder), 1000.0)
 
 
+def crash_hour_volume_change(spark, folder):
+    """Traffic in station-hours with a crash within 1 km, against the station's usual volume."""
+    positions = geo.station_positions(registry(spark, folder))
+    return geo.crash_hour_volume_change(traffic(spark, folder), positions, clean_incident_rows(spark, folder))
+
+
+def weather_location_coverage(spark, folder):
+    """Stations that each weather location serves, and their distances."""
+    payloads = read_feed_table(spark, folder, "weather_payloads")
+    return geo.weather_location_coverage(nearest_weather_location(spark, folder), payloads)
+
+
+def crash_cluster_trend(spark, folder):
+    """Month-over-month change of crashes in each connected hotspot area."""
+    return incidents.crash_cluster_trend(clean_incident_rows(spark, folder), hotspot_components(spark, folder))
+
+
 def hotspot_components(spark, folder):
     """Connected areas of busy crash cells (at least 20 crashes)."""
     return geo.hotspot_components(incident_density(spark, folder), 20)
@@ -682,7 +732,10 @@ def incident_risk_model(spark, folder):
 
 
 def daily_volume_forecast(spark, folder):
-    """Forecast of each station's daily volume for the last two weeks from the earlier days."""
+    """Forecast of each station's daily volume for the two weeks after the counts end."""
     return models.daily_volume_forecast(daily_station_volume(spark, folder), weather(spark, folder))
 
 
+def forecast_accuracy(spark, folder):
+    """Forecasts of the last two weeks' daily volumes, made from the days before, against the counts."""
+    return models.forecast_accuracy(daily_station_volume(spark, folder), weather(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from roadlake.functions.columns import crash_hour, month_label, precipitation_intensity
+from roadlake.functions.columns import crash_date_text_range, crash_day, crash_hour, month_label, precipitation_intensity
 from roadlake.functions.geo import grid_cell
 from roadlake.operators.datasets import PERIOD_2020, normalize_period
 from roadlake.operators.quality import calendar
@@ -191,3 +191,53 @@ def hourly_incident_ratio(by_hour_incidents: DataFrame, by_hour_volume: DataFram
             F.coalesce("crashes", F.lit(0)).cast("double") * 1_000_000.0 / F.col("total_volume").cast("double"),
         ).alias("crashes_per_million"),
     )
+
+
+def crash_causes(collisions: DataFrame, period=PERIOD_2020) -> DataFrame:
+    """Crashes and casualties for each contributing factor, whatever its case or surrounding white space.
+
+    Reports that differ only in their collision_id are one crash.  A crash
+    counts once for each of its different factors; those without any form a
+    row with a NULL cause.
+    """
+    start, end = normalize_period(period)
+    in_period = crash_date_text_range("crash_date", start, end) & crash_day("crash_date").between(start, end)
+    crashes = collisions.where(in_period).drop("collision_id").distinct()
+    factors = [
+        F.lower(F.btrim(F.col(f"contributing_factor_vehicle_{vehicle}"), F.lit(" \t\n\x0b\x0c\r"))) for vehicle in (1, 2)
+    ]
+    causes = F.array_distinct(F.filter(F.array(*factors), lambda factor: factor != ""))
+    return crashes.select(
+        F.explode_outer(causes).alias("cause"),
+        F.col("number_of_persons_injured").alias("persons_injured"),
+        F.col("number_of_persons_killed").alias("persons_killed"),
+    ).groupBy("cause").agg(*_casualties())
+
+
+def crash_cluster_trend(incidents: DataFrame, areas: DataFrame, period=PERIOD_2020) -> DataFrame:
+    """Crashes of each hotspot area in every month of the period, and their change from the month before.
+
+    ``areas`` names the area of each busy cell.  Crashes are counted per cell
+    and month before they meet their area.
+    """
+    start, end = normalize_period(period)
+    cell, area = ["cell_lat", "cell_lon"], ["area_lat", "area_lon"]
+    month = F.trunc("date", "month").alias("month")
+    by_cell = with_cells(without_zero_position(incidents)).groupBy(*cell, month).agg(F.count("*").alias("crashes"))
+    by_month = by_cell.join(areas.select(*cell, *area), cell).groupBy(*area, "month").agg(F.sum("crashes").alias("crashes"))
+    counts = by_month.groupBy(*area).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "crashes"))).alias("counts")
+    )
+    first = F.lit(start.replace(day=1))
+    months = F.sequence(first, F.lit(end), F.expr("INTERVAL 1 MONTH"))
+    every = counts.select(*area, "counts", F.explode(months).alias("month"))
+
+    def crashes_in(day):
+        return F.coalesce(F.try_element_at("counts", day), F.lit(0))
+
+    before = F.when(F.col("month") > first, crashes_in(F.add_months("month", -1)))
+    change = crashes_in(F.col("month")) - before
+    return every.select(
+        *area, month_label("month").alias("month"), crashes_in(F.col("month")).alias("crashes"),
+        change.alias("change"), F.try_divide(100.0 * change, before).alias("change_pct"),
+    )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.functions.columns import day_of_week, precipitation_intensity, snow_class
-from roadlake.operators.joins import broadcast_small
 
 
 # --- snow effect by ordinary least squares ----------------------------------
@@ -156,46 +155,69 @@ def incident_risk_model(features: DataFrame, holdout_from_day: int = 25, risk_ra
 # --- daily volume forecast --------------------------------------------------
 
 
-def daily_volume_forecast(daily_volume: DataFrame, weather: DataFrame, horizon_days: int = 14) -> DataFrame:
-    """Forecast each station's daily volume for the last ``horizon_days`` days from the days before.
+# A station's weekday mean counts as much as this many days of its overall mean.
+WEEKDAY_PRIOR_DAYS = 4
+# Calendar days of some weather after which half of its measured effect is believed; the stations of one day
+# share all else that is special about it, so they don't count apart.
+WEATHER_PRIOR_DAYS = 365
+
 
-    The forecast is the station's mean complete-day volume on that weekday in
-    the history, scaled by a weather factor learned from the history by least
-    squares (log volume ratio on snowfall and precipitation).  Output holds
-    the horizon days with the forecast, the actual volume and the absolute
-    percentage error where the actual is known.
+def forecast_volumes(history: DataFrame, wanted: DataFrame, weather: DataFrame) -> DataFrame:
+    """``wanted`` (with ``station_id`` and ``date``) with ``forecast_volume``, learnt from ``history`` alone.
+
+    The forecast is the station's mean volume on that weekday, drawn towards
+    its overall mean where few such days are known, times the factor by which
+    volumes in like weather departed from it.  Unknown weather has a factor of
+    its own or none; a station without history gets NULL.
     """
-    wx = weather.groupBy("date").agg(
+    by_weekday = history.groupBy("station_id", day_of_week("date").alias("dow")).agg(
+        F.sum("daily_volume").alias("volume"), F.count("*").alias("days")
+    )
+    stations = by_weekday.groupBy("station_id").agg(
+        (F.sum("volume") / F.sum("days")).alias("mean_volume"),
+        F.map_from_entries(F.collect_list(F.struct("dow", F.struct("volume", "days")))).alias("weekdays"),
+    )
+    conditions = weather.groupBy("date").agg(
         F.avg("snowfall_sum").alias("snowfall"), F.avg("precipitation_sum").alias("precipitation")
+    ).select("date", F.concat_ws(" ", snow_class("snowfall"), precipitation_intensity("precipitation")).alias("conditions"))
+
+    def with_usual_volume(days: DataFrame) -> DataFrame:
+        weekday = F.try_element_at("weekdays", day_of_week("date"))
+        volume = F.coalesce(weekday["volume"], F.lit(0)) + WEEKDAY_PRIOR_DAYS * F.col("mean_volume")
+        usual = volume / (F.coalesce(weekday["days"], F.lit(0)) + WEEKDAY_PRIOR_DAYS)
+        return days.join(stations, "station_id", "left").join(conditions, "date", "left").select(
+            *days.columns, usual.alias("usual_volume"), F.coalesce("conditions", F.lit("unknown")).alias("conditions")
+        )
+
+    effects = with_usual_volume(history).groupBy("conditions").agg(
+        F.try_divide(F.sum("daily_volume"), F.sum("usual_volume")).alias("ratio"), F.count_distinct("date").alias("days")
     )
-    days = daily_volume.where(F.col("daily_volume").isNotNull() & (F.col("hours_reported") == 24))
-    last = days.agg(F.max("date")).first()[0]
-    if last is None:
-        raise ValueError("daily_volume_forecast: no complete station-days")
-    cutoff = F.date_sub(F.lit(last), horizon_days)
-    days = days.withColumn("dow", day_of_week("date")).join(broadcast_small(wx), "date", "left")
-    history = days.where(F.col("date") <= cutoff)
-    horizon = days.where(F.col("date") > cutoff)
-    profile = history.groupBy("station_id", "dow").agg(F.avg("daily_volume").alias("profile"))
-    hist = history.join(profile, ["station_id", "dow"]).where(F.col("profile") > 0)
-    ratio = F.log(F.greatest(F.col("daily_volume").cast("double"), F.lit(1.0)) / F.col("profile"))
-    s, p = F.coalesce("snowfall", F.lit(0.0)), F.coalesce("precipitation", F.lit(0.0))
-    st = hist.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(s).alias("s"), F.sum(p).alias("p"), F.sum(s * s).alias("ss"),
-        F.sum(s * p).alias("sp"), F.sum(p * p).alias("pp"), F.sum(ratio).alias("r"), F.sum(s * ratio).alias("sr"),
-        F.sum(p * ratio).alias("pr"),
-    ).first()
-    a = np.array([[st["n"], st["s"], st["p"]], [st["s"], st["ss"], st["sp"]], [st["p"], st["sp"], st["pp"]]], float)
-    b = np.array([st["r"], st["sr"], st["pr"]], float)
-    coef = np.linalg.lstsq(a, b, rcond=None)[0] if st["n"] else np.zeros(3)
-    factor = F.exp(F.lit(float(coef[0])) + F.lit(float(coef[1])) * s + F.lit(float(coef[2])) * p)
-    out = horizon.join(profile, ["station_id", "dow"], "left").select(
-        "station_id",
-        "date",
-        (F.col("profile") * factor).alias("forecast_volume"),
-        F.col("daily_volume").alias("actual_volume"),
+    factor = 1 + (F.col("ratio") - 1) * F.col("days") / (F.col("days") + WEATHER_PRIOR_DAYS)
+    return with_usual_volume(wanted).join(effects, "conditions", "left").select(
+        *wanted.columns, (F.col("usual_volume") * F.coalesce(factor, F.lit(1.0))).alias("forecast_volume")
     )
-    return out.withColumn(
-        "abs_pct_error",
-        F.try_divide(F.abs(F.col("forecast_volume") - F.col("actual_volume")) * 100.0, F.col("actual_volume").cast("double")),
+
+
+def _counted_days(daily_volume: DataFrame) -> tuple[DataFrame, Column]:
+    """The station-days with a volume, and the last date among them (NULL without any)."""
+    counted = daily_volume.where(F.col("daily_volume").isNotNull())
+    return counted, F.lit(counted.agg(F.max("date")).first()[0]).cast("date")
+
+
+def daily_volume_forecast(daily_volume: DataFrame, weather: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Each station's volume on every one of the ``horizon_days`` days after the counts end."""
+    counted, last = _counted_days(daily_volume)
+    coming = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
+    wanted = counted.select("station_id").distinct().select("station_id", coming.alias("date"))
+    return forecast_volumes(counted, wanted, weather)
+
+
+def forecast_accuracy(daily_volume: DataFrame, weather: DataFrame, test_days: int = 14) -> DataFrame:
+    """Forecasts of the last ``test_days`` days from the days before them, beside what was then counted."""
+    counted, last = _counted_days(daily_volume)
+    tested = F.col("date") > F.date_sub(last, test_days)
+    actual = counted.where(tested).select("station_id", "date", F.col("daily_volume").alias("actual_volume"))
+    error = 100 * F.abs(F.col("forecast_volume") - F.col("actual_volume"))
+    return forecast_volumes(counted.where(~tested), actual, weather).withColumn(
+        "abs_pct_error", F.try_divide(error, F.col("actual_volume"))
     )

@@ -8,6 +8,7 @@ bound to its declared schema by column name.
 from __future__ import annotations
 
 import os
+import urllib.parse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from roadlake import schemas
 
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Texts keep their white space, and quotes inside them are doubled.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, in declared order, cast to declared types.
@@ -51,17 +55,30 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def pages_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files at ``path``, those with the same header line together."""
+    lines = spark.read.options(**STRICT_READ).text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+    )
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    return [[urllib.parse.unquote(file) for file in row["files"]] for row in layouts]
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV pages with a header.
 
     Without a schema the types are inferred.  With one, every field is read as
-    text and cast by header name, because an explicit CSV schema binds by
-    position and would silently swap reordered columns.
+    exact text and cast by the header name of its own page, as pages may order
+    their columns differently.  A field without quotes is NULL when empty.
     """
-    reader = spark.read.options(**STRICT_READ).option("header", "true").option("mode", "FAILFAST")
+    reader = spark.read.options(**STRICT_READ).options(header="true", mode="FAILFAST")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    return bind_by_name(reader.csv(path), schema)
+    # A NULL marker that no text equals, so that only fields without quotes are NULL.
+    reader = reader.options(**EXACT_CSV).options(multiLine="true", nullValue="\x00")
+    layouts = pages_by_header(spark, path)
+    return union_pages([reader.csv(files) for files in layouts if len(layouts) > 1] or [reader.csv(path)], schema)
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

@@ -2,7 +2,8 @@
 
 The remote feed serves pages of ``page_size`` rows at a URL built from a
 template with ``{limit}``, ``{offset}``, ``{where}`` and ``{order}``.  The
-reader plans one input partition per page from the feed's row count, so all
+reader plans one input partition per page from the feed's row count (given as
+``rows``, or asked from the feed at ``count_url``), so all
 pages are fetched in parallel on the executors and none is skipped or read
 twice; an ordering key is required so pages do not overlap.  A page that
 cannot be fetched or parsed, or that is shorter than planned, fails the read
@@ -58,12 +59,19 @@ class PagedCsvFeedReader(DataSourceReader):
         self.schema = schema
         self.template = options["url"]
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
-        self.rows = int(options["rows"])
         if "order" not in options:
             raise ValueError("paged_csv_feed needs an 'order' option so that pages do not overlap")
         self.order = options["order"]
         self.where = options.get("where", "")
         self.timeout = float(options.get("timeout", 60))
+        self.rows = int(options["rows"]) if "rows" in options else self._count_rows(options["count_url"])
+
+    def _count_rows(self, template: str) -> int:
+        """The feed's own count of the rows that match the filter: a CSV page with a header and one number."""
+        url = template.format(where=urllib.parse.quote(self.where))
+        with urllib.request.urlopen(url, timeout=self.timeout) as resp:
+            _, (count,) = csv.reader(io.StringIO(resp.read().decode("utf-8")))
+        return int(count)
 
     def partitions(self):
         pages = math.ceil(self.rows / self.page_size) if self.rows > 0 else 0
@@ -115,15 +123,19 @@ class PagedCsvFeed(DataSource):
         return PagedCsvFeedReader(schema, self.options)
 
 
-def read_paged_feed(spark, url: str, schema: T.StructType, rows: int, order: str, where: str = "",
-                    page_size: int = DEFAULT_PAGE_SIZE):
-    """Read a paged feed with the declared ``schema``; ``rows`` is the feed's row count for the filter."""
+def read_paged_feed(spark, url: str, schema: T.StructType, rows: int | None, order: str, where: str = "",
+                    page_size: int = DEFAULT_PAGE_SIZE, count_url: str = ""):
+    """Read a paged feed with the declared ``schema``.
+
+    ``rows`` is the feed's row count for the filter; with None the feed is
+    asked for it at ``count_url``.
+    """
     spark.dataSource.register(PagedCsvFeed)
     return (
         spark.read.format("paged_csv_feed")
         .schema(schema)
         .option("url", url)
-        .option("rows", str(rows))
+        .options(**({"count_url": count_url} if rows is None else {"rows": str(rows)}))
         .option("order", order)
         .option("where", where)
         .option("page_size", str(page_size))
@@ -131,17 +143,18 @@ def read_paged_feed(spark, url: str, schema: T.StructType, rows: int, order: str
     )
 
 
-def read_traffic_pages(spark, url: str, rows: int, state_cd: int = 36, page_size: int = DEFAULT_PAGE_SIZE,
-                       order: str = "station_id,year,month,day,hours,direction,lane,:id"):
+def read_traffic_pages(spark, url: str, rows: int | None = None, state_cd: int = 36, page_size: int = DEFAULT_PAGE_SIZE,
+                       order: str = "station_id,year,month,day,hours,direction,lane,:id", count_url: str = ""):
     """One state's lane-count pages; the state filter is applied by the feed's server."""
     from roadlake.schemas import LANE_COUNTS
 
     return read_paged_feed(spark, url, LANE_COUNTS, rows, order, where=f"state_cd={int(state_cd)}",
-                           page_size=page_size)
+                           page_size=page_size, count_url=count_url)
 
 
-def read_incident_pages(spark, url: str, rows: int, start: str = "2020-01-01", end: str = "2020-12-31",
-                        page_size: int = DEFAULT_PAGE_SIZE, order: str = "crash_date,collision_id,:id"):
+def read_incident_pages(spark, url: str, rows: int | None = None, start: str = "2020-01-01", end: str = "2020-12-31",
+                        page_size: int = DEFAULT_PAGE_SIZE, order: str = "crash_date,collision_id,:id",
+                        count_url: str = ""):
     """Collision pages of an inclusive date range; the whole last day is kept."""
     import datetime as dt
 
@@ -150,4 +163,4 @@ def read_incident_pages(spark, url: str, rows: int, start: str = "2020-01-01", e
     first = dt.date.fromisoformat(str(start)).isoformat()
     last = dt.date.fromisoformat(str(end)).isoformat()
     where = f"crash_date between '{first}T00:00:00.000' and '{last}T23:59:59.999'"
-    return read_paged_feed(spark, url, COLLISIONS, rows, order, where=where, page_size=page_size)
+    return read_paged_feed(spark, url, COLLISIONS, rows, order, where=where, page_size=page_size, count_url=count_url)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.sources.feeds import bind_by_name
+from roadlake.sources.feeds import EXACT_CSV, scan_csv
 
 LAYERS = ("raw", "processed", "curated")
 
@@ -32,10 +32,6 @@ def write_layer(df: DataFrame, root: str, layer: str, dataset: str) -> str:
     return path
 
 
-# Texts keep their white space, and quotes inside them are doubled.
-EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
-
-
 def export_csv(df: DataFrame, path: str, order_by: list[Column] | None = None, single_file: bool = True) -> None:
     """Write a CSV export with a header; NULL becomes an empty field, an empty text a quoted one.
 
@@ -51,9 +47,7 @@ def export_csv(df: DataFrame, path: str, order_by: list[Column] | None = None, s
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export written by :func:`export_csv` back with its declared types and exact texts."""
-    # A NULL marker that no text equals, so that only fields without quotes are NULL.
-    reader = spark.read.options(**EXACT_CSV).options(header="true", multiLine="true", mode="FAILFAST", nullValue="\x00")
-    return bind_by_name(reader.csv(path), schema)
+    return scan_csv(spark, path, schema)
 
 
 def writers_per_partition(spark: SparkSession, expected_partitions: int = 12) -> int:

@@ -172,16 +172,15 @@ def test_risk_model_beats_constant_on_holdout(spark):
 
 def test_forecast_beats_station_mean(spark):
     folder = _mid_folder()
-    fc = jobs.daily_volume_forecast(spark, folder).where("actual_volume IS NOT NULL AND forecast_volume IS NOT NULL")
-    rows = fc.collect()
+    rows = jobs.forecast_accuracy(spark, folder).where("forecast_volume IS NOT NULL").collect()
     assert rows
-    horizon_start = min(r["date"] for r in rows)
-    daily = jobs.daily_station_volume(spark, folder).where("hours_reported = 24 AND daily_volume IS NOT NULL")
+    first = min(r["date"] for r in rows)
+    daily = jobs.daily_station_volume(spark, folder).where("daily_volume IS NOT NULL")
     means = {r["station_id"]: r["m"] for r in
-             daily.where(F.col("date") < F.lit(horizon_start)).groupBy("station_id").agg(F.avg("daily_volume").alias("m")).collect()}
-    scored = [r for r in rows if r["station_id"] in means]
-    model = sum(abs(r["forecast_volume"] - r["actual_volume"]) for r in scored) / len(scored)
-    naive = sum(abs(means[r["station_id"]] - r["actual_volume"]) for r in scored) / len(scored)
+             daily.where(F.col("date") < F.lit(first)).groupBy("station_id").agg(F.avg("daily_volume").alias("m")).collect()}
+    assert {r["station_id"] for r in rows} <= set(means)
+    model = sum(abs(r["forecast_volume"] - r["actual_volume"]) for r in rows) / len(rows)
+    naive = sum(abs(means[r["station_id"]] - r["actual_volume"]) for r in rows) / len(rows)
     assert model < naive
 
 

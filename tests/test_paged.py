@@ -69,3 +69,16 @@ def test_incident_pages_pass_the_date_range_to_the_server(spark, scratch_dir):
     url = "file://" + folder + "/page-{offset}-{where}.csv"
     rows = read_incident_pages(spark, url, rows=1).collect()
     assert [(r["collision_id"], r["crash_time"]) for r in rows] == [(1, "23:10")]
+
+
+def test_the_feed_is_asked_for_its_row_count(spark, scratch_dir):
+    from roadlake.sources.paged import read_traffic_pages
+
+    # Made-up pages in which equal rows meet a page border; the count stands where the feed would answer.
+    rows = [(1, 36, 5), (1, 36, 5), (1, 36, 5), (2, 36, 7), (2, 36, 8)]
+    folder = os.path.join(scratch_dir, "p")
+    url = _serve_pages(rows, ["station_id", "state_cd", "veh_count"], folder, 2).split("?")[0]
+    with open(os.path.join(folder, "count-state_cd=36.csv"), "w") as fh:
+        fh.write("count\n5\n")
+    pages = read_traffic_pages(spark, url, page_size=2, count_url=f"file://{folder}/count-{{where}}.csv")
+    assert sorted(tuple(r) for r in pages.select("station_id", "state_cd", "veh_count").collect()) == rows
