@@ -113,9 +113,11 @@ def _profiled(df: DataFrame):
     return df.observe(obs, *quality.profile_metrics(df)), obs
 
 
-def _write_profiles(spark: SparkSession, root: str, columns: list, obs: Observation) -> None:
-    """Write the NULL profile and integrity summary gathered by ``obs``."""
-    nulls, summary = quality.profiles_from_metrics(spark, columns, obs.get)
+def _write_profiles(spark: SparkSession, root: str, columns: list, obs: Observation, written: DataFrame) -> None:
+    """Write the NULL profile and integrity summary that ``obs`` gathered while ``written`` was written."""
+    # Spark leaves out the parts of a plan that give no rows, and with them what they would have observed.
+    metrics = {} if written.isEmpty() else obs.get
+    nulls, summary = quality.profiles_from_metrics(spark, columns, metrics)
     nulls.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "null_profile"))
     summary.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "integrity"))
 
@@ -126,8 +128,9 @@ def _publish_profiled(spark: SparkSession, folder: str, job: str, dataset: str,
     observed, obs = _profiled(df)
     path = os.path.join(root, dataset)
     lk.write_observed(observed, path)
-    _write_profiles(spark, root, df.columns, obs)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    _write_profiles(spark, root, df.columns, obs, written)
+    return written
 
 
 # --- landing -------------------------------------------------------------------------
@@ -188,8 +191,9 @@ def clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
     quality.duplicate_report(raw).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
     path = os.path.join(root, "processed", "traffic")
     lk.write_observed(ds.sum_partial_counts(observed), path)
-    _write_profiles(spark, root, narrowed.columns, obs)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    _write_profiles(spark, root, narrowed.columns, obs, written)
+    return written
 
 
 def clean_stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,21 +125,23 @@ def incident_risk_model(features: DataFrame, holdout_from_day: int = 25, risk_ra
     ``risk_ratio`` times the mean daily crashes of the training days.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Imputer, OneHotEncoder, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
 
     data = features.withColumn(
         "split", F.when(F.dayofmonth("date") >= holdout_from_day, "holdout").otherwise("train")
     )
     numeric = ["temperature", "precipitation", "snowfall", "wind"]
-    imputed = [f"{c}_f" for c in numeric]
+    is_train = F.col("split") == "train"
+    # Days without a value take the mean of the training days; a value that no day has is 0.
+    means = data.where(is_train).agg(*[F.avg(F.nanvl(c, F.lit(None))).alias(c) for c in numeric]).first()
+    data = data.withColumns({c: F.coalesce(F.nanvl(c, F.lit(None)), F.lit(means[c] or 0.0)) for c in numeric})
     stages = [
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
         OneHotEncoder(inputCols=["dow", "month"], outputCols=["dow_v", "month_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + ["dow_v", "month_v"], outputCol="features"),
+        VectorAssembler(inputCols=numeric + ["dow_v", "month_v"], outputCol="features"),
         GeneralizedLinearRegression(family="poisson", link="log", labelCol="crashes", regParam=0.01, maxIter=50),
     ]
-    train = data.where(F.col("split") == "train")
+    train = data.where(is_train)
     model = Pipeline(stages=stages).fit(train)
     base = train.agg(F.avg("crashes")).first()[0] or 0.0
     scored = model.transform(data)

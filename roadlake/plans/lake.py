@@ -118,6 +118,9 @@ def write_observed(df: DataFrame, path: str, partition_by: tuple = ()) -> dict:
         partitioned_writer(measured, list(partition_by)).mode("overwrite").parquet(path)
     else:
         measured.write.mode("overwrite").parquet(path)
+    # Spark leaves out the parts of a plan that give no rows, and with them what they would have observed.
+    if df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
+        return {"row_count": 0, "null_cells": 0}
     got = obs.get
     return {"row_count": int(got.get("row_count") or 0), "null_cells": int(got.get("null_cells") or 0)}
 
@@ -151,13 +154,14 @@ class Lake:
         names, so the schema recorded in the dataset's marker is reapplied.
         """
         path = self.path(name)
-        df = self.spark.read.option("basePath", path).parquet(path)
+        reader = self.spark.read.option("basePath", path)
         text = read_small_file(self.spark, self._marker(name))
         record = json.loads(text) if text else {}
         if "schema" not in record:
-            return df
+            return reader.parquet(path)
         schema = T.StructType.fromJson(json.loads(record["schema"]))
-        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        # An empty partitioned dataset has no file that could tell its schema.
+        return reader.schema(schema).parquet(path).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _marker(self, name: str) -> str:
         return os.path.join(self.root, "_state", name.replace("/", "__") + ".json")
@@ -385,12 +389,12 @@ def refresh_traffic_partitions(batch_lane_counts: DataFrame, path: str, state_cd
 
 def read_partitioned_traffic(spark: SparkSession, path: str) -> DataFrame:
     """Partitioned hourly traffic with its declared types (partition columns come back last, as ints)."""
-    raw = spark.read.option("basePath", path).parquet(path)
     types = {
         "station_id": "bigint", "rural_urban": "string", "date": "date", "year": "bigint", "month": "bigint",
         "day": "bigint", "day_of_week": "bigint", "week_day": "string", "hours": "bigint", "veh_count": "bigint",
     }
-    return raw.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.TRAFFIC_COLUMNS])
+    schema = ", ".join(f"{column} {types[column]}" for column in schemas.TRAFFIC_COLUMNS)
+    return spark.read.option("basePath", path).schema(schema).parquet(path).select(*schemas.TRAFFIC_COLUMNS)
 
 
 # --- fact export ------------------------------------------------------------------

@@ -127,11 +127,14 @@ def start_incident_dedup_stream(
 def current_incidents(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained incidents, read through the file sink's log (only committed batches);
     batch folders of the table mode are read whole."""
-    df = spark.read.parquet(out_dir)
+    df = spark.read.schema(INCIDENT_SCHEMA).parquet(out_dir)
     types = {f.name: f.dataType for f in INCIDENT_SCHEMA.fields}
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.INCIDENT_COLUMNS])
 
 
+DAILY_SCHEMA = "date date, total_incidents bigint, total_injured bigint, total_killed bigint"
+
+
 def _update_daily(incidents_dir: str, daily_dir: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -162,6 +165,8 @@ def start_daily_incidents_stream(
     Each batch recomputes the totals of exactly the dates it touched from the
     whole incidents dataset, so replays and late crashes give the same totals.
     """
+    # Without a crash there is no batch, and the totals are an empty dataset.
+    spark.createDataFrame([], DAILY_SCHEMA).write.mode("append").partitionBy("date").parquet(daily_dir)
     stream = spark.readStream.schema(INCIDENT_SCHEMA).parquet(incidents_dir)
     writer = stream.writeStream.foreachBatch(_update_daily(incidents_dir, daily_dir)).option(
         "checkpointLocation", checkpoint
@@ -171,13 +176,7 @@ def start_daily_incidents_stream(
 
 def current_daily_incidents(spark: SparkSession, daily_dir: str) -> DataFrame:
     """The maintained daily totals with their declared column order and types."""
-    df = spark.read.parquet(daily_dir)
-    return df.select(
-        F.col("date").cast("date").alias("date"),
-        F.col("total_incidents").cast("long").alias("total_incidents"),
-        F.col("total_injured").cast("long").alias("total_injured"),
-        F.col("total_killed").cast("long").alias("total_killed"),
-    )
+    return spark.read.schema(DAILY_SCHEMA).parquet(daily_dir).select(*schemas.DAILY_INCIDENT_COLUMNS)
 
 
 def stream_paths(base: str) -> dict:
