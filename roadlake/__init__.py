@@ -10,4 +10,4 @@ Every builder is a lazy ``DataFrame -> DataFrame`` function; region, period
 and paths are arguments.  Only sinks and the lake build run Spark actions.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

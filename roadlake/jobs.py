@@ -58,6 +58,11 @@ def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ds.daily_incidents(clean_incident_rows(spark, folder))
 
 
+def station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's volume per station and day, for measures that need no hour."""
+    return ds.station_days(load_feeds(spark, folder))
+
+
 def fact(spark: SparkSession, folder: str) -> DataFrame:
     """The station-hour fact built lazily from the feeds in ``folder``."""
     return ds.build_fact(load_feeds(spark, folder))
@@ -127,7 +132,7 @@ def _publish_profiled(spark: SparkSession, folder: str, job: str, dataset: str,
     root = workspace(spark, folder, job)
     observed, obs = _profiled(df)
     path = os.path.join(root, dataset)
-    lk.write_observed(observed, path)
+    observed.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     _write_profiles(spark, root, df.columns, obs, written)
     return written
@@ -190,7 +195,7 @@ def clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
     root = workspace(spark, folder, "clean_traffic")
     quality.duplicate_report(raw).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
     path = os.path.join(root, "processed", "traffic")
-    lk.write_observed(ds.sum_partial_counts(observed), path)
+    ds.sum_partial_counts(observed).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     _write_profiles(spark, root, narrowed.columns, obs, written)
     return written
@@ -229,10 +234,14 @@ def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
         os.path.join(root, "quality", "null_profile_before_after")
     )
     geolocated = before.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    quality.duplicate_report(geolocated).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
+    # One aggregate tells both the distinct crashes and how often each was reported.
+    copies_path = os.path.join(root, "quality", "report_copies")
+    quality.count_copies(geolocated).write.mode("overwrite").parquet(copies_path)
+    copies = spark.read.parquet(copies_path)
+    copies.where("n_copies > 1").write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
     order = [F.col("date").asc_nulls_first(), crash_time_order("crash_time").asc_nulls_first()]
     out = publish(
-        ds.incident_points(raw),
+        copies.drop("n_copies"),
         [os.path.join(root, "processed", "incidents"), os.path.join(root, "curated", "incidents_geospatial")],
         csv_path=os.path.join(root, "exports", "incidents_geospatial_csv"),
         order_by=order,
@@ -248,7 +257,9 @@ def daily_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_traffic_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Curated traffic_enriched, with station coverage and NULLs before and after the coordinate filter."""
-    t, s = traffic(spark, folder), registry(spark, folder)
+    path = os.path.join(workspace(spark, folder, "join_traffic_stations"), "processed", "traffic")
+    traffic(spark, folder).write.mode("overwrite").parquet(path)
+    t, s = spark.read.parquet(path), registry(spark, folder)
     profiles = {
         "station_coverage": quality.station_coverage(t, s),
         "null_profile_before_after": quality.null_profile_before_after(ds.stations_with_traffic(t, s)),
@@ -307,27 +318,21 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return stra.current_hourly_traffic(spark, os.path.join(root, "out"))
 
 
-def _dedup_stream(spark: SparkSession, folder: str, job: str) -> dict:
-    """Run the crash deduplication stream of ``job`` until the landed pages are consumed."""
-    paths = sinc.stream_paths(ongoing_workspace(spark, folder, job))
-    q = sinc.start_incident_dedup_stream(
-        spark, feed_stream_path(folder, "collisions"), paths["incidents"], paths["incidents_checkpoint"]
-    )
-    q.awaitTermination()
-    return paths
-
-
 def stream_incident_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned crash points maintained by a stream over the landed collision pages."""
-    paths = _dedup_stream(spark, folder, "stream_incident_dedup")
+    paths = sinc.stream_paths(ongoing_workspace(spark, folder, "stream_incident_dedup"))
+    pages = feed_stream_path(folder, "collisions")
+    sinc.start_incident_dedup_stream(spark, pages, paths["incidents"], paths["incidents_checkpoint"]).awaitTermination()
     return sinc.current_incidents(spark, paths["incidents"])
 
 
 def stream_daily_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily crash totals maintained by streams: crash deduplication, then totals of the touched dates."""
-    paths = _dedup_stream(spark, folder, "stream_daily_incidents")
-    q = sinc.start_daily_incidents_stream(spark, paths["incidents"], paths["daily"], paths["daily_checkpoint"])
-    q.awaitTermination()
+    """Daily crash totals maintained by the stream that deduplicates the landed collision pages."""
+    paths = sinc.stream_paths(ongoing_workspace(spark, folder, "stream_daily_incidents"))
+    sinc.start_incident_dedup_stream(
+        spark, feed_stream_path(folder, "collisions"), paths["incidents"], paths["incidents_checkpoint"],
+        daily_dir=paths["daily"],
+    ).awaitTermination()
     return sinc.current_daily_incidents(spark, paths["daily"])
 
 
@@ -447,17 +452,17 @@ def daily_station_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_volume(spark, folder):
     """Total vehicle volume counted in the fact."""
-    return measures.total_volume(fact(spark, folder))
+    return measures.total_volume(station_days(spark, folder))
 
 
 def days_analyzed(spark, folder):
     """Number of distinct days in the fact."""
-    return measures.days_analyzed(fact(spark, folder))
+    return measures.days_analyzed(station_days(spark, folder))
 
 
 def avg_daily_volume(spark, folder):
     """Average volume per day and per station-day."""
-    return measures.avg_daily_volume(fact(spark, folder))
+    return measures.avg_daily_volume(station_days(spark, folder))
 
 
 def avg_hourly_volume(spark, folder):

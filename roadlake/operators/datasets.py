@@ -182,6 +182,21 @@ def daily_incidents(incidents: DataFrame) -> DataFrame:
 # --- joins -----------------------------------------------------------------
 
 
+def station_days(feeds, state: str = "NY", state_cd: int = 36) -> DataFrame:
+    """The fact's ``station_id``, ``date`` and ``veh_count``, already added up by day.
+
+    For measures that need no hour: the lane counts meet in one aggregate of
+    one row per station and day.  Repeated registry and weather rows repeat a
+    day as they repeat its hours in the fact.
+    """
+    days = filter_state_code(feeds.lane_counts, state_cd).groupBy(
+        "station_id", date_from_parts(expand_year("year"), "month", "day").alias("date")
+    ).agg(F.sum("veh_count").alias("veh_count"))
+    stations = station_registry(feeds.count_stations, state).where(is_geolocated()).select("station_id")
+    located = lookup_join(days, stations, "station_id", how="inner")
+    return located.join(broadcast_small(feeds.weather_days.select("date")), on="date", how="left")
+
+
 def stations_with_traffic(traffic: DataFrame, stations: DataFrame) -> DataFrame:
     """Hourly traffic left-joined to the registry, before the coordinate filter."""
     lookup = stations.select("station_id", "latitude", "longitude")

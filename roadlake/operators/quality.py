@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -20,6 +18,7 @@ from roadlake.functions.columns import (
     DIGITS_ONLY,
 )
 from roadlake.operators.datasets import PERIOD_2020, normalize_period, stations_with_traffic
+from roadlake.operators.joins import lookup_join
 
 
 def _null_counts(df: DataFrame, rows_where=None) -> list:
@@ -92,23 +91,18 @@ def profiles_from_metrics(spark, columns: list[str], metrics: dict) -> tuple[Dat
     return nulls, summary
 
 
-def duplicate_report(df: DataFrame, keys: list[str] | None = None, hash_first: bool = True) -> DataFrame:
-    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal.
+def count_copies(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The distinct rows (or ``keys``) with ``n_copies``; NULLs equal.
 
-    With ``hash_first`` the rows are first counted by a 64-bit hash of the
-    keys, which shuffles 8 bytes per row instead of the whole row; only rows
-    whose hash repeats are then grouped exactly.  Equal rows always share a
-    hash, and hash collisions are removed by the exact grouping, so the
-    report is the same.
+    Copies are added up in each task before the shuffle, so a row repeated
+    without bound reaches its final task as one row per earlier task.
     """
-    keys = list(keys or df.columns)
-    exact = lambda rows: rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
-    if not hash_first:
-        return exact(df)
-    h = F.xxhash64(*[F.col(f"`{k}`") for k in keys])
-    repeated = df.select(h.alias("__h")).groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-    candidates = df.withColumn("__h", h).join(repeated.select("__h"), "__h", "left_semi").drop("__h")
-    return exact(candidates)
+    return df.groupBy(*(keys or df.columns)).agg(F.count(F.lit(1)).alias("n_copies"))
+
+
+def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal."""
+    return count_copies(df, keys).where(F.col("n_copies") > 1)
 
 
 def null_profile_before_after(rows: DataFrame, keep=None) -> DataFrame:
@@ -161,13 +155,6 @@ def station_coverage(traffic: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _joined_distinct(df: DataFrame, column: str) -> DataFrame:
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return values.agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(column)), lambda x: x.cast("string")), ",").alias(column)
-    )
-
-
 def feed_summary(lane_counts: DataFrame) -> DataFrame:
     """Row count and the distinct states and years of a landed traffic feed, as comma lists.
 
@@ -360,8 +347,9 @@ def collision_rule_flags(collisions: DataFrame, period=PERIOD_2020) -> tuple[Dat
     start, end = normalize_period(period)
     day = crash_day("crash_date")
     inj, kil = F.col("number_of_persons_injured"), F.col("number_of_persons_killed")
-    # Copies of one id are few, so the window partition per id stays tiny.
-    with_copies = collisions.withColumn("__id_rows", F.count(F.lit(1)).over(Window.partitionBy("collision_id")))
+    repeated = count_copies(collisions, ["collision_id"]).where(F.col("n_copies") > 1)
+    repeated = repeated.withColumnRenamed("n_copies", "__id_rows")
+    with_copies = lookup_join(collisions, repeated, "collision_id").select(*collisions.columns, "__id_rows")
     flags = {
         "date_invalid": day.isNull(),
         "date_outside_period": day.isNotNull() & ~day.between(F.lit(start), F.lit(end)),
@@ -369,7 +357,7 @@ def collision_rule_flags(collisions: DataFrame, period=PERIOD_2020) -> tuple[Dat
         "no_position": F.col("latitude").isNull() | F.col("longitude").isNull(),
         "zero_position": (F.col("latitude") == 0) & (F.col("longitude") == 0),
         "casualties_invalid": inj.isNull() | (inj < 0) | kil.isNull() | (kil < 0),
-        "repeated_id": F.col("__id_rows") > 1,
+        "repeated_id": F.col("__id_rows").isNotNull(),
     }
     return with_copies, flags
 
@@ -397,15 +385,6 @@ def quarantine_rows(df: DataFrame, flags: dict) -> DataFrame:
     return tagged.drop(*[c for c in tagged.columns if c.startswith("__")])
 
 
-def rule_counts(df: DataFrame, flags: dict) -> DataFrame:
-    """One row per rule, also when none fails: the number of rows breaking it, from one aggregate."""
-    counts = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in flags.items()])
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("failing_rows")) for n in flags])
-    )
-    return counts.select(stacked.alias("r")).select("r.rule", "r.failing_rows")
-
-
 def counts_from_quarantine(quarantine: DataFrame, rules) -> DataFrame:
     """Rule counts read from a written quarantine: its rows are exactly the failing ones."""
     per_rule = quarantine.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(
@@ -416,16 +395,3 @@ def counts_from_quarantine(quarantine: DataFrame, rules) -> DataFrame:
     return all_rules.join(per_rule, "rule", "left").select(
         "rule", F.coalesce("failing_rows", F.lit(0)).cast("long").alias("failing_rows")
     )
-
-
-def validate_lane_counts(lane_counts: DataFrame, state_cd: int = 36) -> DataFrame:
-    """Rows of the raw lane-count feed breaking each rule."""
-    return rule_counts(lane_counts, lane_count_rule_flags(lane_counts, state_cd))
-
-
-def validate_collisions(collisions: DataFrame, period=PERIOD_2020) -> DataFrame:
-    """Rows of the raw collision feed breaking each rule."""
-    df, flags = collision_rule_flags(collisions, period)
-    return rule_counts(df, flags)
-
-

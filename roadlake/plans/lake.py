@@ -4,10 +4,12 @@ Every dataset is written by its own Spark job, read back by the next step
 (which also cuts the lineage), and measured while it is written with
 ``DataFrame.observe`` so the row and NULL-cell counts cost no extra scan.
 
-A completion marker is written after each dataset and invalidated before it
-is rewritten.  A dataset counts as complete only when its marker carries the
-build key of the current feeds and parameters, so a resumed build redoes
-exactly the datasets that a stopped run left missing or half written.
+Every write of a dataset makes a new version in a folder of its own.  Only
+when it is complete does the dataset's marker name it, so a failed build
+leaves the earlier version readable, and so do running queries on it.  The
+marker also carries the build key of the feeds and parameters: a resumed build
+redoes exactly the datasets without a version for the current key.  Versions
+no longer named stay until the owner of the lake removes them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,14 +110,18 @@ def null_cells_expr(df: DataFrame):
     return sum(nulls[1:], nulls[0]) if nulls else F.lit(0)
 
 
-def write_observed(df: DataFrame, path: str, partition_by: tuple = ()) -> dict:
+def write_observed(df: DataFrame, path: str, partition_by: tuple = (), in_order: bool = False) -> dict:
     """Write ``df`` as Parquet and return its row and NULL-cell counts, measured during the write.
 
-    With ``partition_by`` the dataset is laid out in folders by those columns.
+    With ``partition_by`` the dataset is laid out in folders by those columns;
+    ``in_order`` says that rows of one folder already lie together, so that
+    they need no shuffle before the write.
     """
     obs = Observation()
     measured = df.observe(obs, F.count(F.lit(1)).alias("row_count"), F.sum(null_cells_expr(df)).alias("null_cells"))
-    if partition_by:
+    if partition_by and in_order:
+        measured.write.partitionBy(*partition_by).mode("overwrite").parquet(path)
+    elif partition_by:
         partitioned_writer(measured, list(partition_by)).mode("overwrite").parquet(path)
     else:
         measured.write.mode("overwrite").parquet(path)
@@ -132,6 +139,8 @@ PARTITIONED_BY = {
     "curated/traffic_weather_enriched": ("year", "month"),
     "curated/traffic_weather_incidents": ("year", "month"),
 }
+# Read from a dataset with the same layout and joined to small lookups only, their rows come month by month.
+IN_ORDER = {"curated/traffic_enriched", "curated/traffic_weather_enriched", "curated/traffic_weather_incidents"}
 
 
 @dataclass
@@ -143,9 +152,14 @@ class Lake:
     build_key: str = ""
     results: dict = field(default_factory=dict)
 
+    def _record(self, name: str) -> dict:
+        text = read_small_file(self.spark, self._marker(name))
+        return json.loads(text) if text else {}
+
     def path(self, name: str) -> str:
+        """The folder of a dataset's last complete version."""
         layer, dataset = name.split("/", 1)
-        return dataset_path(self.root, layer, dataset)
+        return os.path.join(dataset_path(self.root, layer, dataset), self._record(name)["version"])
 
     def read(self, name: str) -> DataFrame:
         """A dataset with the column order and types it was written with.
@@ -155,11 +169,7 @@ class Lake:
         """
         path = self.path(name)
         reader = self.spark.read.option("basePath", path)
-        text = read_small_file(self.spark, self._marker(name))
-        record = json.loads(text) if text else {}
-        if "schema" not in record:
-            return reader.parquet(path)
-        schema = T.StructType.fromJson(json.loads(record["schema"]))
+        schema = T.StructType.fromJson(json.loads(self._record(name)["schema"]))
         # An empty partitioned dataset has no file that could tell its schema.
         return reader.schema(schema).parquet(path).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -168,10 +178,7 @@ class Lake:
 
     def marker(self, name: str) -> dict | None:
         """The completion record of a dataset, or None when missing or not of this build."""
-        text = read_small_file(self.spark, self._marker(name))
-        if text is None:
-            return None
-        record = json.loads(text)
+        record = self._record(name)
         if record.get("status") != "complete" or record.get("build_key") != self.build_key:
             return None
         return record
@@ -183,20 +190,21 @@ class Lake:
         write_small_file(self.spark, self._marker(name), json.dumps(record))
 
     def _clear_marker(self, name: str) -> None:
-        """Mark a dataset as being written, so a stop before its completion is detected."""
+        """Mark an export as being written in place, so a stop before its completion is detected."""
         self._set_marker(name, "writing", {})
 
     def publish(self, name: str, df: DataFrame, resume: bool = False) -> dict:
-        """Write one dataset unless a resumed build finds it complete; return its counts."""
+        """Write a new version of a dataset unless a resumed build finds it complete; return its counts."""
         if resume:
             done = self.marker(name)
             if done is not None:
                 stats = {"row_count": done["row_count"], "null_cells": done["null_cells"]}
                 self.results[name] = stats
                 return stats
-        self._clear_marker(name)
-        stats = write_observed(df, self.path(name), PARTITIONED_BY.get(name, ()))
-        self._set_marker(name, "complete", stats, df.schema)
+        version, (layer, dataset) = uuid.uuid4().hex, name.split("/", 1)
+        path = os.path.join(dataset_path(self.root, layer, dataset), version)
+        stats = write_observed(df, path, PARTITIONED_BY.get(name, ()), name in IN_ORDER)
+        self._set_marker(name, "complete", {**stats, "version": version}, df.schema)
         self.results[name] = stats
         return stats
 

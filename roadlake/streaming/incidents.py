@@ -1,13 +1,13 @@
 """Cleaned crash points and daily totals maintained from a stream of collision pages.
 
-Copies are suppressed across batches with a streaming ``dropDuplicates`` on
-the seven kept columns: its state (in the checkpoint; a RocksDB state store
-suits large histories) remembers every crash seen, however far apart copies
-arrive.  New crashes go to a file sink, whose log makes each batch's output
-visible exactly once, so a restart neither repeats nor loses a row.  The
-crashes are laid out by date.  Daily totals are recomputed per batch for the
-dates that batch touched, reading only those dates' partitions, and written
-per date partition, replacing those dates only.
+Each batch drops the crashes that earlier batches have written and adds the
+others in a folder of its own, which a replay replaces; so a restart neither
+repeats nor loses a row.  The crashes are laid out by date, and a batch reads
+back only the days it brings.  The totals of those days are then recomputed
+and replaced.  No state is kept besides these datasets.
+
+Alternatively, streaming ``dropDuplicates`` remembers every crash seen in the
+checkpoint, and a second stream keeps the totals.
 """
 
 from __future__ import annotations
@@ -43,21 +43,27 @@ def clean_incident_stream(collisions_stream: DataFrame, period=PERIOD_2020) -> D
     return rows.dropDuplicates(list(schemas.INCIDENT_COLUMNS))
 
 
-def _append_unseen(out_dir: str):
-    """foreachBatch writer that keeps only crashes absent from earlier batches."""
+def _create_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> None:
+    """A dataset that can be read before its first rows arrive."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("date").parquet(path)
+
+
+def _append_unseen(out_dir: str, daily_dir: str | None = None):
+    """foreachBatch writer that keeps only crashes absent from earlier batches, and their days' totals."""
     key = list(schemas.INCIDENT_COLUMNS)
+    stored = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         from roadlake.plans.lake import path_exists
 
         spark = batch.sparkSession
+        # At most the days of the period.  As plain values they limit the scan to the folders of these days.
+        days = F.col("date").isin([row["date"] for row in batch.select("date").distinct().collect()])
         fresh = batch.dropDuplicates(key).withColumn("__h", F.xxhash64(*key))
         if path_exists(spark, out_dir):
-            dates = F.broadcast(fresh.select("date").distinct())
             earlier = (
-                spark.read.parquet(out_dir)
-                .where(F.col("batch_id") < F.lit(batch_id))
-                .join(dates, "date", "left_semi")
+                spark.read.schema(stored).parquet(out_dir)
+                .where((F.col("batch_id") < F.lit(batch_id)) & days)
                 .select(*[F.col(c).alias(f"h_{c}") for c in key])
                 .withColumn("h___h", F.xxhash64(*[F.col(f"h_{c}") for c in key]))
             )
@@ -65,12 +71,15 @@ def _append_unseen(out_dir: str):
                 F.col(c).eqNullSafe(F.col(f"h_{c}")) for c in key if c != "date"
             ]
             fresh = fresh.join(earlier, same, "left_anti")
+        # A day's crashes come together in few files; a day with very many is split.
         (
-            fresh.drop("__h")
+            fresh.drop("__h").hint("rebalance", "date")
             .write.mode("overwrite")
             .partitionBy("date")
             .parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
         )
+        if daily_dir:
+            _replace_totals(current_incidents(spark, out_dir).where(days), daily_dir)
 
     return write
 
@@ -83,19 +92,23 @@ def start_incident_dedup_stream(
     period=PERIOD_2020,
     pages_per_batch: int | None = None,
     trigger: dict | None = None,
-    dedup: str = "state",
+    dedup: str = "table",
+    daily_dir: str | None = None,
 ):
     """Stream landed collision pages into the deduplicated incidents dataset at ``out_dir``.
 
-    ``dedup="state"`` suppresses copies with a streaming ``dropDuplicates``
-    (state grows with the distinct crashes).  ``dedup="table"`` keeps no
-    state: each batch drops the crashes already written by earlier batches,
-    found by an anti-join against the date-partitioned dataset pruned to the
-    batch's dates (equi-joined on a row hash, confirmed column by column with
-    NULLs equal), and writes its new crashes to its own ``batch_id`` folder,
-    replacing it on a replay, so a restart neither repeats nor loses a row.
+    ``dedup="table"`` keeps no state: each batch drops the crashes already
+    written by earlier batches, found by an anti-join against the same days of
+    the dataset (equi-joined on a row hash, confirmed column by column with
+    NULLs equal).  With ``daily_dir`` it also keeps the daily totals there.
+    ``dedup="state"`` suppresses copies with a streaming ``dropDuplicates``,
+    whose state grows with the distinct crashes; :func:`start_daily_incidents_stream`
+    keeps the totals then.
     """
     if dedup == "table":
+        _create_empty(spark, INCIDENT_SCHEMA, out_dir)
+        if daily_dir:
+            _create_empty(spark, DAILY_SCHEMA, daily_dir)
         stream = (
             spark.readStream.schema(schemas.COLLISIONS)
             .options(**batch_limit(pages_per_batch))
@@ -103,10 +116,12 @@ def start_incident_dedup_stream(
             .parquet(pages)
         )
         rows = incidents_in_period(stream, period).where(is_geolocated())
-        writer = rows.writeStream.foreachBatch(_append_unseen(out_dir)).option("checkpointLocation", checkpoint)
+        writer = rows.writeStream.foreachBatch(_append_unseen(out_dir, daily_dir)).option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or {"availableNow": True})).start()
     if dedup != "state":
         raise ValueError(f"unknown dedup mode {dedup!r}")
+    if daily_dir:
+        raise ValueError("daily_dir needs dedup='table'")
     stream = (
         spark.readStream.schema(schemas.COLLISIONS)
         .options(**batch_limit(pages_per_batch))
@@ -135,20 +150,17 @@ def current_incidents(spark: SparkSession, out_dir: str) -> DataFrame:
 DAILY_SCHEMA = "date date, total_incidents bigint, total_injured bigint, total_killed bigint"
 
 
+def _replace_totals(incidents: DataFrame, daily_dir: str) -> None:
+    """Write the totals of the days in ``incidents``, which holds all crashes of those days."""
+    totals = daily_incidents(incidents).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    totals.partitionBy("date").parquet(daily_dir)
+
+
 def _update_daily(incidents_dir: str, daily_dir: str):
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # A batch touches at most the days of the period, so its dates are broadcast and
-        # prune the date-partitioned incidents to those days.
-        touched = F.broadcast(batch.select("date").distinct())
-        all_rows = current_incidents(spark, incidents_dir)
-        fresh = daily_incidents(all_rows.join(touched, "date", "left_semi"))
-        (
-            fresh.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(daily_dir)
-        )
+        # At most the days of the period.  As plain values they limit the scan to the folders of these days.
+        days = [row["date"] for row in batch.select("date").distinct().collect()]
+        _replace_totals(current_incidents(batch.sparkSession, incidents_dir).where(F.col("date").isin(days)), daily_dir)
 
     return update
 
@@ -166,7 +178,7 @@ def start_daily_incidents_stream(
     whole incidents dataset, so replays and late crashes give the same totals.
     """
     # Without a crash there is no batch, and the totals are an empty dataset.
-    spark.createDataFrame([], DAILY_SCHEMA).write.mode("append").partitionBy("date").parquet(daily_dir)
+    _create_empty(spark, DAILY_SCHEMA, daily_dir)
     stream = spark.readStream.schema(INCIDENT_SCHEMA).parquet(incidents_dir)
     writer = stream.writeStream.foreachBatch(_update_daily(incidents_dir, daily_dir)).option(
         "checkpointLocation", checkpoint

@@ -231,17 +231,16 @@ def test_incident_streams_restart_and_dedup_across_batches(spark, odd_folder, sc
     paths = sinc.stream_paths(os.path.join(scratch_dir, "s"))
     for i, p in enumerate(pages):
         shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
-        sinc.start_incident_dedup_stream(spark, landing, paths["incidents"], paths["incidents_checkpoint"],
-                                         dedup=dedup).awaitTermination()
+        sinc.start_incident_dedup_stream(spark, landing, paths["incidents"], paths["incidents_checkpoint"], dedup=dedup,
+                                         daily_dir=paths["daily"] if dedup == "table" else None).awaitTermination()
         if dedup == "state":
             sinc.start_daily_incidents_stream(spark, paths["incidents"], paths["daily"],
                                               paths["daily_checkpoint"]).awaitTermination()
     con = duck(odd_folder)
     assert_same_rows(rows_of_spark(sinc.current_incidents(spark, paths["incidents"])),
                      con.execute(compose("clean_incidents")).fetchall())
-    if dedup == "state":
-        assert_same_rows(rows_of_spark(sinc.current_daily_incidents(spark, paths["daily"])),
-                         con.execute(compose("daily_incidents")).fetchall())
+    assert_same_rows(rows_of_spark(sinc.current_daily_incidents(spark, paths["daily"])),
+                     con.execute(compose("daily_incidents")).fetchall())
 
 
 @pytest.mark.parametrize("stop_at", [4, 6, 12])
@@ -471,3 +470,28 @@ def test_extract_jobs_report_their_feeds(spark, small_folder):
     jobs.extract_collision_feed(spark, small_folder)
     root = jobs.workspace(spark, small_folder, "extract_collision_feed")
     assert spark.read.parquet(os.path.join(root, "quality", "feed_summary")).first()["years"] == "2020"
+
+
+def test_failed_rewrite_leaves_the_last_version_readable(spark, scratch_dir):
+    lake = lk.Lake(spark, scratch_dir, "first")
+    lake.publish("processed/weather", spark.range(5))
+    earlier = lake.read("processed/weather")
+    failing = spark.range(5).select(F.assert_true(F.col("id") < 3, "made to fail").cast("string").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        lk.Lake(spark, scratch_dir, "second").publish("processed/weather", failing)
+    assert lake.read("processed/weather").count() == 5
+    lk.Lake(spark, scratch_dir, "third").publish("processed/weather", spark.range(7))
+    assert lake.read("processed/weather").count() == 7
+    assert earlier.count() == 5
+
+
+def test_copies_of_one_row_are_added_up_before_the_shuffle(spark):
+    from roadlake.operators import quality
+
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, F.lit(None).cast("long")).otherwise(F.col("id")).alias("a"), F.lit("x").alias("b")
+    )
+    report = quality.duplicate_report(rows)
+    assert [tuple(r) for r in report.collect()] == [(None, "x", 133_333)]
+    nodes = report._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in nodes and "Join" not in nodes
