@@ -47,14 +47,44 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else pa.concat_arrays(column.chunks)
 
 
+def _unconnected_parts(large: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """``bucket`` and ``node`` for the pairs of nodes in ``large`` (``bucket``, ``node``) that ``links`` leave unconnected.
+
+    Each bucket's largest connected group needs no comparison within itself.
+    Its nodes and all others are cut into parts of about ``limit``, and every
+    two parts form a bucket of their own, save two parts of that group.
+    """
+    grouped = checkpointed(
+        large.join(connected_components(links), "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("component")
+        )
+    )
+    groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = groups.groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size")
+    ).where("largest.size < size")
+    others = F.ceil((F.col("size") - F.col("largest.size")) / limit)
+    parts = others + F.ceil(F.col("largest.size") / limit)
+    # The largest group's parts are numbered after those of the others.
+    connected = F.col("component") == F.col("largest.component")
+    own = F.when(connected, others + F.pmod(F.xxhash64("node", "bucket"), parts - others)).otherwise(
+        F.pmod(F.xxhash64("node", "bucket"), others)
+    )
+    partners = F.sequence(F.lit(0).cast("long"), F.when(connected, others).otherwise(parts) - 1)
+    return grouped.join(largest, "bucket").select("bucket", "node", own.alias("own"), F.explode(partners).alias("partner")).where(
+        "own != partner"
+    ).select(F.xxhash64("bucket", F.least("own", "partner"), F.greatest("own", "partner")).alias("bucket"), "node")
+
+
 def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, similar: Similar, limit: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect similar nodes of each bucket.
+    """Links ``a``, ``b`` that connect all similar nodes of each bucket.
 
     ``buckets`` has ``bucket`` and ``node``, ``items`` has ``node`` and
-    ``item``.  A bucket of more than ``limit`` nodes is compared in parts,
-    each with the bucket's smallest node, which connects them.
+    ``item``.  A bucket of more than ``limit`` nodes is first compared in
+    parts, each with the bucket's smallest node, which connects near copies of
+    one item.  What is not connected by then is compared across all parts.
     """
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+    sizes = checkpointed(buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"))
     parts = F.ceil(F.col("size") / limit)
     part = F.pmod(F.xxhash64("node", "bucket"), parts)
     placed = buckets.join(sizes, "bucket").select(F.xxhash64("bucket", part).alias("bucket"), "node")
@@ -62,7 +92,6 @@ def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, sim
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: F.xxhash64("bucket", p))).alias("bucket"),
         F.col("first").alias("node"),
     )
-    together = placed.union(firsts).join(items, "node").select("bucket", "node", "item")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in _whole_groups(batches):
@@ -77,9 +106,18 @@ def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, sim
             linked = other != nodes
             yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(other[linked])], ["a", "b"])
 
-    # In order of the nodes, a group's links lead to its smallest ones in every bucket, so few of them differ.
-    ordered = together.repartition("bucket").sortWithinPartitions("bucket", "node")
-    return map_batches(ordered, compare, "a long, b long").distinct()
+    def links_of(parted: DataFrame) -> DataFrame:
+        together = parted.join(items, "node").select("bucket", "node", "item")
+        # In order of the nodes, a group's links lead to its smallest ones in every bucket, so few of them differ.
+        ordered = together.repartition("bucket").sortWithinPartitions("bucket", "node")
+        return map_batches(ordered, compare, "a long, b long").distinct()
+
+    links = links_of(placed.union(firsts))
+    large = sizes.where(parts > 1).select("bucket")
+    if large.isEmpty():
+        return links
+    links = checkpointed(links)
+    return links.union(links_of(_unconnected_parts(buckets.join(large, "bucket"), links, limit)))
 
 
 def _compare_groups(members: DataFrame, prepare: Prepare, similar: Similar, block: int) -> DataFrame:

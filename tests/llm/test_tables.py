@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from roadlake.llm import embedding_dedup, jaccard_join, jobs, mixing, packing, sharding, storage, token_files
 from roadlake.llm.components import connected_components
+from roadlake.llm.pairs import links_in_buckets
 from roadlake.llm.text import word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -185,6 +186,16 @@ def test_components(spark):
     assert found == {i: 0 if i <= 30 else 31 if i <= 60 else 100 for i in [*range(61), *range(100, 140)]}
 
 
+def test_all_pairs_of_a_large_bucket_are_compared(spark):
+    # Twos of equal numbers and one group of 60, all in one bucket.
+    numbers = [i // 2 for i in range(200)] + [1000] * 60
+    items = spark.createDataFrame(list(enumerate(numbers)), "node long, item long")
+    buckets = items.select(F.lit(7).cast("long").alias("bucket"), "node")
+    links = links_in_buckets(buckets, items, lambda column: column.to_numpy(), lambda x: x[:, None] == x[None, :], 16)
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {i: numbers.index(n) for i, n in enumerate(numbers)}
+
+
 def check_links(rows, key, similar):
     """Rows against the links and groups of all pairs; ``similar`` is in the order of the keys."""
     rows = sorted(rows, key=lambda r: r[key])
