@@ -119,7 +119,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
     model = toxicity.log_probabilities(toxicity.count_trigrams(documents))
-    weights = toxicity.learn_weights(documents, labels.where(~held_out(F.col("doc_id"))), model)
-    return toxicity.score_toxicity(documents, weights, model).select(
+    known = labels.where(~held_out(F.col("doc_id")))
+    weights, words = toxicity.learn_weights(documents, known, model), toxicity.word_probabilities(documents, known)
+    return toxicity.score_toxicity(documents, weights, model, words=words).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
