@@ -232,6 +232,30 @@ def test_jaccard_join(spark, odd_docs, monkeypatch):
     assert {r["doc_id"] for r in left} == {r["component_id"] for r in rows}
 
 
+def test_runs_of_the_join_keep_the_recall():
+    rng = np.random.default_rng(10)
+    agreeing = rng.binomial(64, 0.8, 400_000) / 64
+    for steps in (4, 9):
+        met = np.zeros(len(agreeing), bool)
+        for _ in range(jaccard_join.runs_for(0.999, 0.8, steps)):
+            paths = np.ones(len(agreeing), int)
+            for _ in range(steps):
+                paths = rng.binomial(paths + rng.binomial(paths, 0.25), agreeing)
+            met |= paths > 0
+        assert (met & (agreeing >= jaccard_join.least_agreement(0.999, 0.8))).mean() > 0.9988
+
+
+def test_longer_paths_get_more_runs(spark, monkeypatch):
+    # Sets that agree in half of their values, so that each step halves a bucket.
+    values = np.random.default_rng(11).integers(0, 2, (600, 64)).tolist()
+    sets = spark.createDataFrame(list(enumerate(values)), "node long, item array<int>")
+    steps, runs_for = [], jaccard_join.runs_for
+    monkeypatch.setattr(jaccard_join, "runs_for", lambda *args: steps.append(args[2]) or runs_for(*args))
+    monkeypatch.setattr(jaccard_join, "BUCKET", 8)
+    jaccard_join._buckets(sets, 0.8, 0.9)
+    assert steps[-1] > steps[0]
+
+
 def test_near_duplicates_of_odd_tables(odd_docs):
     no_keys = odd_docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert jaccard_join.drop_near_duplicates(no_keys).count() == odd_docs.count()
