@@ -264,6 +264,13 @@ def test_near_duplicates_of_odd_tables(odd_docs):
     assert jaccard_join.drop_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_key_stay(spark):
+    # Made-up texts: key 1 has a text of its own and a copy of key 0's.
+    rows = [(0, "one two three four five six"), (1, "one two three four five six"), (1, "seven eight nine ten eleven"), (2, None), (2, "x")]
+    left = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_embedding_dedup(spark):
     rng = np.random.default_rng(9)
     bases = rng.standard_normal((40, 16))
