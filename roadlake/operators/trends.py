@@ -126,8 +126,7 @@ def station_pattern_groups(traffic: DataFrame, k: int = 4, settled: float = 1e-9
             new.append(_farthest(profiles, new)["shares"])
         moved = any(abs(a - b) > settled for old, now in zip(centres, new) for a, b in zip(old, now))
         centres = new
-    size = F.count("*").over(Window.partitionBy("near.group"))
-    return _nearest(profiles, centres).select(
-        "station_id", F.col("near.group").alias("group_id"), size.alias("group_size"),
-        F.col("near.distance").alias("distance"),
-    )
+    grouped = _nearest(profiles, centres).select("station_id", F.col("near.group").alias("group_id"), "near.distance")
+    # At most k rows.
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(F.broadcast(sizes), "group_id").select("station_id", "group_id", "group_size", "distance")

@@ -71,6 +71,12 @@ def test_there_are_no_more_groups_than_patterns(spark):
     assert trends.station_pattern_groups(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_stations_of_a_group_stay_in_many_tasks(spark):
+    rows = [(1, 8, 10), (2, 8, 20), (3, 17, 5)]
+    groups = trends.station_pattern_groups(spark.createDataFrame(rows, "station_id long, hours long, veh_count long"))
+    assert "Window" not in groups._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hotspot_months_add_up(spark):
     at = [(40.701, 1), (40.701, 1), (40.712, 1), (40.712, 3), (40.712, 3), (41.5, 2)]
     points = [(lat, -73.905, dt.date(2020, month, 5), "9:00", 0, 0) for lat, month in at]
