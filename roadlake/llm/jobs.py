@@ -19,10 +19,12 @@ from roadlake.llm import (
     line_dedup,
     mixing,
     packing,
+    quality_classifier,
     quality_rules,
     sharding,
     token_files,
     toxicity,
+    vector_codes,
 )
 from roadlake.llm.storage import checkpointed, new_folder
 from roadlake.llm.text import word_count
@@ -111,16 +113,42 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, folder, "documents"))
 
 
+def _held_out(key: str, parts: int, part: int) -> Column:
+    """Whether a document is held out from learning: by the checksum of its key, one part of several is."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by weighted rules; a fifth of the keys, by checksum, is held out from learning."""
+    documents, held_out = read(spark, folder, "documents"), _held_out("doc_id", 5, 0)
+    classifier = quality_classifier.fit_classifier(documents, read(spark, folder, "labels").where(~held_out))
+    return quality_classifier.score_quality(documents, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding vector, with the error that it brings and that of all vectors with its label."""
+    embeddings = read(spark, folder, "embeddings")
+    codebooks = vector_codes.train_codebooks(embeddings)
+    if codebooks is None:
+        return spark.createDataFrame(
+            [], "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+        )
+    encoded = checkpointed(vector_codes.encode_vectors(embeddings, codebooks, keep=("label",)))
+    by_label = encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return encoded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.digest()).alias("codebooks_sha256")
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the keys, by checksum, is held out from learning."""
     documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-
-    def held_out(key: Column) -> Column:
-        return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))
-
+    held_out = _held_out("doc_id", 3, 1)
     model = toxicity.log_probabilities(toxicity.count_trigrams(documents))
-    known = labels.where(~held_out(F.col("doc_id")))
+    known = labels.where(~held_out)
     weights, words = toxicity.learn_weights(documents, known, model), toxicity.word_probabilities(documents, known)
     return toxicity.score_toxicity(documents, weights, model, words=words).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
