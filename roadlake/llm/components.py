@@ -10,7 +10,7 @@ from roadlake.llm.storage import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node in ``links`` (``a``, ``b``, both long).
+    """``node`` and ``component`` (its smallest node) for every node in ``links`` (``a``, ``b``, of one type that has an order).
 
     Every node takes the smallest label among its neighbours and then the
     label of that label, so the distance to the smallest node is about halved

@@ -25,7 +25,7 @@ Prepare = Callable[[pa.Array], object]
 Similar = Callable[[object], np.ndarray]
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
     """Rows sorted by their first column, cut where its value changes: tables and the bounds of their groups."""
     rest = None
     for batch in batches:
@@ -94,7 +94,7 @@ def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, sim
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_groups(batches):
+        for table, bounds in whole_groups(batches):
             nodes, prepared = table.column("node").to_numpy(), prepare(_column(table, "item"))
             roots = np.arange(len(nodes))
             for low, high in zip(bounds[:-1], bounds[1:], strict=True):
@@ -141,7 +141,7 @@ def _compare_groups(members: DataFrame, prepare: Prepare, similar: Similar, bloc
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_groups(batches):
+        for table, bounds in whole_groups(batches):
             nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
             first_side, alone = table.column("first_side").to_numpy(), table.column("alone").to_numpy()
             roots, linked = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)

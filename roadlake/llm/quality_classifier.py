@@ -119,7 +119,8 @@ def fit_classifier(
     )
     # The sample bounds this table.
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    rows = checkpointed(with_statistics(labelled, "text", F.col("good")).coalesce(4))
+    # Measured by all tasks, then brought together: the models read these few rows many times.
+    rows = checkpointed(with_statistics(labelled, "text", F.col("good")).repartition(4))
     kinds = {row["good"]: row["count"] for row in rows.groupBy("good").count().collect()}
     if len(kinds) < 2:
         return Classifier(0.0 if not kinds else 5.0 if 1.0 in kinds else -5.0, ())

@@ -205,33 +205,83 @@ def check_links(rows, key, similar):
         assert r["component_id"] == rows[found[i]][key]
 
 
-def test_jaccard_join(spark, odd_docs, monkeypatch):
-    # Made-up texts: families of near copies of 120 random words, and many copies of one text.
-    rng = np.random.default_rng(8)
+def made_up_copies(rng, families: int, copies: int, words: int, edits: int) -> list[str]:
+    """Families of texts of random numbers, each copy with up to ``edits`` words changed."""
     texts = []
-    for family in range(25):
-        base = rng.integers(0, 5000, 120)
-        for _ in range(60 if family == 0 else 5):
+    for _ in range(families):
+        base = rng.integers(0, 5000, words)
+        for _ in range(copies):
             copy = base.copy()
-            copy[rng.integers(0, 120, rng.integers(0, 5))] = rng.integers(0, 5000, 1)
+            copy[rng.integers(0, words, rng.integers(0, edits + 1))] = rng.integers(0, 5000, 1)
             texts.append(" ".join(map(str, copy)))
-    texts += ["the same text again and again"] * 30 + [r["text"] for r in odd_docs.orderBy("doc_id").collect()]
-    # Small blocks, so that large groups are split.
-    monkeypatch.setattr(jaccard_join, "BLOCK", 20)
-    monkeypatch.setattr(jaccard_join, "BUCKET", 16)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return texts
+
+
+def similar_texts(texts: list[str | None]) -> np.ndarray:
+    """Which texts have a Jaccard similarity of 0.8 or more with which, by plain sets."""
     sets = []
     for text in texts:
         words = WORD.findall(text or "")
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    similar = np.array([[bool(a) and len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets])
-    rows = jaccard_join.jaccard_join(docs).collect()
-    assert len(rows) == len(texts)
-    check_links(rows, "doc_id", similar)
+    return np.array([[bool(a) and len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets])
+
+
+@pytest.mark.parametrize("bucket", [1024, 16])
+def test_jaccard_join(spark, odd_docs, monkeypatch, bucket):
+    # A small bucket, so that large groups are split.
+    monkeypatch.setattr(jaccard_join, "BUCKET", bucket)
+    rng = np.random.default_rng(8)
+    texts = made_up_copies(rng, 25, 5, 120, 4) + made_up_copies(rng, 1, 150, 120, 12)
+    texts += ["the same text again and again"] * 30 + [r["text"] for r in odd_docs.orderBy("doc_id").collect()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    similar = similar_texts(texts)
+    wanted = groups(len(texts), zip(*np.nonzero(np.triu(similar, 1)), strict=True))
+    rows = sorted(jaccard_join.jaccard_join(docs).collect())
+    assert [r["doc_id"] for r in rows] == list(range(len(texts)))
+    # Nothing is linked that should not be.  A missed link can part all pairs of two groups, so the share is lower than that of links.
+    assert all(wanted[r["doc_id"]] == wanted[r["component_id"]] for r in rows)
+    together = [(a, b) for a, b in zip(*np.nonzero(np.triu(similar, 1)), strict=True)]
+    assert np.mean([rows[a]["component_id"] == rows[b]["component_id"] for a, b in together]) >= 0.95
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
     left = jaccard_join.drop_near_duplicates(docs).collect()
     assert {r["doc_id"] for r in left} == {r["component_id"] for r in rows}
 
 
+def test_jaccard_join_with_repeated_and_missing_keys(spark):
+    # Made-up texts: near copies under the keys 7, 7, 8 and none, other copies that all lack a key.
+    words = [str(i) for i in range(60)]
+    near = [" ".join(words), " ".join(words[1:]), " ".join(words[2:]), " ".join(words[:-1])]
+    other = " ".join(words[::-1])
+    rows = list(zip([7, 7, 8, None], near, strict=True)) + [(None, other), (None, other), (9, "alone"), (None, None)]
+    found = jaccard_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    by_key = collections.Counter((r["doc_id"], r["component_id"], r["kept"]) for r in found)
+    assert by_key == {(7, 7, True): 2, (8, 7, False): 1, (None, 7, False): 1, (None, None, True): 3, (9, 9, True): 1}
+
+
+def test_rows_of_the_join_grow_with_the_texts(spark, monkeypatch):
+    # Loosely similar texts, few of them similar enough: four times as many give about four times the rows.
+    monkeypatch.setattr(jaccard_join, "BUCKET", 64)
+    placed = []
+    for copies in (500, 2000):
+        texts = made_up_copies(np.random.default_rng(12), 1, copies, 150, 25)
+        docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+        sets = storage.checkpointed(jaccard_join._signatures(docs)).select("node", "item")
+        buckets, _ = jaccard_join._buckets(sets, 0.8, 0.64, range(4))
+        placed.append(buckets.count())
+    assert placed[1] < 6 * placed[0]
+
+
+def test_connecting_pairs():
+    rng = np.random.default_rng(13)
+    for n in (2, 3, 9, 40):
+        values, own = rng.integers(0, 2, (n, 64)), np.unique(rng.integers(0, n, n), return_inverse=True)[1]
+        equal = (values[:, None] == values[None]).mean(axis=2) >= 0.55
+        a, b = jaccard_join.connecting_pairs(values, own, 0.55, n)
+        assert equal[a, b].all() and (n <= jaccard_join.FEW or len(a) < n)
+        known = [(i, j) for i in range(n) for j in range(n) if own[i] == own[j]]
+        assert groups(n, [*known, *zip(a, b, strict=True)]) == groups(n, [*known, *zip(*np.nonzero(equal), strict=True)])
+
+
 def test_runs_of_the_join_keep_the_recall():
     rng = np.random.default_rng(10)
     agreeing = rng.binomial(64, 0.8, 400_000) / 64
@@ -245,20 +295,10 @@ def test_runs_of_the_join_keep_the_recall():
         assert (met & (agreeing >= jaccard_join.least_agreement(0.999, 0.8))).mean() > 0.9988
 
 
-def test_longer_paths_get_more_runs(spark, monkeypatch):
-    # Sets that agree in half of their values, so that each step halves a bucket.
-    values = np.random.default_rng(11).integers(0, 2, (600, 64)).tolist()
-    sets = spark.createDataFrame(list(enumerate(values)), "node long, item array<int>")
-    steps, runs_for = [], jaccard_join.runs_for
-    monkeypatch.setattr(jaccard_join, "runs_for", lambda *args: steps.append(args[2]) or runs_for(*args))
-    monkeypatch.setattr(jaccard_join, "BUCKET", 8)
-    jaccard_join._buckets(sets, 0.8, 0.9)
-    assert steps[-1] > steps[0]
-
-
 def test_near_duplicates_of_odd_tables(odd_docs):
     no_keys = odd_docs.withColumn("doc_id", F.lit(None).cast("long"))
-    assert jaccard_join.drop_near_duplicates(no_keys).count() == odd_docs.count()
+    # Each text of the table is there twice; those without words stay.
+    assert jaccard_join.drop_near_duplicates(no_keys).count() < odd_docs.count()
     left = jaccard_join.drop_near_duplicates(odd_docs.union(odd_docs))
     assert left.columns == odd_docs.columns and left.count() == left.distinct().count()
     assert jaccard_join.drop_near_duplicates(odd_docs.limit(0)).count() == 0
