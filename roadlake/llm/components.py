@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.storage import checkpointed
+from roadlake.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder; nothing is collected but the number of changes.
     """
     there_and_back = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    both = checkpointed(links.select(there_and_back.alias("link")).select("link.*").distinct())
-    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
+    both = stored(links.select(there_and_back.alias("link")).select("link.*").distinct())
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
         "node", F.least("node", "low").alias("component")
     ))
     while True:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.col("component").alias("before"), F.least("component", "low").alias("component")
         )
         far = labels.select(F.col("node").alias("component"), F.col("component").alias("far"))
-        following = checkpointed(
+        following = stored(
             lower.join(far, "component").select("node", "before", F.least("component", "far").alias("component"))
         )
         changed = following.where(F.col("before") != F.col("component")).limit(1).count()

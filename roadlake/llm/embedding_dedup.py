@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.pairs import count_links, links_in_buckets
-from roadlake.llm.storage import checkpointed
+from roadlake.llm.storage import stored
 from roadlake.llm.workers import map_batches
 
 # Vectors for each possible row of signs; sets how many signs a table has.
@@ -84,13 +84,13 @@ def near_duplicate_vectors(
     value = F.col(vector)
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = F.col(label).isNotNull() & finite & F.exists(value, lambda x: x != 0)
-    rows = checkpointed(
+    rows = stored(
         vectors.select(
             F.col(key).alias("key"), F.col(label).alias("label"), value.alias("item"),
             F.when(usable, F.xxhash64(label, vector)).alias("node"),
         )
     )
-    items = checkpointed(
+    items = stored(
         rows.where(F.col("node").isNotNull()).groupBy("node").agg(
             F.any_value("label").alias("label"), F.any_value("item").alias("item")
         )

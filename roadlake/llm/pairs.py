@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.components import connected_components, spanning_roots
-from roadlake.llm.storage import checkpointed
+from roadlake.llm.storage import stored
 from roadlake.llm.workers import map_batches
 
 # Turns the items of some rows into something that can be sliced; tells which of a slice's items are similar.
@@ -54,7 +54,7 @@ def _unconnected_parts(large: DataFrame, links: DataFrame, limit: int) -> DataFr
     Its nodes and all others are cut into parts of about ``limit``, and every
     two parts form a bucket of their own, save two parts of that group.
     """
-    grouped = checkpointed(
+    grouped = stored(
         large.join(connected_components(links), "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
@@ -84,7 +84,7 @@ def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, sim
     parts, each with the bucket's smallest node, which connects near copies of
     one item.  What is not connected by then is compared across all parts.
     """
-    sizes = checkpointed(buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"))
+    sizes = stored(buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"))
     parts = F.ceil(F.col("size") / limit)
     part = F.pmod(F.xxhash64("node", "bucket"), parts)
     placed = buckets.join(sizes, "bucket").select(F.xxhash64("bucket", part).alias("bucket"), "node")
@@ -116,7 +116,7 @@ def links_in_buckets(buckets: DataFrame, items: DataFrame, prepare: Prepare, sim
     large = sizes.where(parts > 1).select("bucket")
     if large.isEmpty():
         return links
-    links = checkpointed(links)
+    links = stored(links)
     return links.union(links_of(_unconnected_parts(buckets.join(large, "bucket"), links, limit)))
 
 
@@ -170,7 +170,7 @@ def count_links(
     table with ``node`` and ``first`` (smallest key of the node).  The
     component's id is its smallest key.  A row without a node has no links.
     """
-    nodes = checkpointed(
+    nodes = stored(
         rows.where(F.col("node").isNotNull()).groupBy("node").agg(
             F.count("*").alias("copies"), F.min("key").alias("first")
         )
@@ -178,7 +178,7 @@ def count_links(
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = items(groups.join(sizes, "component").join(nodes, "node"))
-    compared = checkpointed(_compare_groups(members, prepare, similar, block))
+    compared = stored(_compare_groups(members, prepare, similar, block))
     linked = compared.groupBy("node").agg(F.sum("linked").alias("linked"))
     components = connected_components(compared.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
 

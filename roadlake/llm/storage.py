@@ -33,3 +33,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return os.path.join(shared_folder(spark), "roadlake-llm", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a table in the shared folder.
+
+    Unlike a checkpoint it is planned with its true size.  A checkpoint keeps
+    the estimate, which each join multiplies, so that loops over joins end in
+    numbers too long to compute with.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
