@@ -1,14 +1,17 @@
 """Token ids of whole texts, from files of the ``tokenizers`` library.
 
 Corpora repeat their words, so a text's ids are put together from those of its
-words, and the tokenizer sees each word once.  That holds where a tokenizer
+words, and a new word's from the pieces that the tokenizer splits it into, such
+as runs of letters; each piece is encoded once.  That holds where a tokenizer
 never joins characters across a space before a word.  Texts that have other
-white space around their spaces go to the tokenizer whole.
+white space around their spaces, or the string of a special token, go to the
+tokenizer whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 
 import numpy as np
@@ -16,7 +19,7 @@ from tokenizers import Tokenizer
 
 # Closes each document.
 END = np.array([1], "<u4").tobytes()
-# Words remembered by one Python process, about 200 bytes each.
+# Words, and pieces of words, remembered by one Python process, about 200 bytes each.
 REMEMBERED = 1_000_000
 # Texts that are split into words at once; the words take far more memory than the texts.
 TOGETHER = 256
@@ -33,8 +36,10 @@ class WordTokenizer:
         # Spark runs one task per core, so the library gets no threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        # The strings of special tokens are ordinary text in a corpus.
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._normalizer, self._model = self._tokenizer.normalizer, self._tokenizer.model
+        self._splitter = self._tokenizer.pre_tokenizer
+        self._pieces: dict[str, bytes] = {}
         self.spaced = bool(self._tokenizer.encode(" ", add_special_tokens=False).ids)
         self._known: dict[str, bytes | None] = {}
 
@@ -54,16 +59,27 @@ class WordTokenizer:
             else:
                 self._known[word] = None
         if plain:
-            lead = " " if self.spaced else ""
-            encoding = self._tokenizer.encode(
-                [lead + word for word in plain], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, "<u4")
-            ends = np.searchsorted(np.array(encoding.word_ids), np.arange(len(plain)), side="right")
-            start = 0
-            for word, end in zip(plain, ends.tolist(), strict=True):
-                self._known[word] = ids[start:end].tobytes()
-                start = end
+            self._learn_plain(plain)
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Remember the ids of words without white space, put together from those of their pieces."""
+        line = " " + " ".join(words)
+        if self._normalizer:
+            line = self._normalizer.normalize_str(line)
+        lengths = [len(word) + 1 for word in line[1:].split(" ")]
+        ends, at, end = itertools.accumulate(lengths), -1, 0
+        ids: list[list[bytes]] = [[] for _ in words]
+        pieces = self._pieces
+        for piece, (start, _) in self._splitter.pre_tokenize_str(line):
+            while start >= end:
+                at, end = at + 1, next(ends)
+            known = pieces.get(piece)
+            if known is None:
+                known = np.array([token.id for token in self._model.tokenize(piece)], "<u4").tobytes()
+                pieces[piece] = known
+            ids[at].append(known)
+        for word, own in zip(words, ids, strict=True):
+            self._known[word] = b"".join(own)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a NULL text has none."""
@@ -73,6 +89,8 @@ class WordTokenizer:
         split = [((text or "").replace("\n", " \n" if self.spaced else " ")).split(" ") for text in texts]
         if len(self._known) > REMEMBERED:
             self._known = {}
+        if len(self._pieces) > REMEMBERED:
+            self._pieces = {}
         known = self._known
         # With a space before it, a text's first word is like any other, so that word is encoded apart.
         bodies = [words[1:] for words in split] if self.spaced else split
@@ -82,7 +100,7 @@ class WordTokenizer:
         result = []
         for text, words, body in zip(texts, split, bodies, strict=True):
             parts = [known[word] for word in body]
-            if None in parts:
+            if None in parts or any(token in text for token in self._special if text):
                 result.append(self._ids(text))
             else:
                 result.append((self._ids(words[0]) if self.spaced else b"") + b"".join(parts))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadlake.llm import embedding_dedup, jaccard_join, jobs, mixing, packing, sharding, storage, token_files
+from roadlake.llm import embedding_dedup, jaccard_join, jobs, mixing, packing, sharding, storage, token_files, tokenizing
 from roadlake.llm.components import connected_components
 from roadlake.llm.pairs import links_in_buckets
 from roadlake.llm.text import word_count
@@ -22,7 +22,6 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def tokens(name, text):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -138,6 +137,21 @@ def test_packing(spark, odd_docs, corpus_folder):
     assert packing.pack_documents(odd_docs.limit(0), jobs.tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_are_those_of_the_library(corpus_folder, name):
+    # Made-up texts with special tokens' strings, odd white space, contractions, and letters that change when lowered.
+    texts = [
+        "a<|endoftext|>b c", "<|STARTOFTEXT|> <|startoftext|>x", "don't won'T it's we'll", "İstanbul ΑΣ ǅ ß Å e\u0301a \u0301b",
+        "a\u00a0b c\x1cd \x85 e", "  two  spaces ", "\n\nx\n y", "12345 6a7 __x__ a.b,c!!", "🙂👍🏽 and 漢字かな", "\x00\x01 \ufeffx", "", None,
+    ]
+    import pyarrow.parquet as pq
+    texts += pq.read_table(os.path.join(corpus_folder, "documents.parquet"), columns=["text"]).column(0).to_pylist()
+    library = Tokenizer.from_file(jobs.tokenizer_file(name))
+    found = tokenizing.word_tokenizer(jobs.tokenizer_file(name)).encode(texts)
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_best_fit_decreasing():
     lengths = np.random.default_rng(4).integers(1, 101, 400)
     sequences, offsets, used = packing.best_fit_decreasing(lengths, 100)
