@@ -9,22 +9,18 @@ its profiles, under the lake folder of :func:`roadlake.plans.lake.lake_root`
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import json
 import os
-from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-
 from roadlake import __version__, schemas
+from roadlake.functions.columns import crash_time_order
 from roadlake.operators import approx, features, geo, incidents, measures, models, quality, stations, trends
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
 from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed, read_feed_table
-from roadlake.sources.sinks import write_layer
 from roadlake.sources.weather import unpack_daily_series
 from roadlake.streaming import incidents as sinc
 from roadlake.streaming import traffic as stra
@@ -68,30 +64,6 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
     return ds.build_fact(load_feeds(spark, folder))
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Hash of this library's source files, so checkpoints of other code versions are never reused."""
-    base = Path(__file__).parent
-    digest = hashlib.sha256()
-    for path in sorted(base.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(path.relative_to(base).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-def workspace(spark: SparkSession, folder: str, job: str) -> str:
-    """The lake sub-folder where ``job`` publishes for the feeds of ``folder``.
-
-    It is keyed by the feed files' names, sizes and times, so re-landed feeds
-    get a fresh folder (and fresh stream checkpoints) instead of being taken
-    as already processed, and by the library's code fingerprint.
-    """
-    listing = json.dumps([folder.rstrip("/"), lk.feed_files(spark, folder)])
-    tag = hashlib.sha256(listing.encode()).hexdigest()[:16]
-    return os.path.join(lk.lake_root(spark), f"v{__version__}-{code_fingerprint()}", tag, job)
-
-
 def ongoing_workspace(spark: SparkSession, folder: str, job: str) -> str:
     """The lake sub-folder of a job that goes on from where its last run ended.
 
@@ -102,14 +74,21 @@ def ongoing_workspace(spark: SparkSession, folder: str, job: str) -> str:
     return os.path.join(lk.lake_root(spark), f"v{__version__}", tag, job)
 
 
+def lake_of(spark: SparkSession, folder: str, job: str) -> lk.Lake:
+    """Where ``job`` publishes for the feeds of ``folder``.
+
+    The place stays the same: each run replaces the datasets there by new
+    versions, and a run that fails leaves the last ones readable.
+    """
+    return lk.Lake(spark, ongoing_workspace(spark, folder, job))
+
+
 def _publish(spark: SparkSession, folder: str, job: str, dataset: str, df: DataFrame, profiles: dict) -> DataFrame:
-    """Write ``df`` and its profiles under the job's workspace; return the dataset read back."""
-    root = workspace(spark, folder, job)
+    """Write ``df`` and its profiles where the job publishes; return the dataset read back."""
+    lake = lake_of(spark, folder, job)
     for name, profile in profiles.items():
-        profile.write.mode("overwrite").parquet(os.path.join(root, "quality", name))
-    path = os.path.join(root, dataset)
-    lk.write_observed(df, path)
-    return spark.read.parquet(path)
+        lake.replace(f"quality/{name}", profile)
+    return lake.replace(dataset, df)
 
 
 def _profiled(df: DataFrame):
@@ -118,23 +97,21 @@ def _profiled(df: DataFrame):
     return df.observe(obs, *quality.profile_metrics(df)), obs
 
 
-def _write_profiles(spark: SparkSession, root: str, columns: list, obs: Observation, written: DataFrame) -> None:
+def _write_profiles(lake: lk.Lake, columns: list, obs: Observation, written: DataFrame) -> None:
     """Write the NULL profile and integrity summary that ``obs`` gathered while ``written`` was written."""
     # Spark leaves out the parts of a plan that give no rows, and with them what they would have observed.
     metrics = {} if written.isEmpty() else obs.get
-    nulls, summary = quality.profiles_from_metrics(spark, columns, metrics)
-    nulls.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "null_profile"))
-    summary.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "quality", "integrity"))
+    nulls, summary = quality.profiles_from_metrics(lake.spark, columns, metrics)
+    lake.replace("quality/null_profile", nulls.coalesce(1))
+    lake.replace("quality/integrity", summary.coalesce(1))
 
 
 def _publish_profiled(spark: SparkSession, folder: str, job: str, dataset: str, df: DataFrame) -> DataFrame:
     """Write ``df`` with its NULL profile and integrity taken during the same write."""
-    root = workspace(spark, folder, job)
+    lake = lake_of(spark, folder, job)
     observed, obs = _profiled(df)
-    path = os.path.join(root, dataset)
-    observed.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    _write_profiles(spark, root, df.columns, obs, written)
+    written = lake.replace(dataset, observed)
+    _write_profiles(lake, df.columns, obs, written)
     return written
 
 
@@ -145,26 +122,22 @@ def extract_traffic_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Land one state's lane counts unchanged as the raw traffic dataset, with its rows, states and years."""
     raw = lk.extract_traffic_feed(read_feed_table(spark, folder, "lane_counts"))
     landed = _publish(spark, folder, "extract_traffic_feed", "raw/traffic", raw, {})
-    root = workspace(spark, folder, "extract_traffic_feed")
-    quality.feed_summary(landed).write.mode("overwrite").parquet(os.path.join(root, "quality", "feed_summary"))
+    lake_of(spark, folder, "extract_traffic_feed").replace("quality/feed_summary", quality.feed_summary(landed))
     return landed
 
 
 def extract_station_registry(spark: SparkSession, delivery: str) -> DataFrame:
     """Land the station registry, delivered as CSV files in the folder ``delivery``, as the raw stations dataset."""
     registry_rows = read_feed(spark, delivery, schemas.COUNT_STATIONS, "csv")
-    root = ongoing_workspace(spark, delivery, "extract_station_registry")
-    return spark.read.parquet(write_layer(registry_rows, root, "raw", "stations"))
+    return lake_of(spark, delivery, "extract_station_registry").replace("raw/stations", registry_rows)
 
 
 def extract_collision_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the period's collisions unchanged as the raw incidents dataset, with its rows and years."""
     raw = lk.extract_collision_feed(read_feed_table(spark, folder, "collisions"))
     landed = _publish(spark, folder, "extract_collision_feed", "raw/incidents", raw, {})
-    root = workspace(spark, folder, "extract_collision_feed")
-    quality.collision_feed_summary(landed).write.mode("overwrite").parquet(
-        os.path.join(root, "quality", "feed_summary")
-    )
+    summary = quality.collision_feed_summary(landed)
+    lake_of(spark, folder, "extract_collision_feed").replace("quality/feed_summary", summary)
     return landed
 
 
@@ -192,12 +165,10 @@ def clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed_table(spark, folder, "lane_counts")
     narrowed = ds.narrow_lane_counts(raw)
     observed, obs = _profiled(narrowed)
-    root = workspace(spark, folder, "clean_traffic")
-    quality.duplicate_report(raw).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
-    path = os.path.join(root, "processed", "traffic")
-    ds.sum_partial_counts(observed).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    _write_profiles(spark, root, narrowed.columns, obs, written)
+    lake = lake_of(spark, folder, "clean_traffic")
+    lake.replace("quality/repeated_rows", quality.duplicate_report(raw))
+    written = lake.replace("processed/traffic", ds.sum_partial_counts(observed))
+    _write_profiles(lake, narrowed.columns, obs, written)
     return written
 
 
@@ -213,8 +184,7 @@ def clean_stations(spark: SparkSession, folder: str) -> DataFrame:
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Processed weather, unchanged, with NULL profile, integrity and repeated rows."""
     wx = weather(spark, folder)
-    root = workspace(spark, folder, "clean_weather")
-    quality.duplicate_report(wx).write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
+    lake_of(spark, folder, "clean_weather").replace("quality/repeated_rows", quality.duplicate_report(wx))
     return _publish_profiled(spark, folder, "clean_weather", "processed/weather", wx)
 
 
@@ -224,29 +194,18 @@ def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     The incidents are computed once: the processed dataset is written and the
     curated copy, the chronological CSV and the daily totals are fed from it.
     """
-    from roadlake.functions.columns import crash_time_order
-    from roadlake.sources.sinks import publish
-
-    raw = read_feed_table(spark, folder, "collisions")
-    before = ds.incidents_in_period(raw)
-    root = workspace(spark, folder, "clean_incidents")
-    quality.null_profile_before_after(before).write.mode("overwrite").parquet(
-        os.path.join(root, "quality", "null_profile_before_after")
-    )
+    before = ds.incidents_in_period(read_feed_table(spark, folder, "collisions"))
+    lake = lake_of(spark, folder, "clean_incidents")
+    lake.replace("quality/null_profile_before_after", quality.null_profile_before_after(before))
     geolocated = before.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     # One aggregate tells both the distinct crashes and how often each was reported.
-    copies_path = os.path.join(root, "quality", "report_copies")
-    quality.count_copies(geolocated).write.mode("overwrite").parquet(copies_path)
-    copies = spark.read.parquet(copies_path)
-    copies.where("n_copies > 1").write.mode("overwrite").parquet(os.path.join(root, "quality", "repeated_rows"))
+    copies = lake.replace("quality/report_copies", quality.count_copies(geolocated))
+    lake.replace("quality/repeated_rows", copies.where("n_copies > 1"))
+    out = lake.replace("processed/incidents", copies.drop("n_copies"))
+    lake.replace("curated/incidents_geospatial", out)
     order = [F.col("date").asc_nulls_first(), crash_time_order("crash_time").asc_nulls_first()]
-    out = publish(
-        copies.drop("n_copies"),
-        [os.path.join(root, "processed", "incidents"), os.path.join(root, "curated", "incidents_geospatial")],
-        csv_path=os.path.join(root, "exports", "incidents_geospatial_csv"),
-        order_by=order,
-    )
-    ds.daily_incidents(out).write.mode("overwrite").parquet(os.path.join(root, "processed", "incidents_daily"))
+    lake.replace_csv("exports/incidents_geospatial_csv", out, order)
+    lake.replace("processed/incidents_daily", ds.daily_incidents(out))
     return out
 
 
@@ -257,9 +216,8 @@ def daily_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_traffic_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Curated traffic_enriched, with station coverage and NULLs before and after the coordinate filter."""
-    path = os.path.join(workspace(spark, folder, "join_traffic_stations"), "processed", "traffic")
-    traffic(spark, folder).write.mode("overwrite").parquet(path)
-    t, s = spark.read.parquet(path), registry(spark, folder)
+    hourly = lake_of(spark, folder, "join_traffic_stations").replace("processed/traffic", traffic(spark, folder))
+    t, s = hourly, registry(spark, folder)
     profiles = {
         "station_coverage": quality.station_coverage(t, s),
         "null_profile_before_after": quality.null_profile_before_after(ds.stations_with_traffic(t, s)),
@@ -283,19 +241,18 @@ def build_mobility_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The fact as one CSV file with a header, read back with the fact's types."""
-    path = os.path.join(workspace(spark, folder, "export_fact_csv"), "exports", "fact_csv")
-    return lk.export_fact_csv(fact(spark, folder), path)
+    return lk.export_fact_csv(fact(spark, folder), ongoing_workspace(spark, folder, "export_fact_csv"))
 
 
 def build_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Every layered dataset, both exports and the quality table for NY in 2020."""
-    return lk.build_lake(spark, folder, workspace(spark, folder, "build_lake"))
+    return lk.build_lake(spark, folder, ongoing_workspace(spark, folder, "build_lake"))
 
 
 def resume_lake_build(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the lake left by an earlier run in this job's folder, rebuilding only missing or
     incomplete datasets; with nothing left over it builds the whole lake."""
-    return lk.build_lake(spark, folder, workspace(spark, folder, "build_lake"), resume=True)
+    return lk.build_lake(spark, folder, ongoing_workspace(spark, folder, "build_lake"), resume=True)
 
 
 def refresh_traffic_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,17 +368,15 @@ def validate_lane_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of the raw lane-count feed; failing rows go to a quarantine dataset."""
     raw = read_feed_table(spark, folder, "lane_counts")
     flags = quality.lane_count_rule_flags(raw)
-    path = os.path.join(workspace(spark, folder, "validate_lane_counts"), "quarantine", "lane_counts")
-    quality.quarantine_rows(raw, flags).write.mode("overwrite").parquet(path)
-    return quality.counts_from_quarantine(spark.read.parquet(path), quality.LANE_COUNT_RULES)
+    quarantine = lake_of(spark, folder, "validate_lane_counts").replace("quarantine/lane_counts", quality.quarantine_rows(raw, flags))
+    return quality.counts_from_quarantine(quarantine, quality.LANE_COUNT_RULES)
 
 
 def validate_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of the raw collision feed; failing rows go to a quarantine dataset."""
     raw, flags = quality.collision_rule_flags(read_feed_table(spark, folder, "collisions"))
-    path = os.path.join(workspace(spark, folder, "validate_collisions"), "quarantine", "collisions")
-    quality.quarantine_rows(raw, flags).write.mode("overwrite").parquet(path)
-    return quality.counts_from_quarantine(spark.read.parquet(path), quality.COLLISION_RULES)
+    quarantine = lake_of(spark, folder, "validate_collisions").replace("quarantine/collisions", quality.quarantine_rows(raw, flags))
+    return quality.counts_from_quarantine(quarantine, quality.COLLISION_RULES)
 
 
 # --- features ----------------------------------------------------------------------------------

@@ -245,7 +245,10 @@ def segment_measures(fact: DataFrame) -> DataFrame:
         F.sum("day_counted_rows").alias("day_counted_rows"),
         F.max("day_incidents").alias("day_incidents"),
     )
-    out = sets.groupBy("area_class", "intensity", "gid").agg(
+    # A row without values for the grand total, which a fact without rows has too.
+    nothing = [F.lit(6 if name == "gid" else None).cast(kind).alias(name) for name, kind in sets.dtypes]
+    total = sets.sparkSession.range(1).select(*nothing)
+    out = sets.union(total).groupBy("area_class", "intensity", "gid").agg(
         F.sum("day_volume").alias("total_volume"),
         F.count("date").alias("days"),
         F.sum("day_counted_rows").alias("counted_rows"),

@@ -29,7 +29,7 @@ from roadlake.functions.columns import crash_time_order
 from roadlake.operators import datasets as ds
 from roadlake.operators import quality as qa
 from roadlake.sources.feeds import Feeds, bind_by_name
-from roadlake.sources.sinks import dataset_path, export_csv, partitioned_writer
+from roadlake.sources.sinks import dataset_path, export_csv, partitioned_writer, read_csv_export
 from roadlake.sources.weather import location_weather
 
 LAKE_ROOT_CONF = "spark.roadlake.lake.root"
@@ -157,9 +157,26 @@ class Lake:
         return json.loads(text) if text else {}
 
     def path(self, name: str) -> str:
-        """The folder of a dataset's last complete version."""
-        layer, dataset = name.split("/", 1)
-        return os.path.join(dataset_path(self.root, layer, dataset), self._record(name)["version"])
+        """The folder of a dataset's or export's last complete version."""
+        return os.path.join(self.root, name, self._record(name)["version"])
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a new version of any dataset, e.g. ``curated/x`` or ``quality/y``, and return it read back.
+
+        Readers see the last version until this one is complete, and those
+        that have begun to read that one go on.
+        """
+        version = uuid.uuid4().hex
+        df.write.parquet(os.path.join(self.root, name, version))
+        self._set_marker(name, "complete", {"version": version}, df.schema)
+        return self.read(name)
+
+    def replace_csv(self, name: str, df: DataFrame, order_by: list) -> str:
+        """Write a new version of a single-file CSV export and return its folder."""
+        version = uuid.uuid4().hex
+        export_csv(df, os.path.join(self.root, name, version), order_by=order_by)
+        self._set_marker(name, "complete", {"version": version})
+        return self.path(name)
 
     def read(self, name: str) -> DataFrame:
         """A dataset with the column order and types it was written with.
@@ -189,10 +206,6 @@ class Lake:
             record["schema"] = schema.json()
         write_small_file(self.spark, self._marker(name), json.dumps(record))
 
-    def _clear_marker(self, name: str) -> None:
-        """Mark an export as being written in place, so a stop before its completion is detected."""
-        self._set_marker(name, "writing", {})
-
     def publish(self, name: str, df: DataFrame, resume: bool = False) -> dict:
         """Write a new version of a dataset unless a resumed build finds it complete; return its counts."""
         if resume:
@@ -201,8 +214,8 @@ class Lake:
                 stats = {"row_count": done["row_count"], "null_cells": done["null_cells"]}
                 self.results[name] = stats
                 return stats
-        version, (layer, dataset) = uuid.uuid4().hex, name.split("/", 1)
-        path = os.path.join(dataset_path(self.root, layer, dataset), version)
+        version = uuid.uuid4().hex
+        path = os.path.join(dataset_path(self.root, *name.split("/", 1)), version)
         stats = write_observed(df, path, PARTITIONED_BY.get(name, ()), name in IN_ORDER)
         self._set_marker(name, "complete", {**stats, "version": version}, df.schema)
         self.results[name] = stats
@@ -221,23 +234,20 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 FEED_NAMES = ("lane_counts", "count_stations", "weather_days", "weather_payloads", "collisions")
 
 
-def feed_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
-    """(path, bytes, modification time) of every file of the landed feeds, from the file system listing."""
-    out = []
-    for name in FEED_NAMES:
-        fs, hpath = _filesystem(spark, os.path.join(folder, f"{name}.parquet"))
-        if not fs.exists(hpath):
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return sorted(out)
-
-
 def build_key(feeds_folder: str, spark: SparkSession, params: LakeParams) -> str:
-    """Fingerprint of the landed feed files (names, sizes, times) and the parameters of a build."""
-    blob = json.dumps({"files": feed_files(spark, feeds_folder), "params": params.as_dict()}, sort_keys=True)
+    """Fingerprint of the landed feeds and the parameters of a build.
+
+    A feed counts as changed when its number of files, its bytes or the time
+    of its last change differ; the file system adds these up itself.
+    """
+    feeds = []
+    for name in FEED_NAMES:
+        fs, path = _filesystem(spark, os.path.join(feeds_folder, f"{name}.parquet"))
+        if fs.exists(path):
+            total = fs.getContentSummary(path)
+            changed = int(fs.getFileStatus(path).getModificationTime())
+            feeds.append((name, int(total.getFileCount()), int(total.getLength()), changed))
+    blob = json.dumps({"feeds": feeds, "params": params.as_dict()}, sort_keys=True)
     return hashlib.sha256(blob.encode()).hexdigest()
 
 
@@ -334,26 +344,19 @@ def run_build(
         resume,
     )
 
-    exports = os.path.join(root, "exports")
     geo_order = [F.col("date").asc_nulls_first(), crash_time_order("crash_time").asc_nulls_first()]
-    _export_once(lake, "exports/incidents_geospatial_csv", lake.read("curated/incidents_geospatial"),
-                 os.path.join(exports, "incidents_geospatial_csv"), geo_order, resume)
-    _export_once(lake, "exports/fact_csv", lake.read("curated/traffic_weather_incidents"),
-                 os.path.join(exports, "fact_csv"), fact_csv_order(), resume)
+    _export_once(lake, "exports/incidents_geospatial_csv", lake.read("curated/incidents_geospatial"), geo_order, resume)
+    _export_once(lake, "exports/fact_csv", lake.read("curated/traffic_weather_incidents"), fact_csv_order(), resume)
 
     # Repeated join keys of the lookups, which multiply fact rows.
-    fanout = qa.join_key_fanout(stations, weather, traffic)
-    fanout.write.mode("overwrite").parquet(os.path.join(root, "quality", "join_key_fanout"))
+    lake.replace("quality/join_key_fanout", qa.join_key_fanout(stations, weather, traffic))
 
     rows = []
     for name in DATASET_ORDER:
         st = lake.results[name]
         pct = None if st["row_count"] == 0 else 100.0 - st["null_cells"] * 100.0 / st["row_count"]
         rows.append((name, st["row_count"], st["null_cells"], pct))
-    quality = spark.createDataFrame(rows, QUALITY_SCHEMA)
-    quality_path = os.path.join(root, "quality", "datasets")
-    quality.coalesce(1).write.mode("overwrite").parquet(quality_path)
-    return spark.read.schema(QUALITY_SCHEMA).parquet(quality_path)
+    return lake.replace("quality/datasets", spark.createDataFrame(rows, QUALITY_SCHEMA).coalesce(1))
 
 
 def fact_csv_order() -> list:
@@ -361,12 +364,9 @@ def fact_csv_order() -> list:
     return [F.col(c).asc_nulls_first() for c in ("station_id", "date", "hours")]
 
 
-def _export_once(lake: Lake, name: str, df: DataFrame, path: str, order, resume: bool) -> None:
-    if resume and lake.marker(name) is not None:
-        return
-    lake._clear_marker(name)
-    export_csv(df, path, order_by=order)
-    lake._set_marker(name, "complete", {})
+def _export_once(lake: Lake, name: str, df: DataFrame, order: list, resume: bool) -> None:
+    if not (resume and lake.marker(name)):
+        lake.replace_csv(name, df, order)
 
 
 def build_lake(spark: SparkSession, feeds_folder: str, root: str, params: LakeParams | None = None,
@@ -418,9 +418,7 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
+def export_fact_csv(fact: DataFrame, root: str) -> DataFrame:
     """Write the fact as one CSV file with a header, ordered by station, date and hour, and read it back."""
-    export_csv(fact, path, order_by=fact_csv_order())
-    from roadlake.sources.sinks import read_csv_export
-
+    path = Lake(fact.sparkSession, root).replace_csv("exports/fact_csv", fact, fact_csv_order())
     return read_csv_export(fact.sparkSession, path, FACT_SCHEMA)

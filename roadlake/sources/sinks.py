@@ -20,18 +20,6 @@ def dataset_path(root: str, layer: str, dataset: str) -> str:
     return os.path.join(root, layer, dataset)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a Parquet dataset.  The job commit makes the new files visible at once."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def write_layer(df: DataFrame, root: str, layer: str, dataset: str) -> str:
-    """Replace ``dataset`` in ``layer`` of the lake at ``root``; return its path."""
-    path = dataset_path(root, layer, dataset)
-    write_parquet(df, path)
-    return path
-
-
 def export_csv(df: DataFrame, path: str, order_by: list[Column] | None = None, single_file: bool = True) -> None:
     """Write a CSV export with a header; NULL becomes an empty field, an empty text a quoted one.
 
@@ -82,23 +70,3 @@ def write_partitioned(
     """
     mode = "dynamic" if replace_touched_only else "static"
     partitioned_writer(df, by, writers).mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
-
-
-def publish(df: DataFrame, parquet_paths: list[str], csv_path: str | None = None,
-            order_by: list[Column] | None = None) -> DataFrame:
-    """Write one result to several targets, computing it once.
-
-    The first Parquet path is written from ``df``; the other copies and the
-    CSV export are fed from that written dataset, so the upstream plan never
-    runs twice.  Returns the written dataset.
-    """
-    if not parquet_paths:
-        raise ValueError("publish needs at least one Parquet target")
-    spark = df.sparkSession
-    write_parquet(df, parquet_paths[0])
-    written = spark.read.parquet(parquet_paths[0])
-    for path in parquet_paths[1:]:
-        write_parquet(written, path)
-    if csv_path is not None:
-        export_csv(written, csv_path, order_by=order_by)
-    return written

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 import shutil
 
 import numpy as np
@@ -94,21 +95,6 @@ def test_hotspot_components_match_union_find(spark):
     assert len(got) == len(busy)
 
 
-def test_nearest_location_grid_search_matches_brute_force(spark):
-    # Made-up station positions and weather locations spread over the globe.
-    rng = np.random.default_rng(7)
-    st = [(i, float(rng.uniform(-60, 60)), float(rng.uniform(-179, 179))) for i in range(40)]
-    lo = [(100 + j, float(rng.uniform(-70, 70)), float(rng.uniform(-179, 179))) for j in range(25)]
-    positions = spark.createDataFrame(st, "station_id long, latitude double, longitude double")
-    locs = spark.createDataFrame(lo, "location_id long, loc_lat double, loc_lon double")
-    got = {r["station_id"]: (r["location_id"], r["distance_m"]) for r in
-           geo.nearest_by_grid(positions, locs, cell_deg=5.0).collect()}
-    for sid, la, lon in st:
-        best = min(((_hav(la, lon, a, b), j) for j, a, b in lo))
-        gd = _hav(la, lon, *[(a, b) for j, a, b in lo if j == got[sid][0]][0])
-        assert abs(gd - best[0]) < 1e-6
-
-
 def test_nearby_incidents_match_brute_force(spark, odd_folder):
     got = {(r["station_id"], r["latitude"], r["longitude"]): (r["crashes"], r["injured"]) for r in
            jobs.station_nearby_incidents(spark, odd_folder).collect()}
@@ -279,8 +265,8 @@ def test_lake_resume_after_a_stop_equals_a_clean_run(spark, small_folder, scratc
 
 
 def test_fact_export_is_one_ordered_csv_file(spark, small_folder, scratch_dir):
-    path = os.path.join(scratch_dir, "fact_csv")
-    back = lk.export_fact_csv(jobs.fact(spark, small_folder), path)
+    back = lk.export_fact_csv(jobs.fact(spark, small_folder), scratch_dir)
+    path = lk.Lake(spark, scratch_dir).path("exports/fact_csv")
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     with open(os.path.join(path, files[0])) as fh:
@@ -318,11 +304,11 @@ def test_profiles_observed_during_writes_equal_standalone_profiles(spark, odd_fo
     from roadlake.sources.feeds import read_feed_table
 
     jobs.clean_traffic(spark, odd_folder)
-    root = jobs.workspace(spark, odd_folder, "clean_traffic")
+    lake = jobs.lake_of(spark, odd_folder, "clean_traffic")
     narrowed = ds.narrow_lane_counts(read_feed_table(spark, odd_folder, "lane_counts"))
-    got = spark.read.parquet(os.path.join(root, "quality", "null_profile"))
+    got = lake.read("quality/null_profile")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, quality.null_profile(narrowed).collect()))
-    got = spark.read.parquet(os.path.join(root, "quality", "integrity")).first()
+    got = lake.read("quality/integrity").first()
     want = quality.integrity_summary(narrowed).first()
     assert tuple(got) == pytest.approx(tuple(want))
 
@@ -338,15 +324,31 @@ def test_lake_build_twice_leaves_the_same_datasets(spark, small_folder, scratch_
         assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
-def test_workspace_changes_when_feeds_change(spark, small_folder, scratch_dir):
-    copy = os.path.join(scratch_dir, "feeds")
-    os.makedirs(copy)
+def test_published_datasets_stay_in_one_place(spark, small_folder, scratch_dir, monkeypatch):
+    feeds = os.path.join(scratch_dir, "feeds")
+    os.makedirs(feeds)
     for name in lk.FEED_NAMES:
-        shutil.copyfile(os.path.join(small_folder, f"{name}.parquet"), os.path.join(copy, f"{name}.parquet"))
-    before = jobs.workspace(spark, copy, "x")
-    with open(os.path.join(copy, "weather_days.parquet"), "ab") as fh:
-        fh.write(b"\0")
-    assert jobs.workspace(spark, copy, "x") != before
+        shutil.copyfile(os.path.join(small_folder, f"{name}.parquet"), os.path.join(feeds, f"{name}.parquet"))
+    key = lk.build_key(feeds, spark, lk.LakeParams())
+    first = jobs.clean_stations(spark, feeds)
+    before = sorted(map(str, first.collect()))
+    lake = jobs.lake_of(spark, feeds, "clean_stations")
+    # A new page, then a run that fails: the last dataset stays.
+    stations = spark.read.parquet(os.path.join(small_folder, "count_stations.parquet"))
+    shutil.move(os.path.join(feeds, "count_stations.parquet"), os.path.join(scratch_dir, "old.parquet"))
+    stations.union(stations.withColumn("latitude", F.lit(1.5))).write.parquet(os.path.join(feeds, "count_stations.parquet"))
+    assert lk.build_key(feeds, spark, lk.LakeParams()) != key
+    registry = jobs.ds.station_registry
+    failing = F.assert_true(F.col("latitude") > 99, "made to fail").isNull()
+    monkeypatch.setattr(jobs.ds, "station_registry", lambda raw: registry(raw).where(failing))
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.clean_stations(spark, feeds)
+    assert sorted(map(str, lake.read("processed/stations").collect())) == before
+    monkeypatch.undo()
+    assert jobs.clean_stations(spark, feeds).count() > len(before)
+    assert lake.read("processed/stations").count() > len(before)
+    # The rows that the first run returned can still be read.
+    assert sorted(map(str, first.collect())) == before
 
 
 def test_fact_without_broadcasts_equals_broadcast_plan(spark, odd_folder, monkeypatch):
@@ -366,12 +368,32 @@ def test_fact_without_broadcasts_equals_broadcast_plan(spark, odd_folder, monkey
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_nearest_location_grid_path_equals_inline_path(spark, odd_folder, monkeypatch):
-    inline = sorted(map(tuple, jobs.nearest_weather_location(spark, odd_folder).collect()))
-    monkeypatch.setattr(geo, "MAX_INLINE_LOCATIONS", 0)
-    grid = sorted(map(tuple, jobs.nearest_weather_location(spark, odd_folder).collect()))
-    assert [r[:4] for r in grid] == [r[:4] for r in inline]
-    assert all(abs(a[4] - b[4]) < 1e-6 for a, b in zip(grid, inline))
+def test_nearest_location_equals_a_search_through_all(spark):
+    rng = random.Random(4)
+    places = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(600)] + [(600, 40.5, -74.0), (601, 40.5, -74.0)]
+    stations = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(200)] + [(200, 40.4, -74.1), (201, 0.0, 179.99)]
+    for locations in (places, places[:1], []):
+        payloads = spark.createDataFrame(
+            [(i, lat, lon, 0, 86400, 86400) for i, lat, lon in locations],
+            "location_id long, latitude double, longitude double, time_start long, time_end long, interval_seconds long",
+        )
+        positions = spark.createDataFrame(stations, "station_id long, latitude double, longitude double")
+
+        found = {r["station_id"]: r for r in geo.nearest_weather_location(positions, payloads).collect()}
+        assert len(found) == len(stations)
+        for i, lat, lon in stations:
+            if not locations:
+                assert found[i]["location_id"] is None and found[i]["distance_m"] is None
+                continue
+            d, wanted = min((_hav(lat, lon, y, x), j) for j, y, x in locations)
+            assert found[i]["location_id"] == wanted and abs(found[i]["distance_m"] - d) < 1e-3
+
+
+def test_segments_of_an_empty_fact_have_a_grand_total(spark, small_folder):
+    from roadlake.operators import measures
+
+    rows = measures.segment_measures(jobs.fact(spark, small_folder).limit(0)).collect()
+    assert [tuple(r) for r in rows] == [(None, None, 3, None, 0, None, None, None)]
 
 
 def test_salted_join_equals_plain_join_with_a_hot_key(spark, odd_folder, monkeypatch):
@@ -464,12 +486,11 @@ def test_table_dedup_batch_replay_is_idempotent(spark, scratch_dir):
 
 def test_extract_jobs_report_their_feeds(spark, small_folder):
     landed = jobs.extract_traffic_feed(spark, small_folder)
-    root = jobs.workspace(spark, small_folder, "extract_traffic_feed")
-    summary = spark.read.parquet(os.path.join(root, "quality", "feed_summary")).first()
+    summary = jobs.lake_of(spark, small_folder, "extract_traffic_feed").read("quality/feed_summary").first()
     assert summary["row_count"] == landed.count() and summary["states"] == "36"
     jobs.extract_collision_feed(spark, small_folder)
-    root = jobs.workspace(spark, small_folder, "extract_collision_feed")
-    assert spark.read.parquet(os.path.join(root, "quality", "feed_summary")).first()["years"] == "2020"
+    lake = jobs.lake_of(spark, small_folder, "extract_collision_feed")
+    assert lake.read("quality/feed_summary").first()["years"] == "2020"
 
 
 def test_failed_rewrite_leaves_the_last_version_readable(spark, scratch_dir):

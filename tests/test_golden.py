@@ -180,14 +180,15 @@ def test_hotspot_ranks_break_ties_by_cell(spark):
 
 
 def test_daily_totals_written_beside_incidents(spark, golden, scratch_dir):
-    from roadlake.sources.sinks import write_layer
+    from roadlake.plans.lake import Lake
 
+    lake = Lake(spark, scratch_dir)
     pts = ds.incident_points(golden.collisions)
-    write_layer(ds.daily_incidents(pts), scratch_dir, "processed", "incidents_daily")
-    write_layer(pts, scratch_dir, "processed", "incidents")
-    write_layer(pts, scratch_dir, "processed", "incidents")
-    assert spark.read.parquet(os.path.join(scratch_dir, "processed", "incidents_daily")).count() == 2
-    assert spark.read.parquet(os.path.join(scratch_dir, "processed", "incidents")).count() == 3
+    lake.replace("processed/incidents_daily", ds.daily_incidents(pts))
+    lake.replace("processed/incidents", pts)
+    lake.replace("processed/incidents", pts)
+    assert lake.read("processed/incidents_daily").count() == 2
+    assert lake.read("processed/incidents").count() == 3
 
 
 def test_unused_columns_do_not_break_binding(spark):
