@@ -21,6 +21,7 @@ from roadlake.operators import approx, features, geo, incidents, measures, model
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
 from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed, read_feed_table
+from roadlake.sources.paged import read_traffic_pages
 from roadlake.sources.weather import unpack_daily_series
 from roadlake.streaming import incidents as sinc
 from roadlake.streaming import traffic as stra
@@ -126,6 +127,18 @@ def extract_traffic_feed(spark: SparkSession, folder: str) -> DataFrame:
     return landed
 
 
+def download_traffic_feed(spark: SparkSession, url: str, state_cd: int = 36, **options) -> DataFrame:
+    """Read one state's rows of the paged feed at ``url`` to its end and land them as the raw traffic dataset.
+
+    ``options`` are those of :func:`roadlake.sources.paged.read_paged_feed`.  A
+    page that cannot be read fails the job, and the last dataset stays.
+    """
+    lake = lake_of(spark, url, "download_traffic_feed")
+    landed = lake.replace("raw/traffic", read_traffic_pages(spark, url, state_cd, **options))
+    lake.replace("quality/feed_summary", quality.feed_summary(landed))
+    return landed
+
+
 def extract_station_registry(spark: SparkSession, delivery: str) -> DataFrame:
     """Land the station registry, delivered as CSV files in the folder ``delivery``, as the raw stations dataset."""
     registry_rows = read_feed(spark, delivery, schemas.COUNT_STATIONS, "csv")

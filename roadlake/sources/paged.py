@@ -2,19 +2,22 @@
 
 The remote feed serves pages of ``page_size`` rows at a URL built from a
 template with ``{limit}``, ``{offset}``, ``{where}`` and ``{order}``.  The
-reader plans one input partition per page from the feed's row count (given as
-``rows``, or asked from the feed at ``count_url``), so all
-pages are fetched in parallel on the executors and none is skipped or read
-twice; an ordering key is required so pages do not overlap.  A page that
-cannot be fetched or parsed, or that is shorter than planned, fails the read
-instead of leaving a partial feed, and a feed of zero rows is an empty table
-with the declared schema.  The filter travels as a URL parameter, so it is
-applied by the feed's server and works in any session.
+reader plans one input partition per page, so all pages are fetched in
+parallel on the executors and none is skipped or read twice; an ordering key
+is required so pages do not overlap.  It needs to know where the feed ends:
+that is given as ``rows``, asked from the feed at ``count_url``, or else found
+with a few single-row requests.  A page that cannot be fetched or parsed, or
+that is shorter than planned, fails the read instead of leaving a partial
+feed, and a feed of zero rows is an empty table with the declared schema.  The
+filter travels as a URL parameter, so it is applied by the feed's server and
+works in any session.
+
+In string columns an empty field is NULL and a quoted empty one an empty text.
 
     spark.dataSource.register(PagedCsvFeed)
     df = (spark.read.format("paged_csv_feed").schema(schemas.LANE_COUNTS)
           .option("url", "https://host/feed.csv?$limit={limit}&$offset={offset}&$where={where}&$order={order}")
-          .option("rows", n).option("order", "station_id,year,month,day,hours").option("where", "state_cd=36")
+          .option("order", "station_id,year,month,day,hours").option("where", "state_cd=36")
           .load())
 """
 
@@ -24,11 +27,20 @@ import csv
 import datetime as dt
 import io
 import math
+import sys
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from roadlake.schemas import COLLISIONS, LANE_COUNTS
 
 DEFAULT_PAGE_SIZE = 50_000
 
@@ -42,16 +54,47 @@ class PageRange(InputPartition):
         self.rows = rows
 
 
-def _converter(data_type: T.DataType):
-    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return int
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return float
-    if isinstance(data_type, T.BooleanType):
-        return lambda s: s.strip().lower() in ("true", "1", "t", "yes")
-    if isinstance(data_type, T.DateType):
-        return lambda s: dt.date.fromisoformat(s[:10])
-    return str
+def find_end(has_row: Callable[[int], bool], step: int) -> int:
+    """The number of rows of a feed that only tells whether it has a row at an offset.
+
+    The offset doubles from ``step`` until there is none, then the gap between
+    the last row found and that offset is halved until it closes.
+    """
+    if not has_row(0):
+        return 0
+    last, beyond = 0, step
+    while has_row(beyond):
+        last, beyond = beyond, 2 * beyond
+    while beyond - last > 1:
+        middle = (last + beyond) // 2
+        last, beyond = (middle, beyond) if has_row(middle) else (last, middle)
+    return beyond
+
+
+def parse_page(text: str, schema: pa.Schema) -> pa.Table:
+    """A CSV page as a table of ``schema``, its columns found by name in any case; missing ones are NULL."""
+    if not text.strip():
+        return schema.empty_table()
+    header = next(csv.reader(io.StringIO(text)))
+    strings = pyarrow.csv.read_csv(
+        io.BytesIO(text.encode()),
+        parse_options=pyarrow.csv.ParseOptions(newlines_in_values=True),
+        convert_options=pyarrow.csv.ConvertOptions(
+            column_types={name: pa.string() for name in header}, null_values=[""], strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
+    )
+    served = {name.strip().lower(): i for i, name in enumerate(header)}
+    columns = []
+    for column in schema:
+        at = served.get(column.name.lower())
+        values = pa.nulls(strings.num_rows, pa.string()) if at is None else strings.column(at)
+        if not pa.types.is_string(column.type):
+            values = pc.if_else(pc.equal(values, ""), None, values)
+            if pa.types.is_date(column.type):
+                values = pc.utf8_slice_codeunits(values, 0, 10)
+        columns.append(values.cast(column.type))
+    return pa.Table.from_arrays(columns, schema=schema)
 
 
 class PagedCsvFeedReader(DataSourceReader):
@@ -64,7 +107,12 @@ class PagedCsvFeedReader(DataSourceReader):
         self.order = options["order"]
         self.where = options.get("where", "")
         self.timeout = float(options.get("timeout", 60))
-        self.rows = int(options["rows"]) if "rows" in options else self._count_rows(options["count_url"])
+        if "rows" in options:
+            self.rows = int(options["rows"])
+        elif "count_url" in options:
+            self.rows = self._count_rows(options["count_url"])
+        else:
+            self.rows = find_end(lambda offset: self._page(offset, 1).num_rows > 0, self.page_size)
 
     def _count_rows(self, template: str) -> int:
         """The feed's own count of the rows that match the filter: a CSV page with a header and one number."""
@@ -79,34 +127,26 @@ class PagedCsvFeedReader(DataSourceReader):
             PageRange(i * self.page_size, min(self.page_size, self.rows - i * self.page_size)) for i in range(pages)
         ]
 
-    def _url(self, offset: int) -> str:
+    def fetch(self, offset: int, limit: int) -> str:
+        """The CSV text of at most ``limit`` rows from ``offset`` on."""
         quote = urllib.parse.quote
-        return self.template.format(limit=self.page_size, offset=offset, where=quote(self.where),
-                                    order=quote(self.order))
+        url = self.template.format(limit=limit, offset=offset, where=quote(self.where), order=quote(self.order))
+        with urllib.request.urlopen(url, timeout=self.timeout) as resp:
+            return resp.read().decode("utf-8")
 
-    def read(self, partition: PageRange | None):
+    def _page(self, offset: int, limit: int) -> pa.Table:
+        return parse_page(self.fetch(offset, limit), to_arrow_schema(self.schema))
+
+    def read(self, partition: PageRange | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             # Spark asks a reader without partitions for one unnamed partition.
             if self.rows > 0:
                 raise ValueError("paged_csv_feed: a page was requested without an offset")
             return
-        with urllib.request.urlopen(self._url(partition.offset), timeout=self.timeout) as resp:
-            text = resp.read().decode("utf-8")
-        rows = csv.DictReader(io.StringIO(text))
-        names = [f.name for f in self.schema.fields]
-        convert = [_converter(f.dataType) for f in self.schema.fields]
-        header = {h.strip().lower(): h for h in (rows.fieldnames or [])}
-        keys = [header.get(n.lower()) for n in names]
-        count = 0
-        for record in rows:
-            out = []
-            for key, conv in zip(keys, convert):
-                raw = record.get(key) if key is not None else None
-                out.append(None if raw is None or raw == "" else conv(raw))
-            count += 1
-            yield tuple(out)
-        if count != partition.rows:
-            raise ValueError(f"page at offset {partition.offset} has {count} rows, expected {partition.rows}")
+        page = self._page(partition.offset, self.page_size)
+        if page.num_rows != partition.rows:
+            raise ValueError(f"page at offset {partition.offset} has {page.num_rows} rows, expected {partition.rows}")
+        yield from page.to_batches()
 
 
 class PagedCsvFeed(DataSource):
@@ -123,44 +163,37 @@ class PagedCsvFeed(DataSource):
         return PagedCsvFeedReader(schema, self.options)
 
 
-def read_paged_feed(spark, url: str, schema: T.StructType, rows: int | None, order: str, where: str = "",
-                    page_size: int = DEFAULT_PAGE_SIZE, count_url: str = ""):
+def read_paged_feed(spark, url: str, schema: T.StructType, order: str, rows: int | None = None, where: str = "",
+                    page_size: int = DEFAULT_PAGE_SIZE, count_url: str = "", source: type[PagedCsvFeed] = PagedCsvFeed):
     """Read a paged feed with the declared ``schema``.
 
-    ``rows`` is the feed's row count for the filter; with None the feed is
-    asked for it at ``count_url``.
+    ``rows`` is the feed's row count for the filter.  Without it the feed is
+    asked for it at ``count_url``, and without that its end is searched for.
+    ``source`` may be a subclass whose reader fetches pages in another way.
     """
-    spark.dataSource.register(PagedCsvFeed)
+    # Executors need not have the modules that define the source.
+    for module in {__name__, source.__module__}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+    spark.dataSource.register(source)
+    end = {"rows": str(rows)} if rows is not None else {"count_url": count_url} if count_url else {}
     return (
-        spark.read.format("paged_csv_feed")
+        spark.read.format(source.name())
         .schema(schema)
-        .option("url", url)
-        .options(**({"count_url": count_url} if rows is None else {"rows": str(rows)}))
-        .option("order", order)
-        .option("where", where)
-        .option("page_size", str(page_size))
+        .options(url=url, order=order, where=where, page_size=str(page_size), **end)
         .load()
     )
 
 
-def read_traffic_pages(spark, url: str, rows: int | None = None, state_cd: int = 36, page_size: int = DEFAULT_PAGE_SIZE,
-                       order: str = "station_id,year,month,day,hours,direction,lane,:id", count_url: str = ""):
+def read_traffic_pages(spark, url: str, state_cd: int = 36,
+                       order: str = "station_id,year,month,day,hours,direction,lane,:id", **options):
     """One state's lane-count pages; the state filter is applied by the feed's server."""
-    from roadlake.schemas import LANE_COUNTS
-
-    return read_paged_feed(spark, url, LANE_COUNTS, rows, order, where=f"state_cd={int(state_cd)}",
-                           page_size=page_size, count_url=count_url)
+    return read_paged_feed(spark, url, LANE_COUNTS, order, where=f"state_cd={int(state_cd)}", **options)
 
 
-def read_incident_pages(spark, url: str, rows: int | None = None, start: str = "2020-01-01", end: str = "2020-12-31",
-                        page_size: int = DEFAULT_PAGE_SIZE, order: str = "crash_date,collision_id,:id",
-                        count_url: str = ""):
+def read_incident_pages(spark, url: str, start: str = "2020-01-01", end: str = "2020-12-31",
+                        order: str = "crash_date,collision_id,:id", **options):
     """Collision pages of an inclusive date range; the whole last day is kept."""
-    import datetime as dt
-
-    from roadlake.schemas import COLLISIONS
-
     first = dt.date.fromisoformat(str(start)).isoformat()
     last = dt.date.fromisoformat(str(end)).isoformat()
     where = f"crash_date between '{first}T00:00:00.000' and '{last}T23:59:59.999'"
-    return read_paged_feed(spark, url, COLLISIONS, rows, order, where=where, page_size=page_size, count_url=count_url)
+    return read_paged_feed(spark, url, COLLISIONS, order, where=where, **options)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from roadlake import schemas
-from roadlake.sources.paged import read_paged_feed
+from roadlake.sources.paged import find_end, parse_page, read_paged_feed
 
 
 def _serve_pages(rows, header, folder, page_size):
@@ -82,3 +83,19 @@ def test_the_feed_is_asked_for_its_row_count(spark, scratch_dir):
         fh.write("count\n5\n")
     pages = read_traffic_pages(spark, url, page_size=2, count_url=f"file://{folder}/count-{{where}}.csv")
     assert sorted(tuple(r) for r in pages.select("station_id", "state_cd", "veh_count").collect()) == rows
+
+
+def test_end_of_a_feed_is_found_with_few_requests():
+    for rows in (0, 1, 2, 99, 100, 101, 12_345, 1_000_000):
+        for step in (1, 100, 50_000):
+            asked = []
+            assert find_end(lambda offset, rows=rows: asked.append(offset) or offset < rows, step) == rows
+            assert len(asked) < 45
+
+
+def test_missing_and_empty_texts_stay_apart():
+    schema = pa.schema([("a", pa.string()), ("n", pa.int64()), ("absent", pa.string()), ("x", pa.float64())])
+    page = parse_page('N,A,x\n1,,0.5\n"","",\n"3","a ""quoted"", text\nover lines",7\n', schema)
+    assert page.schema == schema and page.to_pydict() == {
+        "a": [None, "", 'a "quoted", text\nover lines'], "n": [1, None, 3], "absent": [None] * 3, "x": [0.5, None, 7.0]}
+    assert parse_page("", schema).num_rows == parse_page("N,A\n", schema).num_rows == 0
