@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadlake import __version__, schemas
 from roadlake.functions.columns import crash_time_order
-from roadlake.operators import approx, features, geo, incidents, measures, models, quality, stations, trends
+from roadlake.operators import approx, cube, features, geo, incidents, measures, models, quality, stations, trends
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
 from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed, read_feed_table
@@ -252,6 +252,11 @@ def build_mobility_fact(spark: SparkSession, folder: str) -> DataFrame:
                              fact(spark, folder))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact summed up for the dashboard's slicers, as a curated dataset; :func:`cube.slice_cube` answers from it."""
+    return _publish(spark, folder, "dashboard_cube", "curated/dashboard_cube", cube.dashboard_cube(fact(spark, folder)), {})
+
+
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The fact as one CSV file with a header, read back with the fact's types."""
     return lk.export_fact_csv(fact(spark, folder), ongoing_workspace(spark, folder, "export_fact_csv"))
@@ -599,6 +604,11 @@ def annual_average_daily_traffic(spark, folder):
     return trends.annual_average_daily_traffic(daily_station_volume(spark, folder))
 
 
+def station_change_points(spark, folder):
+    """Each station's year cut into steady periods, to date lasting changes of its traffic."""
+    return trends.station_change_points(daily_station_volume(spark, folder))
+
+
 def station_volume_trend(spark, folder):
     """Linear trend of each station's daily volume over 2020."""
     return trends.station_volume_trend(daily_station_volume(spark, folder))
@@ -655,6 +665,12 @@ def crash_hour_volume_change(spark, folder):
     return geo.crash_hour_volume_change(traffic(spark, folder), positions, clean_incident_rows(spark, folder))
 
 
+def crash_recovery_time(spark, folder):
+    """Hours until traffic is back to usual after it fell in an hour with a crash within 1 km."""
+    positions = geo.station_positions(registry(spark, folder))
+    return geo.crash_recovery_time(traffic(spark, folder), positions, clean_incident_rows(spark, folder))
+
+
 def weather_location_coverage(spark, folder):
     """Stations that each weather location serves, and their distances."""
     payloads = read_feed_table(spark, folder, "weather_payloads")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,68 @@ def annual_average_daily_traffic(daily_volume: DataFrame, period=PERIOD_2020) ->
     )
 
 
+def steady_periods(volumes: np.ndarray, shortest: int = 7) -> list[int]:
+    """Where the periods of a series begin that cost least: their spreads and a price for each cut.
+
+    A spread is the sum of squared distances from the period's mean.  A cut
+    costs ``3 ln(n) / n`` of the whole series' spread.  Of equally good
+    choices the one with fewer, then with earlier cuts is taken.
+    """
+    n = len(volumes)
+    if n < 2 * shortest:
+        return [0]
+    centred = volumes.astype(np.float64) - round(float(np.mean(volumes)))
+    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred**2))
+
+    def spreads(start: int, ends: np.ndarray) -> np.ndarray:
+        return squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
+
+    whole = float(spreads(0, np.array([n]))[0])
+    price, equal = 3 * math.log(n) / n * whole, 1e-12 * float(squares[n])
+    # For each place the least cost of all that follows, its number of periods and where the next one begins.
+    cost, periods, following = np.zeros(n + 1), np.zeros(n + 1, int), np.full(n + 1, n)
+    cost[n] = -price
+    for start in range(n - shortest, -1, -1):
+        ends = np.arange(start + shortest, n + 1)
+        ends = ends[(ends == n) | (ends <= n - shortest)]
+        costs = spreads(start, ends) + price + cost[ends]
+        best = ends[costs <= costs.min() + equal]
+        end = best[np.argmin(periods[best])]
+        cost[start], periods[start], following[start] = costs.min(), periods[end] + 1, end
+    begins = [0]
+    while following[begins[-1]] < n:
+        begins.append(int(following[begins[-1]]))
+    return begins
+
+
+def station_change_points(daily_volume: DataFrame, shortest: int = 7, period=PERIOD_2020) -> DataFrame:
+    """Each station's year cut into steady periods, with the change of the mean daily volume at each cut.
+
+    Only days with all 24 hours count; a station has one row for each of them,
+    so its whole series is small.
+    """
+    start, end = normalize_period(period)
+    full = daily_volume.where(
+        F.col("date").between(start, end) & (F.col("hours_reported") == HOURS) & F.col("daily_volume").isNotNull()
+    )
+
+    def cut(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("date")
+        volumes = days["daily_volume"].to_numpy()
+        begins = steady_periods(volumes, shortest)
+        ends = [*begins[1:], len(days)]
+        means = [float(volumes[a:b].sum()) / (b - a) for a, b in zip(begins, ends, strict=True)]
+        changes = [100 * (after / before - 1) if before else None for before, after in zip(means[:-1], means[1:], strict=True)]
+        return pd.DataFrame({
+            "station_id": days["station_id"].iloc[0], "start_date": days["date"].iloc[begins].to_numpy(),
+            "end_date": days["date"].iloc[[b - 1 for b in ends]].to_numpy(), "days": np.subtract(ends, begins),
+            "mean_volume": means, "change_pct": pd.array([None, *changes], "Float64"),
+        })
+
+    schema = "station_id long, start_date date, end_date date, days long, mean_volume double, change_pct double"
+    return full.select("station_id", "date", "daily_volume").groupBy("station_id").applyInPandas(cut, schema)
+
+
 def station_volume_trend(daily_volume: DataFrame, period=PERIOD_2020) -> DataFrame:
     """Least-squares slope of each station's daily volume, in vehicles per calendar day."""
     start, end = normalize_period(period)

@@ -188,7 +188,7 @@ class Lake:
         reader = self.spark.read.option("basePath", path)
         schema = T.StructType.fromJson(json.loads(self._record(name)["schema"]))
         # An empty partitioned dataset has no file that could tell its schema.
-        return reader.schema(schema).parquet(path).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        return reader.schema(schema).parquet(path).select(*[F.col(f"`{name}`") for name in schema.names])
 
     def _marker(self, name: str) -> str:
         return os.path.join(self.root, "_state", name.replace("/", "__") + ".json")
