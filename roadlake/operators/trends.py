@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +97,8 @@ def station_change_points(daily_volume: DataFrame, shortest: int = 7, period=PER
             "mean_volume": means, "change_pct": pd.array([None, *changes], "Float64"),
         })
 
+    # Executors need not have this module.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = "station_id long, start_date date, end_date date, days long, mean_volume double, change_pct double"
     return full.select("station_id", "date", "daily_volume").groupBy("station_id").applyInPandas(cut, schema)
 

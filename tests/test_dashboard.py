@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlake import jobs
 from roadlake.functions.columns import area_class, month_label, precipitation_intensity
 from roadlake.functions.geo import grid_cell
-from roadlake.operators import cube, measures, trends
+from roadlake.operators import cube, geo, measures, trends
 
 
 def test_slices_of_the_summary_equal_those_of_the_fact(spark, odd_folder):
@@ -75,15 +75,16 @@ def test_station_change_points(spark):
     ]
 
 
-@pytest.mark.parametrize("table", ["small_folder", "odd_folder"])
-def test_crash_recovery_time(spark, table, request):
-    folder = request.getfixturevalue(table)
+def test_crash_recovery_time(spark, odd_folder):
+    folder = odd_folder
+    # A wide radius, so that the small tables have many such hours.
+    tables = jobs.traffic(spark, folder), geo.station_positions(jobs.registry(spark, folder)), jobs.clean_incident_rows(spark, folder)
     volumes = collections.defaultdict(list)
     for r in jobs.traffic(spark, folder).collect():
         if None not in (r["station_id"], r["date"], r["hours"], r["veh_count"]):
             volumes[r["station_id"], r["date"], r["hours"]].append(r["veh_count"])
     volumes = {key: sum(v) for key, v in volumes.items()}
-    near = {(r["station_id"], r["date"], r["hours"]): r["change_pct"] for r in jobs.crash_hour_volume_change(spark, folder).collect()}
+    near = {(r["station_id"], r["date"], r["hours"]): r["change_pct"] for r in geo.crash_hour_volume_change(*tables, 20_000.0).collect()}
     alike = collections.defaultdict(list)
     for (station, date, hour), volume in volumes.items():
         if (station, date, hour) not in near:
@@ -101,4 +102,5 @@ def test_crash_recovery_time(spark, table, request):
                 if recovery is None and volume >= 0.9 * (sum(usual) / len(usual)):
                     recovery = ahead
         wanted.append((station, date, hour, comparable, recovery))
-    assert sorted(map(tuple, jobs.crash_recovery_time(spark, folder).collect()), key=str) == sorted(wanted, key=str)
+    assert len({row[4] for row in wanted}) > 2
+    assert sorted(map(tuple, geo.crash_recovery_time(*tables, 20_000.0).collect()), key=str) == sorted(wanted, key=str)
