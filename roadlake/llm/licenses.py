@@ -119,11 +119,15 @@ def scan(text: str | None) -> tuple:
     """Words, places of base phrases, first and last of their words, base labels, all labels and score of a text."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS_ONLY).split()
     line = b" " + b" ".join(words) + b" "
-    places, base, labels, expressions = [], set(), set(), False
+    places, base, labels, expressions, at, before = [], set(), set(), False, 0, 0
     for end, phrase in _automaton().iter(line.decode("latin-1")):
         if phrase in BASE_PHRASES:
             base.add(BASE_PHRASES[phrase])
-            places.append(line.count(b" ", 0, end - len(phrase)) - 1)
+            # Counted on from the last place; a phrase that ends later may begin earlier.
+            start = end - len(phrase)
+            before += line.count(b" ", at, start) - line.count(b" ", start, at)
+            at = start
+            places.append(before - 1)
         elif phrase == TAG:
             expressions = True
         else:
