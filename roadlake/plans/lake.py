@@ -344,11 +344,17 @@ def run_build(
         resume,
     )
 
+    return publish_summaries(lake, resume)
+
+
+def publish_summaries(lake: Lake, resume: bool = False) -> DataFrame:
+    """Both CSV exports, the repeated join keys and the quality table of a lake whose datasets are all written."""
     geo_order = [F.col("date").asc_nulls_first(), crash_time_order("crash_time").asc_nulls_first()]
     _export_once(lake, "exports/incidents_geospatial_csv", lake.read("curated/incidents_geospatial"), geo_order, resume)
     _export_once(lake, "exports/fact_csv", lake.read("curated/traffic_weather_incidents"), fact_csv_order(), resume)
 
     # Repeated join keys of the lookups, which multiply fact rows.
+    stations, weather, traffic = (lake.read(f"processed/{name}") for name in ("stations", "weather", "traffic"))
     lake.replace("quality/join_key_fanout", qa.join_key_fanout(stations, weather, traffic))
 
     rows = []
@@ -356,7 +362,7 @@ def run_build(
         st = lake.results[name]
         pct = None if st["row_count"] == 0 else 100.0 - st["null_cells"] * 100.0 / st["row_count"]
         rows.append((name, st["row_count"], st["null_cells"], pct))
-    return lake.replace("quality/datasets", spark.createDataFrame(rows, QUALITY_SCHEMA).coalesce(1))
+    return lake.replace("quality/datasets", lake.spark.createDataFrame(rows, QUALITY_SCHEMA).coalesce(1))
 
 
 def fact_csv_order() -> list:
