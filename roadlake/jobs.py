@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from roadlake import __version__, schemas
 from roadlake.functions.columns import crash_time_order
-from roadlake.operators import approx, cube, features, geo, incidents, measures, models, quality, stations, trends
+from roadlake.operators import approx, cube, features, geo, hotspots, incidents, intervals, measures, models, quality
+from roadlake.operators import stations, trends
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
 from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed, read_feed_table
@@ -473,6 +474,11 @@ def snow_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return measures.snow_comparison(fact(spark, folder))
 
 
+def measure_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Error ranges of the averages on snow days and other days, to tell real differences from chance."""
+    return intervals.measure_intervals(fact(spark, folder))
+
+
 def volume_by_temperature_band(spark, folder):
     """Traffic and incident measures per 5 °C band of the day's mean temperature."""
     return measures.volume_by_temperature_band(fact(spark, folder))
@@ -521,6 +527,16 @@ def incident_hotspots(spark, folder):
     return incidents.incident_hotspots(incident_density(spark, folder), 10)
 
 
+def significant_hotspots(spark, folder):
+    """Grid cells where crashes gather more than chance explains."""
+    return hotspots.significant_hotspots(incident_density(spark, folder))
+
+
+def adaptive_incident_grid(spark, folder):
+    """Crashes in squares that are small where crashes are dense."""
+    return hotspots.adaptive_incident_grid(clean_incident_rows(spark, folder))
+
+
 def borough_hotspots(spark, folder):
     """The ten grid cells with most crashes in each borough."""
     return incidents.borough_hotspots(clean_incident_rows(spark, folder), 10)
