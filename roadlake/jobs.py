@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from roadlake import __version__, schemas
 from roadlake.functions.columns import crash_time_order
-from roadlake.operators import approx, cube, features, geo, hotspots, incidents, intervals, measures, models, quality
-from roadlake.operators import stations, trends
+from roadlake.operators import approx, cube, features, geo, hotspots, incidents, intervals, lags, measures, models
+from roadlake.operators import quality, stations, trends
 from roadlake.operators import datasets as ds
 from roadlake.plans import lake as lk
 from roadlake.sources.feeds import feed_stream_path, load_feeds, read_feed, read_feed_table
@@ -675,6 +675,11 @@ def station_nearby_incidents(spark, folder):
     return geo.station_nearby_incidents(positions, clean_incident_rows(spark, folder), 1000.0)
 
 
+def stations_in_step(spark, folder):
+    """Stations within 20 km of each other whose traffic moves together, and by how many hours one follows."""
+    return lags.stations_in_step(traffic(spark, folder), geo.station_positions(registry(spark, folder)))
+
+
 def crash_hour_volume_change(spark, folder):
     """Traffic in station-hours with a crash within 1 km, against the station's usual volume."""
     positions = geo.station_positions(registry(spark, folder))

@@ -18,7 +18,7 @@ from roadlake.functions.columns import (
     DIGITS_ONLY,
 )
 from roadlake.operators.datasets import PERIOD_2020, normalize_period, stations_with_traffic
-from roadlake.operators.joins import lookup_join
+from roadlake.operators.joins import fits_broadcast, lookup_join
 
 
 def _null_counts(df: DataFrame, rows_where=None) -> list:
@@ -101,7 +101,15 @@ def count_copies(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal."""
+    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal.
+
+    Hashes are counted first, and only rows whose hash occurs again are
+    compared whole, as long as these hashes fit a broadcast; else all rows are.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{column}`") for column in keys or df.columns])
+    again = count_copies(df.select(row_hash.alias("__hash"))).where(F.col("n_copies") > 1).select("__hash").checkpoint()
+    if fits_broadcast(again):
+        df = df.withColumn("__hash", row_hash).join(F.broadcast(again), "__hash", "left_semi").drop("__hash")
     return count_copies(df, keys).where(F.col("n_copies") > 1)
 
 
