@@ -332,6 +332,12 @@ def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_report(read_feed_table(spark, folder, "lane_counts"))
 
 
+def volume_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted vehicles at each step from the raw feed to the fact, with those lost and counted again."""
+    return quality.volume_reconciliation(read_feed_table(spark, folder, "lane_counts"), registry(spark, folder),
+                                         weather(spark, folder))
+
+
 def null_profile_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs per crash column before and after the coordinate filter."""
     return quality.null_profile_before_after(ds.incidents_in_period(read_feed_table(spark, folder, "collisions")))

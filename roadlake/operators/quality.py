@@ -17,7 +17,7 @@ from roadlake.functions.columns import (
     is_geolocated,
     DIGITS_ONLY,
 )
-from roadlake.operators.datasets import PERIOD_2020, normalize_period, stations_with_traffic
+from roadlake.operators.datasets import PERIOD_2020, hourly_traffic, normalize_period, stations_with_traffic
 from roadlake.operators.joins import fits_broadcast, lookup_join
 
 
@@ -113,6 +113,64 @@ def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return count_copies(df, keys).where(F.col("n_copies") > 1)
 
 
+def volume_reconciliation(
+    lane_counts: DataFrame, stations: DataFrame, weather: DataFrame, state_cd: int = 36
+) -> DataFrame:
+    """Counted vehicles from the raw feed to the fact, with what each step loses or counts again.
+
+    A station registered at several positions and a repeated weather day
+    repeat their rows in the joins, so the hourly traffic is added up by
+    station and day and multiplied by the number of matches; no join is
+    carried out row by row.  The daily crash totals have one row per date and
+    neither lose nor repeat anything.
+    """
+    def volume(weight=F.lit(1)):
+        return F.coalesce(F.sum(F.coalesce("veh_count", F.lit(0)) * weight), F.lit(0))
+
+    def rows(weight):
+        return F.coalesce(F.sum(F.col("rows") * weight), F.lit(0))
+
+    none, unknown = F.lit(0).cast("long"), F.lit(None).cast("long")
+    other_state = (~F.col("state_cd").eqNullSafe(F.lit(state_cd))).cast("long")
+    raw = lane_counts.agg(F.count(F.lit(1)).alias("rows"), volume().alias("volume"), volume(other_state).alias("other"))
+    places = stations.where(is_geolocated()).groupBy("station_id").agg(F.count(F.lit(1)).alias("places"))
+    reports = weather.groupBy("date").agg(F.count(F.lit(1)).alias("reports"))
+    days = hourly_traffic(lane_counts, state_cd).groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("veh_count").alias("veh_count")
+    )
+    matched = lookup_join(lookup_join(days, places, "station_id"), reports, "date")
+    p, w = F.coalesce("places", F.lit(0)), F.coalesce("reports", F.lit(1))
+    traffic = matched.agg(
+        rows(F.lit(1)).alias("rows"), volume().alias("volume"),
+        rows(p).alias("located_rows"), volume(p).alias("located"),
+        volume((p == 0).cast("long")).alias("unlocated"), volume(F.greatest(p - 1, F.lit(0))).alias("located_again"),
+        rows(p * w).alias("fact_rows"), volume(p * w).alias("fact"), volume(p * (w - 1)).alias("weather_again"),
+    )
+
+    def steps(totals: DataFrame, *values) -> DataFrame:
+        names = ("step", "dataset", "row_count", "volume", "lost_volume", "added_volume")
+        structs = []
+        for step, dataset, *figures in values:
+            row = [F.lit(step), F.lit(dataset), *[F.col(f) if isinstance(f, str) else f for f in figures]]
+            structs.append(F.struct(*[column.alias(name) for column, name in zip(row, names)]))
+        return totals.select(F.inline(F.array(*structs)))
+
+    found = steps(
+        raw,
+        (1, "lane_counts", "rows", "volume", unknown, unknown),
+        (2, "clean_traffic", unknown, unknown, "other", none),
+    ).unionByName(steps(
+        traffic,
+        (2, "clean_traffic", "rows", "volume", unknown, unknown),
+        (3, "join_traffic_stations", "located_rows", "located", "unlocated", "located_again"),
+        (4, "join_traffic_weather", "fact_rows", "fact", none, "weather_again"),
+        (5, "build_mobility_fact", "fact_rows", "fact", none, none),
+    ))
+    # The second step's rows and its loss come from different totals.
+    figures = ("row_count", "volume", "lost_volume", "added_volume")
+    return found.groupBy("step", "dataset").agg(*[F.max(figure).alias(figure) for figure in figures])
+
+
 def null_profile_before_after(rows: DataFrame, keep=None) -> DataFrame:
     """NULLs per column before and after a row filter (default: both coordinates present), one aggregate."""
     keep = is_geolocated() if keep is None else keep
