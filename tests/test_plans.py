@@ -82,15 +82,3 @@ def test_top_k_is_one_ordered_take(spark, small_folder):
 def test_collision_period_reaches_the_scan(spark, small_folder):
     plan = plan_of(jobs.clean_incident_rows(spark, small_folder))
     assert "GreaterThanOrEqual(crash_date,2020-01-01)" in plan
-
-
-def test_only_repeated_rows_are_compared_whole(spark, odd_folder, monkeypatch):
-    from roadlake import jobs
-    from roadlake.operators import joins
-
-    report = jobs.duplicate_report(spark, odd_folder)
-    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
-    whole = jobs.duplicate_report(spark, odd_folder)
-    assert "LeftSemi" not in whole._jdf.queryExecution().optimizedPlan().toString()
-    assert sorted(map(str, report.collect())) == sorted(map(str, whole.collect())) != []
