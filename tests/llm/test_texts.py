@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import re
 import zlib
 
@@ -185,3 +186,16 @@ def test_toxicity_job_on_held_out_labels(spark, odd_corpus_folder):
     held = [(r["score"], toxic[r["doc_id"]]) for r in rows if r["held_out"] and r["doc_id"] in toxic]
     pairs = [(a > b) + (a == b) / 2 for a, t in held for b, u in held if t and not u]
     assert sum(pairs) / len(pairs) > 0.8
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made up: the word that marks toxic texts stands in four of 13,000 labelled documents.
+    docs = spark.range(13_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("word"), F.col("id") % 97, F.when(F.col("id") % 4_000 == 1, F.lit(" grumblor ")).otherwise(F.lit(" and ")), F.col("id")).alias("text"),
+    )
+    labels = docs.select("doc_id", (F.col("doc_id") % 4_000 == 1).cast("int").alias("toxic"))
+    model = toxicity.log_probabilities(toxicity.count_trigrams(docs))
+    weights = toxicity.learn_weights(docs, labels, model)
+    assert weights["grumblor"] == pytest.approx(4.1 / 5)
+    assert toxicity.word_probabilities(docs, labels)["and"] == pytest.approx(math.log(12_996 / 26_000), abs=0.02)
