@@ -100,9 +100,24 @@ def count_copies(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.groupBy(*(keys or df.columns)).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
+# Rows that one task counts at once, and tasks that copies of one row are dealt to.
+COUNTED_ROWS, DEALT = 1_000_000, 16
+
+
 def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal."""
-    return count_copies(df, keys).where(F.col("n_copies") > 1)
+    """Rows (or ``keys``) occurring more than once, with their number of copies; NULLs equal.
+
+    A task keeps all distinct rows that it counts, and a well compressed file
+    may hold tens of millions.  The rows of large tables are therefore dealt to
+    more tasks first; copies come together there, but never all in one task.
+    """
+    tasks, columns = df.count() // COUNTED_ROWS, keys or df.columns
+    if tasks <= 1:
+        return count_copies(df, keys).where(F.col("n_copies") > 1)
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(DEALT)).alias("__turn")
+    dealt = count_copies(df.select(*columns, turn).repartition(tasks, *columns, "__turn"))
+    copies = dealt.repartition(tasks, *columns).groupBy(*columns).agg(F.sum("n_copies").alias("n_copies"))
+    return copies.where(F.col("n_copies") > 1)
 
 
 def volume_reconciliation(

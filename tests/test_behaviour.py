@@ -516,3 +516,15 @@ def test_copies_of_one_row_are_added_up_before_the_shuffle(spark):
     assert [tuple(r) for r in report.collect()] == [(None, "x", 133_333)]
     nodes = report._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in nodes and "Join" not in nodes
+
+
+def test_copies_in_a_large_table_are_counted_by_tasks_of_bounded_size(spark, monkeypatch):
+    from roadlake.operators import quality
+
+    monkeypatch.setattr(quality, "COUNTED_ROWS", 1_000, raising=False)
+    # One file with all rows, half of them copies of one row.
+    rows = spark.range(0, 40_000, 1, 1).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("a"), F.lit("x").alias("b"))
+    report = quality.duplicate_report(rows)
+    assert [tuple(r) for r in report.collect()] == [(None, "x", 20_000)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "Join" not in plan
