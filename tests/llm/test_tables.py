@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadlake.llm import embedding_dedup, jaccard_join, jobs, mixing, packing, sharding, storage, token_files, tokenizing
+from roadlake.llm import embedding_dedup, jaccard_join, jobs, mixing, packing, sharding, shingle_links, storage, token_files, tokenizing
 from roadlake.llm.components import connected_components
 from roadlake.llm.pairs import links_in_buckets
 from roadlake.llm.text import word_count
@@ -261,6 +261,31 @@ def test_jaccard_join(spark, odd_docs, monkeypatch, bucket):
     assert {r["doc_id"] for r in left} == {r["component_id"] for r in rows}
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_jaccard_join_finds_and_counts_all_links(spark, odd_docs, monkeypatch, block):
+    monkeypatch.setattr(shingle_links, "BLOCK", block)
+    rng = np.random.default_rng(14)
+    # Made-up texts, many of them just similar enough or not quite.
+    texts = made_up_copies(rng, 40, 6, 90, 4) + made_up_copies(rng, 1, 200, 120, 6) + made_up_copies(rng, 30, 4, 9, 1)
+    texts += ["the same text again and again"] * 30 + [r["text"] for r in odd_docs.orderBy("doc_id").collect()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    similar = similar_texts(texts)
+    rows = sorted(jaccard_join.jaccard_join(docs).collect())
+    assert [r["n_links"] for r in rows] == (similar.sum(axis=1) - similar.diagonal()).tolist()
+    assert [r["component_id"] for r in rows] == groups(len(texts), zip(*np.nonzero(np.triu(similar, 1)), strict=True))
+
+
+def test_jaccard_join_with_a_lower_recall(spark):
+    texts = made_up_copies(np.random.default_rng(8), 25, 5, 120, 4) + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    similar = similar_texts(texts)
+    wanted = groups(len(texts), zip(*np.nonzero(np.triu(similar, 1)), strict=True))
+    rows = sorted(jaccard_join.jaccard_join(docs, recall=0.999).collect())
+    assert all(wanted[r["doc_id"]] == wanted[r["component_id"]] and r["n_links"] is None for r in rows)
+    together = zip(*np.nonzero(np.triu(similar, 1)), strict=True)
+    assert np.mean([rows[a]["component_id"] == rows[b]["component_id"] for a, b in together]) >= 0.95
+
+
 def test_jaccard_join_with_repeated_and_missing_keys(spark):
     # Made-up texts: near copies under the keys 7, 7, 8 and none, other copies that all lack a key.
     words = [str(i) for i in range(60)]
