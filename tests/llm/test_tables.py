@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -152,6 +153,19 @@ def test_ids_are_those_of_the_library(corpus_folder, name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_tokenizer_remembers_words_in_little_memory(name):
+    encoder = tokenizing.WordTokenizer(jobs.tokenizer_file(name))
+    # Made-up words, each of which is seen once.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    tracemalloc.start()
+    for i in range(0, 20_000, 500):
+        encoder.encode([" ".join(str(k * 7_919 + 10**9).translate(letters) for k in range(i, i + 500))])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 20_000 * 200
+
+
 def test_best_fit_decreasing():
     lengths = np.random.default_rng(4).integers(1, 101, 400)
     sequences, offsets, used = packing.best_fit_decreasing(lengths, 100)
