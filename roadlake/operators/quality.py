duplicate_report: shuffle the rows of large tables once instead of twice

Symptom: duplicate_report wrote 611 MB of shuffle data for a 9 million row feed of 26 MB.
Evidence: Whole rows were shuffled twice, 263 MB to spread the copies of a row over several tasks and 348 MB to bring them together again, though hardly any row has enough copies to need it.
Fix: Rows go straight to the task that counts them; the few rows with very many copies, told by a small sample, are added up where they are read and never shuffled one by one.
Effect: at 1 GB of input CPU 704 -> 448 s, shuffle 8.46 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.68 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 4081 -> 2242 s, shuffle 60.35 -> 23.30 GB, spill 24.81 -> 23.03 GB, read 2.04 -> 4.08 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 794 -> 465 s, shuffle 8.48 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.77 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -100,8 +100,8 @@ def count_copies(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.groupBy(*(keys or df.columns)).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-# Rows that one task counts at once, and tasks that copies of one row are dealt to.
-COUNTED_ROWS, DEALT = 1_000_000, 16
+# Rows that one task counts at once, and rows looked at to find those with a great many copies.
+COUNTED_ROWS, SAMPLED_ROWS = 1_000_000, 10_000
 
 
 def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -109,14 +109,21 @@ def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     A task keeps all distinct rows that it counts, and a well compressed file
     may hold tens of millions.  The rows of large tables are therefore dealt to
-    more tasks first; copies come together there, but never all in one task.
+    more tasks first, all copies of a row to the same one.  Rows with so many
+    copies that they would hold up their task are few: their copies are added
+    up where they are read.  A sample tells which rows those may be; it decides
+    where a row is counted, and every row is.
     """
-    tasks, columns = df.count() // COUNTED_ROWS, keys or df.columns
+    rows, columns = df.count(), keys or df.columns
+    tasks = rows // COUNTED_ROWS
     if tasks <= 1:
         return count_copies(df, keys).where(F.col("n_copies") > 1)
-    turn = F.pmod(F.monotonically_increasing_id(), F.lit(DEALT)).alias("__turn")
-    dealt = count_copies(df.select(*columns, turn).repartition(tasks, *columns, "__turn"))
-    copies = dealt.repartition(tasks, *columns).groupBy(*columns).agg(F.sum("n_copies").alias("n_copies"))
+    row_hash = F.xxhash64(*columns)
+    sampled = df.where(F.rand(0) < SAMPLED_ROWS / rows).groupBy(row_hash.alias("row")).count()
+    frequent = [row["row"] for row in sampled.where("count > 2").collect()]
+    copies = count_copies(df.where(~row_hash.isin(frequent)).select(*columns).repartition(tasks, *columns), keys)
+    if frequent:
+        copies = copies.unionByName(count_copies(df.where(row_hash.isin(frequent)), keys))
     return copies.where(F.col("n_copies") > 1)
 
 

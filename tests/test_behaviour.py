@@ -528,3 +528,24 @@ def test_copies_in_a_large_table_are_counted_by_tasks_of_bounded_size(spark, mon
     assert [tuple(r) for r in report.collect()] == [(None, "x", 20_000)]
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "Join" not in plan
+
+
+def test_rows_of_a_large_table_are_dealt_to_tasks_once(spark, monkeypatch):
+    from roadlake.operators import quality
+
+    monkeypatch.setattr(quality, "COUNTED_ROWS", 1_000)
+    # Row 0 has a third of the table's rows, as 0.0 and -0.0; ids from 30,000 come twice, NULLs among them.
+    rows = spark.range(0, 45_000, 1, 3).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") < 30_000, F.col("id")).when(F.col("id") >= 30_006, F.col("id") - F.col("id") % 3).alias("a"),
+        F.when(F.col("id") % 2 == 0, F.lit(-0.0)).otherwise(F.lit(0.0)).alias("b"),
+    )
+    expected = {(0, 0.0): 15_000, (None, 0.0): 4} | {(a, 0.0): 2 for a in range(30_006, 45_000, 3)}
+    report = quality.duplicate_report(rows)
+    assert {(r["a"], r["b"]): r["n_copies"] for r in report.collect()} == expected
+    plan = report._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    by_key = quality.duplicate_report(rows, ["b"])
+    assert [tuple(r) for r in by_key.collect()] == [(0.0, 45_000)]
+    # With no row that stands out there is nothing to add up before.
+    report = quality.duplicate_report(spark.range(40_000))
+    assert report.count() == 0 and "Union" not in report._jdf.queryExecution().executedPlan().toString()
