@@ -549,3 +549,17 @@ def test_rows_of_a_large_table_are_dealt_to_tasks_once(spark, monkeypatch):
     # With no row that stands out there is nothing to add up before.
     report = quality.duplicate_report(spark.range(40_000))
     assert report.count() == 0 and "Union" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_traffic_deals_the_raw_rows_to_tasks_once(spark, small_folder, monkeypatch):
+    from roadlake.operators import quality
+    from roadlake.sources.feeds import read_feed_table
+
+    reports, report = [], quality.duplicate_report
+    monkeypatch.setattr(quality, "COUNTED_ROWS", 1_000)
+    monkeypatch.setattr(quality, "duplicate_report", lambda df: reports.append(report(df)) or reports[-1])
+    jobs.clean_traffic(spark, small_folder)
+    assert reports[0]._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+    published = jobs.lake_of(spark, small_folder, "clean_traffic").read("quality/repeated_rows")
+    copies = quality.count_copies(read_feed_table(spark, small_folder, "lane_counts")).where("n_copies > 1")
+    assert sorted(map(str, published.collect())) == sorted(map(str, copies.collect()))
