@@ -199,3 +199,40 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     weights = toxicity.learn_weights(docs, labels, model)
     assert weights["grumblor"] == pytest.approx(4.1 / 5)
     assert toxicity.word_probabilities(docs, labels)["and"] == pytest.approx(math.log(12_996 / 26_000), abs=0.02)
+
+
+def test_toxicity_counts_words_like_a_plain_count(spark):
+    # Made up: shared passages, disguised words, an id that comes twice, and ids and texts that are missing.
+    texts = [
+        (1, "the mild rain, the mild rain"), (2, "over the mild rain fell gr0mblor it's"), (3, "GROMBLOR over the mild rain"), (3, "gromblor"),
+        (4, None), (5, ""), (None, "no id"), (6, "no label"), (7, "label is null"), (8, "the well-known rain"),
+    ]
+    marks = [(1, 0), (2, 1), (3, 0), (3, 1), (4, 1), (5, 0), (None, 1), (7, None), (8, 0), (99, 1)]
+    docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(marks, "doc_id long, toxic int")
+    model = toxicity.log_probabilities(toxicity.count_trigrams(docs))
+    known = {1: False, 2: True, 3: True, 4: True, 5: False, 8: False}
+    contexts, plain = {}, {}
+    for key, text in texts:
+        if key in known:
+            words = (text or "").lower().split()
+            for i, word in enumerate(words):
+                around = (words[i - 1] if i else "", words[i + 1] if i + 1 < len(words) else "")
+                for reading in toxicity.readings(word, model):
+                    seen = contexts.setdefault(reading, {})
+                    seen[around] = seen.get(around, True) and known[key]
+            for word in toxicity.LETTER_RUN.findall((text or "").lower()):
+                plain[word] = plain.get(word, 0) + 1
+    expected = {}
+    for word in contexts.keys() | plain.keys():
+        seen = contexts.get(word, {}).values()
+        expected[word] = (len(seen), sum(seen), all(seen) if seen else None, plain.get(word, 0))
+    for keys in (labels, labels.select(F.col("doc_id").cast("int"), "toxic")):
+        counted = toxicity.count_words(docs, keys, model).collect()
+        assert {r["word"]: (r["n"], r["n_toxic"], r["toxic"], r["n_plain"]) for r in counted} == expected
+
+
+def test_toxicity_drops_texts_without_labels_where_they_are_read(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text"))
+    labels = docs.where("doc_id % 100 = 0").select("doc_id")
+    kept = {r["doc_id"] for r in toxicity.drop_unlabelled(docs, labels, "doc_id").collect()}
+    assert set(range(0, 20_000, 100)) <= kept and len(kept) < 300
