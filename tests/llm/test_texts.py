@@ -8,6 +8,7 @@ import math
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,14 @@ def test_toxicity_drops_texts_without_labels_where_they_are_read(spark):
     labels = docs.where("doc_id % 100 = 0").select("doc_id")
     kept = {r["doc_id"] for r in toxicity.drop_unlabelled(docs, labels, "doc_id").collect()}
     assert set(range(0, 20_000, 100)) <= kept and len(kept) < 300
+
+
+def test_toxicity_counts_plain_words_in_the_rows_of_their_contexts(spark, monkeypatch):
+    rows, map_batches = [], toxicity.map_batches
+    monkeypatch.setattr(toxicity, "map_batches", lambda *given: rows.append(map_batches(*given)) or rows[-1])
+    # Made up: of these words only the parts of the one with a hyphen are never read by themselves.
+    docs = spark.createDataFrame([(1, "rain, mild rain and well-known rain"), (2, "mild rain")], "doc_id long, text string")
+    toxicity.count_words(docs, docs.select("doc_id", F.lit(0).alias("toxic")), toxicity.log_probabilities(np.zeros(toxicity.SIZE**3, np.int64)))
+    seen = rows[0].collect()
+    assert {r["word"] for r in seen if r["context"] is None} == {"well", "known"}
+    assert sum(r["n_plain"] for r in seen if r["word"] == "rain") == 4
